@@ -168,11 +168,14 @@ class FittedFeatures:
             out.append(expr.cast("int").alias(slot.name))
         return df, out
 
-    def transform(self, df: DataFrame, handle_invalid: str = "error") -> DataFrame:
-        """Key, the slots in order, and the label when the spec has one."""
+    def transform(
+        self, df: DataFrame, handle_invalid: str = "error", keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Key, the slots in order, the label when the spec has one, then
+        any ``keep`` columns passed through unchanged."""
         df, slots = self.slot_columns(df, handle_invalid)
         extra = [F.col(self.spec.label)] if self.spec.label and self.spec.label in df.columns else []
-        return df.select(F.col(self.spec.key), *slots, *extra)
+        return df.select(F.col(self.spec.key), *slots, *extra, *[F.col(c) for c in keep])
 
 
 def fit_features(df: DataFrame, spec: FeatureSpec) -> FittedFeatures:

@@ -1,0 +1,17 @@
+"""Joins against dimension tables whose size is checked, not assumed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its row count
+    is proven small; otherwise a shuffle join (with adaptive skew handling)."""
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

@@ -195,3 +195,115 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return split_assignments(
         rows, KEY, [LINEAR_TRAIN_SHARE, TREE_CLASSIFICATION_TRAIN_SHARE], SPLIT_SEED
     )
+
+
+# DuckDB SQL stating the results of the queries above over the raw tables,
+# used by the tests as an independent statement of each result.
+
+_CURRENT_CTE = """current AS (
+  SELECT d.*, CAST(v.versions AS INTEGER) AS versions
+  FROM (SELECT DISTINCT * FROM screenings) d
+  JOIN (SELECT record_id, count(DISTINCT received_at) AS versions, max(received_at) AS latest
+        FROM screenings GROUP BY record_id) v
+    ON d.record_id = v.record_id AND d.received_at = v.latest
+)"""
+
+_REASON = """CASE WHEN gender IS NULL THEN 'gender'
+       WHEN ever_married IS NULL THEN 'ever_married'
+       WHEN work_type IS NULL THEN 'work_type'
+       WHEN Residence_type IS NULL THEN 'Residence_type'
+       WHEN smoking_status IS NULL THEN 'smoking_status'
+       WHEN hypertension IS NULL OR hypertension NOT IN (0, 1) THEN 'hypertension'
+       WHEN heart_disease IS NULL OR heart_disease NOT IN (0, 1) THEN 'heart_disease'
+       WHEN avg_glucose_level IS NULL OR isnan(avg_glucose_level) THEN 'avg_glucose_level'
+       WHEN stroke IS NULL OR stroke NOT IN (0, 1) THEN 'stroke'
+  END"""
+
+_MODELLING_CTE = (
+    _CURRENT_CTE
+    + """,
+reasoned AS (SELECT *, """ + _REASON + """ AS reason FROM current),
+ms AS (SELECT * EXCLUDE (reason) FROM reasoned WHERE reason IS NULL)"""
+)
+
+_BMI_DOUBLE = (
+    r"""CASE WHEN regexp_full_match(bmi, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')"""
+    r""" THEN TRY_CAST(regexp_replace(bmi, '^\s+|\s+$', '', 'g') AS DOUBLE) END"""
+)
+_BMI_INT = (
+    "CASE WHEN trunc(" + _BMI_DOUBLE + ") BETWEEN -2147483648 AND 2147483647"
+    " THEN CAST(trunc(" + _BMI_DOUBLE + ") AS INTEGER) END"
+)
+
+_PREPARED_CTE = (
+    _MODELLING_CTE
+    + """,
+cats AS (
+  SELECT 'gender' AS column_name, gender AS value FROM ms
+  UNION ALL SELECT 'ever_married', ever_married FROM ms
+  UNION ALL SELECT 'work_type', work_type FROM ms
+  UNION ALL SELECT 'Residence_type', Residence_type FROM ms
+  UNION ALL SELECT 'smoking_status', smoking_status FROM ms
+),
+codes AS (
+  SELECT column_name, value, rows,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS INTEGER) AS code
+  FROM (SELECT column_name, value, count(*) AS rows FROM cats GROUP BY column_name, value) t
+),
+bmi AS (SELECT record_id, """ + _BMI_INT + """ AS bmi_int FROM ms),
+fill AS (SELECT CAST(trunc(avg(bmi_int)) AS INTEGER) AS fill FROM bmi),
+prepared AS (
+  SELECT m.record_id,
+         g.code AS gndr_mod, e.code AS married,
+         COALESCE(b.bmi_int, (SELECT fill FROM fill)) AS bmi_imputed,
+         w.code AS work_mod, r.code AS res_mod, s.code AS smoke_mod,
+         CAST(trunc(m.avg_glucose_level) AS INTEGER) AS avg_glucose_level,
+         m.hypertension, m.heart_disease, m.stroke
+  FROM ms m
+  JOIN bmi b ON b.record_id = m.record_id
+  JOIN codes g ON g.column_name = 'gender' AND g.value = m.gender
+  JOIN codes e ON e.column_name = 'ever_married' AND e.value = m.ever_married
+  JOIN codes w ON w.column_name = 'work_type' AND w.value = m.work_type
+  JOIN codes r ON r.column_name = 'Residence_type' AND r.value = m.Residence_type
+  JOIN codes s ON s.column_name = 'smoking_status' AND s.value = m.smoking_status
+)"""
+)
+
+LATEST_SCREENING_VERSIONS_SQL = "WITH " + _CURRENT_CTE + "\nSELECT * FROM current"
+
+VALIDATE_SCREENINGS_SQL = (
+    "WITH " + _CURRENT_CTE + ",\nreasoned AS (SELECT record_id, " + _REASON + " AS reason FROM current)\n"
+    "SELECT record_id, reason IS NULL AS valid, reason FROM reasoned"
+)
+
+CAST_TEXT_INT_SQL = "WITH " + _MODELLING_CTE + "\nSELECT record_id, bmi, " + _BMI_INT + " AS bmi_int FROM ms"
+
+CAST_NUMERIC_INT_SQL = (
+    "WITH " + _MODELLING_CTE + "\n"
+    "SELECT record_id, avg_glucose_level, CAST(trunc(avg_glucose_level) AS INTEGER) AS glucose_int FROM ms"
+)
+
+IMPUTE_MEAN_SQL = (
+    "WITH " + _PREPARED_CTE + "\n"
+    "SELECT record_id, bmi_int, COALESCE(bmi_int, (SELECT fill FROM fill)) AS bmi_imputed FROM bmi"
+)
+
+INDEX_CATEGORIES_SQL = "WITH " + _PREPARED_CTE + "\nSELECT column_name, value, rows, code FROM codes"
+
+PREPARE_STROKE_FEATURES_SQL = "WITH " + _PREPARED_CTE + "\nSELECT * FROM prepared"
+
+ASSEMBLE_FEATURES_SQL = (
+    "WITH " + _PREPARED_CTE + "\n"
+    "SELECT record_id, [CAST(gndr_mod AS DOUBLE), CAST(married AS DOUBLE), CAST(bmi_imputed AS DOUBLE),"
+    " CAST(work_mod AS DOUBLE), CAST(res_mod AS DOUBLE), CAST(smoke_mod AS DOUBLE),"
+    " CAST(avg_glucose_level AS DOUBLE), CAST(hypertension AS DOUBLE), CAST(heart_disease AS DOUBLE)]"
+    " AS features, stroke FROM prepared"
+)
+
+TRAIN_TEST_SPLIT_SQL = (
+    "WITH " + _MODELLING_CTE + ",\n"
+    "b AS (SELECT record_id, CAST(CAST('0x' || substr(md5('1:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 AS INTEGER) AS bucket FROM ms),\n"
+    "shares AS (SELECT * FROM (VALUES (20), (40)) t(train_share))\n"
+    "SELECT record_id, CAST(train_share AS INTEGER) AS train_share, bucket,"
+    " CASE WHEN bucket < train_share THEN 'train' ELSE 'test' END AS part FROM b, shares"
+)

@@ -208,3 +208,18 @@ def tree_summary(spark: SparkSession, folder: str) -> DataFrame:
         c = _classification(spark, pts).model
         r = _regression(spark, pts).model
         return tree_sizes(spark, [("classification", c), ("regression", r)])
+
+
+def _index_label_sql() -> str:
+    from tabularis.plans.screening import _PREPARED_CTE
+
+    return (
+        "WITH " + _PREPARED_CTE + ",\n"
+        "counts AS (SELECT stroke, count(*) AS rows FROM prepared GROUP BY stroke)\n"
+        "SELECT stroke, rows, CAST(row_number() OVER (ORDER BY rows DESC, CAST(stroke AS VARCHAR)) - 1 AS DOUBLE)"
+        " AS indexed_stroke FROM counts"
+    )
+
+
+# DuckDB SQL stating the label codes over the raw tables, for the tests.
+INDEX_LABEL_SQL = _index_label_sql()
