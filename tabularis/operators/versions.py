@@ -38,3 +38,14 @@ def latest_versions(
         F.count("*").cast("int").alias(versions_col),
     )
     return current.select(*[F.col("_row")[c].alias(c) for c in cols], versions_col)
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` when rows equal in ``key`` are copies.
+
+    An aggregation (partial on the map side, so a key with many copies
+    collapses before the shuffle) that keeps the column order.
+    """
+    cols = rows.columns
+    kept = rows.groupBy(key).agg(F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_row"))
+    return kept.select(*[F.col("_row")[c].alias(c) for c in cols])

@@ -25,6 +25,7 @@ from tabularis.plans.logistic import chosen_threshold, fit_binomial
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, screening_checks
 from tabularis.operators.validation import first_failure
+from tabularis.operators.versions import one_per_key
 from tabularis.sources.tables import read_table
 
 SCORED_COLUMNS = [KEY, "site_id", "screened_at", "score", "flagged"]
@@ -82,7 +83,7 @@ def fit_pending_scorer(spark: SparkSession, folder: str, with_kmeans: bool = Fal
 
 def distinct_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Pending rows with exact repeats collapsed to one row per record_id."""
-    return read_table(spark, folder, "pending_screenings").dropDuplicates([KEY])
+    return one_per_key(read_table(spark, folder, "pending_screenings"), KEY)
 
 
 def score_pending_screenings(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
