@@ -179,18 +179,22 @@ class FittedFeatures:
 
 
 def fit_features(df: DataFrame, spec: FeatureSpec) -> FittedFeatures:
-    """Learn category dictionaries and mean fills of ``spec`` from ``df``."""
+    """Learn category dictionaries and mean fills of ``spec`` from ``df``.
+
+    Two Spark jobs: one collects at most ``MAX_INLINE_CODES + 1`` codes per
+    category column (a column that reaches the extra code is applied with a
+    join instead), one computes every mean fill.  Callers that fit on an
+    expensive table should keep it persisted for the duration.
+    """
     cat_sources = [s.source for s in spec.of_kind(CATEGORY)]
     codes_table = category_codes(df, cat_sources) if cat_sources else None
-    codes: dict[str, dict[str, int] | None] = {}
+    codes: dict[str, dict[str, int] | None] = {c: {} for c in cat_sources}
     if cat_sources:
-        sizes = {r["column_name"]: r["n"] for r in codes_table.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
-        small = [c for c in cat_sources if sizes.get(c, 0) <= MAX_INLINE_CODES]
+        for r in codes_table.where(F.col("code") <= MAX_INLINE_CODES).collect():
+            codes[r["column_name"]][r["value"]] = r["code"]
         for c in cat_sources:
-            codes[c] = {} if c in small else None
-        if small:
-            for r in codes_table.where(F.col("column_name").isin(small)).collect():
-                codes[r["column_name"]][r["value"]] = r["code"]
+            if len(codes[c]) > MAX_INLINE_CODES:
+                codes[c] = None
     fills: dict[str, int] = {}
     imputed = spec.of_kind(TEXT_INT_IMPUTED)
     if imputed:

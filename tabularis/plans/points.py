@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabularis.operators.features import with_vector
-from tabularis.plans.screening import Prepared, prepare
+from tabularis.operators.features import fit_features, with_vector
+from tabularis.plans.screening import SCREENING_SPEC, Prepared, modelling_set
 
 
 @dataclass
@@ -28,9 +28,14 @@ def modelling_points(spark: SparkSession, folder: str):
     avoids repeating the scan, the version merge and the preparation on each
     pass.  A lost block is recomputed from the lineage.
     """
-    p = prepare(spark, folder)
-    table = with_vector(p.points()).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = modelling_set(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    table = None
     try:
+        fitted = fit_features(rows, SCREENING_SPEC)
+        p = Prepared(rows, fitted, fitted.transform(rows))
+        table = with_vector(p.points()).persist(StorageLevel.MEMORY_AND_DISK)
         yield Points(p, table)
     finally:
-        table.unpersist()
+        if table is not None:
+            table.unpersist()
+        rows.unpersist()

@@ -28,6 +28,7 @@ from tabularis.operators.features import (
 )
 from tabularis.operators.split import split_assignments
 from tabularis.operators.validation import first_failure, is_flag, is_number, is_present
+from tabularis.operators.persist import reused
 from tabularis.operators.versions import latest_versions
 from tabularis.sources.tables import read_table
 
@@ -55,6 +56,15 @@ SCREENING_SPEC = FeatureSpec(
 )
 SLOTS = SCREENING_SPEC.slot_names
 
+# Columns of a screening delivery that the validation and the models read.
+# Pruning to these before the version merge keeps wide free-text columns
+# (notes) out of both shuffles.
+MODEL_COLUMNS = [
+    KEY, "site_id", "screened_at", "received_at",
+    "gender", "hypertension", "heart_disease", "ever_married", "work_type",
+    "Residence_type", "avg_glucose_level", "bmi", "smoking_status", LABEL,
+]
+
 # Training share of the keyed split for each workflow, and the split seed.
 LINEAR_TRAIN_SHARE = 20
 TREE_REGRESSION_TRAIN_SHARE = 20
@@ -75,6 +85,15 @@ def screening_checks(with_label: bool = True) -> list:
     return checks
 
 
+def current_screenings(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Current version of every screening record, reading only ``columns``.
+
+    Rows equal in ``record_id`` and ``received_at`` are copies, so which
+    columns are read never changes which delivery wins.
+    """
+    return latest_versions(read_table(spark, folder, "screenings", columns), KEY, "received_at")
+
+
 def latest_screening_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every screening record.
 
@@ -82,7 +101,7 @@ def latest_screening_versions(spark: SparkSession, folder: str) -> DataFrame:
     ``received_at`` wins whole, NULLs included, exact repeats collapse, and
     ``versions`` counts the distinct delivery times.
     """
-    return latest_versions(read_table(spark, folder, "screenings"), KEY, "received_at")
+    return current_screenings(spark, folder)
 
 
 def with_screening_reason(current: DataFrame, with_label: bool = True) -> DataFrame:
@@ -95,13 +114,14 @@ def validate_screenings(spark: SparkSession, folder: str) -> DataFrame:
     ``reason`` names the first failing column; text values are accepted as
     sent, so case and white-space variants are distinct valid categories.
     """
-    current = with_screening_reason(latest_screening_versions(spark, folder))
+    current = with_screening_reason(current_screenings(spark, folder, MODEL_COLUMNS))
     return current.select(KEY, F.col("reason").isNull().alias("valid"), "reason")
 
 
 def modelling_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid current screening records that every model reads."""
-    current = with_screening_reason(latest_screening_versions(spark, folder))
+    """The valid current screening records that every model reads, with
+    the columns of ``MODEL_COLUMNS`` and ``versions``."""
+    current = with_screening_reason(current_screenings(spark, folder, MODEL_COLUMNS))
     return current.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -140,9 +160,15 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, folder: str) -> Prepared:
-    """Fit the preparation on the modelling set and apply it."""
+    """Fit the preparation on the modelling set and apply it.
+
+    The modelling set is kept while the dictionaries and fills are learned,
+    so the version merge runs once for the fit; the returned tables are
+    lazy and recompute it when read.
+    """
     rows = modelling_set(spark, folder)
-    fitted = fit_features(rows, SCREENING_SPEC)
+    with reused(rows) as kept:
+        fitted = fit_features(kept, SCREENING_SPEC)
     return Prepared(rows, fitted, fitted.transform(rows))
 
 
