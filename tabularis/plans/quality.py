@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabularis.functions.casts import is_decimal_text
 from tabularis.operators.joins import join_dimension
-from tabularis.plans.screening import CATEGORY_COLUMNS, KEY
+from tabularis.plans.screening import CATEGORY_COLUMNS, KEY, LABEL, MODELLING_SET_SQL, modelling_set
 from tabularis.sources.tables import read_table
 
 LATE_AFTER_HOURS = 24
@@ -59,6 +59,33 @@ def screening_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stroke_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Stroke prevalence of the modelling set per region and site kind.
+
+    ``region, kind, records, strokes, stroke_rate, hypertension_rate,
+    mean_glucose``.  Records whose site is NULL or not in ``sites`` form the
+    group with NULL region and kind.  The modelling set is first reduced to
+    one row per site with a partial aggregate, so the join with the sites
+    table (broadcast only when its size is proven small) sees a few rows
+    per site, however many screenings a site holds.
+    """
+    per_site = modelling_set(spark, folder).groupBy("site_id").agg(
+        F.count("*").alias("records"),
+        F.sum(LABEL).alias("strokes"),
+        F.sum("hypertension").alias("hyper"),
+        F.sum("avg_glucose_level").alias("glucose"),
+    )
+    sites = read_table(spark, folder, "sites", ["site_id", "region", "kind"])
+    joined = join_dimension(per_site, sites, "site_id", "left")
+    return joined.groupBy("region", "kind").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("strokes").cast("bigint").alias("strokes"),
+        (F.sum("strokes") / F.sum("records")).alias("stroke_rate"),
+        (F.sum("hyper") / F.sum("records")).alias("hypertension_rate"),
+        (F.sum("glucose") / F.sum("records")).alias("mean_glucose"),
+    )
+
+
 # DuckDB SQL stating the report over the raw tables, for the tests.
 SCREENING_QUALITY_REPORT_SQL = r"""
 WITH flags AS (
@@ -86,3 +113,18 @@ SELECT p.site_id,
 FROM per_record p
 GROUP BY p.site_id
 """
+
+
+# DuckDB SQL stating the regional stroke rates, for the tests.
+STROKE_RATE_BY_REGION_SQL = (
+    "WITH ms AS (" + MODELLING_SET_SQL + ")\n"
+    """SELECT s.region, s.kind,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(sum(m.stroke) AS BIGINT) AS strokes,
+       sum(m.stroke) / count(*) AS stroke_rate,
+       sum(m.hypertension) / count(*) AS hypertension_rate,
+       sum(m.avg_glucose_level) / count(*) AS mean_glucose
+FROM ms m LEFT JOIN sites s ON s.site_id = m.site_id
+GROUP BY s.region, s.kind
+"""
+)

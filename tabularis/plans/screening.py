@@ -333,3 +333,5 @@ TRAIN_TEST_SPLIT_SQL = (
     "SELECT record_id, CAST(train_share AS INTEGER) AS train_share, bucket,"
     " CASE WHEN bucket < train_share THEN 'train' ELSE 'test' END AS part FROM b, shares"
 )
+
+MODELLING_SET_SQL = "WITH " + _MODELLING_CTE + "\nSELECT * FROM ms"

@@ -21,6 +21,7 @@ CASES = [
     (screening.train_test_split, screening.TRAIN_TEST_SPLIT_SQL),
     (trees.index_label, trees.INDEX_LABEL_SQL),
     (quality.screening_quality_report, quality.SCREENING_QUALITY_REPORT_SQL),
+    (quality.stroke_rate_by_region, quality.STROKE_RATE_BY_REGION_SQL),
     (pending.latest_followup_outcomes, pending.LATEST_FOLLOWUP_OUTCOMES_SQL),
 ]
 
