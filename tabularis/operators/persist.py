@@ -55,3 +55,30 @@ def frozen(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+class SideOutputs:
+    """Where a job writes the tables it produces besides its result.
+
+    ``output_dir`` when given; otherwise a new folder under the session's
+    shared checkpoint folder, so a run from a plain ``(spark, folder)`` call
+    still writes every table.  With neither, each table is still computed in
+    full and then discarded by the no-op sink.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
+        import uuid
+
+        shared = checkpoint_folder(spark)
+        if output_dir:
+            self.folder: str | None = output_dir.rstrip("/")
+        elif shared:
+            self.folder = f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+        else:
+            self.folder = None
+
+    def write(self, df: DataFrame, name: str) -> None:
+        if self.folder:
+            df.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+        else:
+            df.write.format("noop").mode("overwrite").save()

@@ -16,6 +16,7 @@ from tabularis.operators.clustering import (
     fit_kmeans,
     silhouette as silhouette_of,
 )
+from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL
 
@@ -82,31 +83,33 @@ def _cluster_sizes(spark: SparkSession, model, table: DataFrame) -> DataFrame:
 
 
 def _cluster_job(spark, folder, output_dir, fit, name):
+    out = SideOutputs(spark, output_dir, name)
     with modelling_points(spark, folder) as pts:
         model = fit(pts.table)
         assigned = assign(model, pts.table)
         sizes = spark.createDataFrame(_cluster_sizes(spark, model, pts.table).collect(),
                                       "cluster_id int, rows bigint, center array<double>")
-        if output_dir:
-            assigned.select(KEY, "cluster_id").write.mode("overwrite").parquet(f"{output_dir}/assignments")
-            spark.createDataFrame([(name, silhouette_of(assigned, "features_vec"))],
-                                  "model string, silhouette double").write.mode("overwrite").parquet(
-                f"{output_dir}/silhouette")
-            centers_table(spark, [(name, model)]).write.mode("overwrite").parquet(f"{output_dir}/centers")
+        out.write(assigned.select(KEY, "cluster_id"), "assignments")
+        out.write(spark.createDataFrame([(name, silhouette_of(assigned, "features_vec"))],
+                                        "model string, silhouette double"), "silhouette")
+        out.write(centers_table(spark, [(name, model)]), "centers")
         return sizes
 
 
 def kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The k-means run: ``cluster_id, rows, center`` for the 3 clusters.
 
-    With ``output_dir``, also writes each row's cluster, the silhouette and
-    the centres.
+    Also writes each row's cluster, the silhouette and the centres (see
+    :class:`SideOutputs`).
     """
     return _cluster_job(spark, folder, output_dir, _kmeans, "kmeans")
 
 
 def bisecting_kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """The bisecting k-means run: ``cluster_id, rows, center`` per leaf."""
+    """The bisecting k-means run: ``cluster_id, rows, center`` per leaf.
+
+    Also writes each row's cluster, the silhouette and the centres.
+    """
     return _cluster_job(spark, folder, output_dir, _bisecting, "bisecting")
 
 

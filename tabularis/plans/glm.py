@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.operators.glm import GlmFit, deviance_residual, fit_glm
+from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
@@ -54,10 +55,11 @@ def glm_residuals(spark: SparkSession, folder: str) -> DataFrame:
 def glm_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The GLM run: ``rows, iterations, deviance, aic, significant``.
 
-    ``significant`` counts slope terms with p below 0.05.  With
-    ``output_dir``, also writes coefficients, inference, fit statistics and
-    deviance residuals.
+    ``significant`` counts slope terms with p below 0.05.  Also writes
+    coefficients, inference, fit statistics and deviance residuals (see
+    :class:`SideOutputs`).
     """
+    out = SideOutputs(spark, output_dir, "glm")
     with modelling_points(spark, folder) as pts:
         fit = _fit(pts.table)
         inference = fit.inference(spark)
@@ -67,11 +69,10 @@ def glm_job(spark: SparkSession, folder: str, output_dir: str | None = None) ->
             (F.col("term") != "intercept") & (F.col("p_value") < SIGNIFICANCE)
         ).count()
         rows = int(s["null_df"]) + 1
-        if output_dir:
-            fit.coefficients(spark).write.mode("overwrite").parquet(f"{output_dir}/coefficients")
-            inference.write.mode("overwrite").parquet(f"{output_dir}/inference")
-            stats.write.mode("overwrite").parquet(f"{output_dir}/fit_stats")
-            _residuals(fit, pts.table).write.mode("overwrite").parquet(f"{output_dir}/residuals")
+        out.write(fit.coefficients(spark), "coefficients")
+        out.write(inference, "inference")
+        out.write(stats, "fit_stats")
+        out.write(_residuals(fit, pts.table), "residuals")
         return spark.createDataFrame(
             [(rows, fit.iterations, float(s["deviance"]), float(s["aic"]), int(significant))],
             "rows bigint, iterations int, deviance double, aic double, significant int",

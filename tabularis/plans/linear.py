@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabularis.operators.linear import LinearFit, fit_linear, regression_metrics
 from tabularis.operators.split import test_part, train_part
+from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, LINEAR_TRAIN_SHARE, SLOTS, SPLIT_SEED
 
@@ -98,10 +99,11 @@ def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
 def linear_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The linear regression run: one summary row per part.
 
-    ``part, rows, iterations, rmse, r2``.  With ``output_dir``, also writes
-    the coefficients per part, both objective traces, the train residuals and
-    the test fit's (in-sample) predictions on the test part.
+    ``part, rows, iterations, rmse, r2``.  Also writes the coefficients per
+    part, both objective traces, the train residuals and the test fit's
+    (in-sample) predictions on the test part (see :class:`SideOutputs`).
     """
+    out = SideOutputs(spark, output_dir, "linear-regression")
     with modelling_points(spark, folder) as pts:
         parts = _parts(pts.table)
         fits = {part: _fit(rows) for part, rows in parts.items()}
@@ -109,18 +111,17 @@ def linear_regression_job(spark: SparkSession, folder: str, output_dir: str | No
         for part, rows in parts.items():
             m = _metrics(fits[part], rows).first()
             summary_rows.append((part, int(m["rows"]), fits[part].iterations, float(m["rmse"]), float(m["r2"])))
-        if output_dir:
-            coef = None
-            trace = None
-            for part, fit in fits.items():
-                c = fit.coefficients(spark).select(F.lit(part).alias("part"), "term", "estimate")
-                t = fit.trace(spark).select(F.lit(part).alias("part"), "iteration", "objective")
-                coef = c if coef is None else coef.unionByName(c)
-                trace = t if trace is None else trace.unionByName(t)
-            coef.write.mode("overwrite").parquet(f"{output_dir}/coefficients")
-            trace.write.mode("overwrite").parquet(f"{output_dir}/traces")
-            _residuals(fits["train"], parts["train"]).write.mode("overwrite").parquet(f"{output_dir}/residuals")
-            _predictions(fits["test"], parts["test"]).write.mode("overwrite").parquet(f"{output_dir}/predictions")
+        coef = None
+        trace = None
+        for part, fit in fits.items():
+            c = fit.coefficients(spark).select(F.lit(part).alias("part"), "term", "estimate")
+            t = fit.trace(spark).select(F.lit(part).alias("part"), "iteration", "objective")
+            coef = c if coef is None else coef.unionByName(c)
+            trace = t if trace is None else trace.unionByName(t)
+        out.write(coef, "coefficients")
+        out.write(trace, "traces")
+        out.write(_residuals(fits["train"], parts["train"]), "residuals")
+        out.write(_predictions(fits["test"], parts["test"]), "predictions")
         return spark.createDataFrame(
             summary_rows, "part string, rows bigint, iterations int, rmse double, r2 double"
         )

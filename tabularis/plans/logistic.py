@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabularis.operators import curves
 from tabularis.operators.logistic import LogisticFit, fit_logistic, fit_multinomial
+from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
@@ -103,11 +104,13 @@ def logistic_regression_job(spark: SparkSession, folder: str, output_dir: str |
     """The logistic regression run: one summary row.
 
     ``rows, iterations, auc, best_threshold, best_f1, predicted_positive``.
-    With ``output_dir``, also writes the coefficients, the objective trace,
-    the ROC and F1 curves, the decisions and the multinomial coefficients.
+    Also writes the coefficients, the objective trace, the ROC and F1
+    curves, the decisions and the multinomial coefficients (see
+    :class:`SideOutputs`).
     The binomial and multinomial fits read the same kept rows and run
     concurrently.
     """
+    out = SideOutputs(spark, output_dir, "logistic-regression")
     with modelling_points(spark, folder) as pts:
         with ThreadPoolExecutor(max_workers=2) as pool:
             multi_future = pool.submit(
@@ -122,13 +125,12 @@ def logistic_regression_job(spark: SparkSession, folder: str, output_dir: str |
             threshold, f1 = chosen_threshold(cc)
             decided = decisions(scored, threshold)
             flagged = decided.agg(F.count("*").alias("rows"), F.sum("predicted").alias("pos")).first()
-            if output_dir:
-                fit.coefficients(spark).write.mode("overwrite").parquet(f"{output_dir}/coefficients")
-                fit.trace(spark).write.mode("overwrite").parquet(f"{output_dir}/trace")
-                curves.roc_curve(cc).write.mode("overwrite").parquet(f"{output_dir}/roc")
-                curves.f1_by_threshold(cc).write.mode("overwrite").parquet(f"{output_dir}/f1")
-                decided.write.mode("overwrite").parquet(f"{output_dir}/decisions")
-                multi.coefficients(spark).write.mode("overwrite").parquet(f"{output_dir}/multinomial")
+            out.write(fit.coefficients(spark), "coefficients")
+            out.write(fit.trace(spark), "trace")
+            out.write(curves.roc_curve(cc), "roc")
+            out.write(curves.f1_by_threshold(cc), "f1")
+            out.write(decided, "decisions")
+            out.write(multi.coefficients(spark), "multinomial")
         finally:
             cc.release()
         row = (int(flagged["rows"]), fit.iterations, auc, threshold, f1, int(flagged["pos"] or 0))

@@ -19,7 +19,7 @@ from tabularis.operators import curves
 from tabularis.operators.clustering import nearest_center, centers
 from tabularis.operators.features import FittedFeatures, assemble
 from tabularis.operators.logistic import LogisticFit
-from tabularis.operators.persist import checkpoint_folder
+from tabularis.operators.persist import SideOutputs, checkpoint_folder
 from tabularis.plans.clusters import _kmeans
 from tabularis.plans.logistic import chosen_threshold, fit_binomial
 from tabularis.plans.points import modelling_points
@@ -89,14 +89,17 @@ def distinct_pending(spark: SparkSession, folder: str) -> DataFrame:
 def score_pending_screenings(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Risk score and high-risk flag of every scorable pending record.
 
-    With ``output_dir``, writes the scored table and the quarantine (with
-    the reason of each record) there.
+    Writes the scored table and the quarantine (with the reason of each
+    record), see :class:`SideOutputs`; the returned table reads the written
+    scored table back.
     """
+    out = SideOutputs(spark, output_dir, "pending-scores")
     scorer = fit_pending_scorer(spark, folder)
     scored, quarantine = scorer.split(distinct_pending(spark, folder))
-    if output_dir:
-        scored.write.mode("overwrite").parquet(f"{output_dir}/scored")
-        quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    out.write(scored, "scored")
+    out.write(quarantine, "quarantine")
+    if out.folder:
+        return spark.read.parquet(f"{out.folder}/scored")
     return scored
 
 

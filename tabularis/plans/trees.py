@@ -24,6 +24,7 @@ from tabularis.operators.trees import (
     tree_size,
     tree_sizes,
 )
+from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import (
     KEY,
@@ -131,16 +132,17 @@ def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
 def tree_classification_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The tree classification run: one summary row.
 
-    ``train_rows, test_rows, accuracy, test_error, depth, num_nodes``.  With
-    ``output_dir``, also writes the test predictions and confusion counts.
+    ``train_rows, test_rows, accuracy, test_error, depth, num_nodes``.  Also
+    writes the test predictions and confusion counts (see
+    :class:`SideOutputs`).
     """
+    out = SideOutputs(spark, output_dir, "tree-classification")
     with modelling_points(spark, folder) as pts:
         run = _classification(spark, pts)
         acc = _accuracy(run.predictions).first()
         size = tree_size(run.model)
-        if output_dir:
-            run.predictions.write.mode("overwrite").parquet(f"{output_dir}/predictions")
-            _confusion(run.predictions).write.mode("overwrite").parquet(f"{output_dir}/confusion")
+        out.write(run.predictions, "predictions")
+        out.write(_confusion(run.predictions), "confusion")
         accuracy = float(acc["accuracy"]) if acc["accuracy"] is not None else None
         return spark.createDataFrame(
             [(run.train_rows, run.test_rows, accuracy,
@@ -188,14 +190,14 @@ def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
 def tree_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The tree regression run: ``train_rows, test_rows, rmse, depth, num_nodes``.
 
-    With ``output_dir``, also writes the test predictions.
+    Also writes the test predictions (see :class:`SideOutputs`).
     """
+    out = SideOutputs(spark, output_dir, "tree-regression")
     with modelling_points(spark, folder) as pts:
         run = _regression(spark, pts)
         r = _rmse(run.predictions).first()
         size = tree_size(run.model)
-        if output_dir:
-            run.predictions.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+        out.write(run.predictions, "predictions")
         return spark.createDataFrame(
             [(run.train_rows, run.test_rows, r["rmse"], size.depth, size.num_nodes)],
             "train_rows bigint, test_rows bigint, rmse double, depth int, num_nodes int",
