@@ -77,8 +77,11 @@ class SideOutputs:
         else:
             self.folder = None
 
-    def write(self, df: DataFrame, name: str) -> None:
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         if self.folder:
-            df.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(f"{self.folder}/{name}")
         else:
             df.write.format("noop").mode("overwrite").save()

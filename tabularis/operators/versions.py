@@ -11,7 +11,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,18 +26,24 @@ def latest_versions(
     All columns of that delivery are kept unchanged, NULLs included, and
     ``versions_col`` counts the distinct ``order`` values of the key.
 
-    Plan: the distinct (key, order) pairs are aggregated first, partially on
-    the map side, so exact repeats collapse before the shuffle on ``key``; a
-    key holding many copies never sends them all to one task.
+    Plan: the first row per key under a window ordered by ``order``
+    descending, which Spark runs as a group limit on both sides of the
+    shuffle, so each map task sends at most one row per key and a key holding
+    many copies never lands whole in one task.  The version counts aggregate
+    the fixed-width ``(key, order)`` pairs, partially on the map side, and
+    meet the latest rows in a merge join on ``key`` that reuses the
+    partitioning both sides already have; neither side is broadcast, since
+    both grow with the number of keys.
     """
     cols = deliveries.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    per_delivery = deliveries.groupBy(key, order).agg(F.any_value(row).alias("_row"))
-    current = per_delivery.groupBy(key).agg(
-        F.max_by("_row", order).alias("_row"),
-        F.count("*").cast("int").alias(versions_col),
+    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    latest = (
+        deliveries.withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
-    return current.select(*[F.col("_row")[c].alias(c) for c in cols], versions_col)
+    counts = deliveries.groupBy(key).agg(F.count_distinct(order).cast("int").alias(versions_col))
+    return latest.join(counts.hint("merge"), key).select(*cols, versions_col)
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
