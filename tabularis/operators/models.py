@@ -29,8 +29,11 @@ def sigmoid(margin: Column) -> Column:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A table of model-sized values (coefficients, traces, centres)."""
-    return spark.createDataFrame(list(rows), schema)
+    """A table of model-sized values (coefficients, traces, centres).
+
+    Kept in one partition, so writing it makes one file, not one per core.
+    """
+    return spark.createDataFrame(list(rows), schema).coalesce(1)
 
 
 def terms(slots: Sequence[str]) -> list[str]:
