@@ -19,7 +19,7 @@ from tabularis.operators import curves
 from tabularis.operators.clustering import nearest_center, centers
 from tabularis.operators.features import FittedFeatures, assemble
 from tabularis.operators.logistic import LogisticFit
-from tabularis.operators.persist import SideOutputs, checkpoint_folder
+from tabularis.operators.persist import SideOutputs, checkpoint_folder, reused
 from tabularis.plans.clusters import _kmeans
 from tabularis.plans.logistic import chosen_threshold, fit_binomial
 from tabularis.plans.points import modelling_points
@@ -95,9 +95,12 @@ def score_pending_screenings(spark: SparkSession, folder: str, output_dir: str |
     """
     out = SideOutputs(spark, output_dir, "pending-scores")
     scorer = fit_pending_scorer(spark, folder)
-    scored, quarantine = scorer.split(distinct_pending(spark, folder))
-    out.write(scored, "scored")
-    out.write(quarantine, "quarantine")
+    # Both tables read the de-duplicated rows; keep them so the scan and the
+    # shuffle that collapses copies run once.
+    with reused(distinct_pending(spark, folder)) as pending_rows:
+        scored, quarantine = scorer.split(pending_rows)
+        out.write(scored, "scored")
+        out.write(quarantine, "quarantine")
     if out.folder:
         return spark.read.parquet(f"{out.folder}/scored")
     return scored
