@@ -49,9 +49,9 @@ def latest_versions(
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` when rows equal in ``key`` are copies.
 
-    An aggregation (partial on the map side, so a key with many copies
-    collapses before the shuffle) that keeps the column order.
+    The first row per key under a window, which Spark runs as a group limit
+    on both sides of the shuffle, so a key with many copies collapses on the
+    map side before it is shuffled.  Keeps the column order.
     """
-    cols = rows.columns
-    kept = rows.groupBy(key).agg(F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_row"))
-    return kept.select(*[F.col("_row")[c].alias(c) for c in cols])
+    per_key = Window.partitionBy(key).orderBy(F.col(key))
+    return rows.withColumn("_rank", F.row_number().over(per_key)).where(F.col("_rank") == 1).drop("_rank")
