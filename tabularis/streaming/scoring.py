@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabularis.operators.persist import reused
 from tabularis.plans.pending import PendingScorer
 from tabularis.streaming.common import read_batches, run, source_stream, write_batch
 
@@ -34,9 +35,12 @@ def start_scoring_stream(
     pending = source_stream(spark, source_dir, schema, max_files_per_trigger).dropDuplicates([key])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scored, quarantine = scorer.split(batch)
-        write_batch(scored, output_dir, SCORED, batch_id)
-        write_batch(quarantine, output_dir, QUARANTINE, batch_id)
+        # Two tables read the micro-batch; keep it so the source read and the
+        # de-duplication against the state store run once per batch.
+        with reused(batch) as rows:
+            scored, quarantine = scorer.split(rows)
+            write_batch(scored, output_dir, SCORED, batch_id)
+            write_batch(quarantine, output_dir, QUARANTINE, batch_id)
 
     writer = pending.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
     return run(writer, available_now)
