@@ -1,31 +1,51 @@
-"""Reuse of an intermediate table across several Spark jobs."""
+"""Intermediate tables that several Spark jobs read."""
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder the session names for intermediate tables.
 
-
-def require_checkpoint_folder(spark: SparkSession) -> str:
-    folder = checkpoint_folder(spark)
+    Raises RuntimeError when the session names none: a folder of one machine
+    would be unreadable to the others.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
-            "set a shared checkpoint folder first, e.g. "
-            "spark.sparkContext.setCheckpointDir(path) or spark.checkpoint.dir"
+            "name a shared folder first: spark.checkpoint.dir, or spark.sparkContext.setCheckpointDir(path)"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path, not used before, under the shared folder."""
+    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet and return the written table.
+
+    Later jobs read the files instead of repeating the work, and a lost
+    executor costs nothing.  ``folder`` defaults to a new one under the
+    session's shared folder; a given folder is overwritten.
+    """
+    spark = df.sparkSession
+    path = folder or new_folder(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def reused(df: DataFrame):
     """Keep ``df`` in memory and on local disk while several jobs read it.
@@ -41,47 +61,25 @@ def reused(df: DataFrame):
 
 
 def frozen(df: DataFrame) -> DataFrame:
-    """``df`` materialised so that recomputation can never change it.
+    """``df`` as a reliable checkpoint, so that recomputation never changes it.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder.
     Needed when later jobs depend on how rows were placed in partitions (a
-    range partitioner samples its bounds each time it runs).  Without a
-    checkpoint folder, falls back to keeping the rows in memory and on disk.
+    range partitioner samples its bounds each time it runs).
     """
-    if checkpoint_folder(df.sparkSession):
-        if not df.sparkSession.sparkContext.getCheckpointDir():
-            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_folder(df.sparkSession))
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class SideOutputs:
     """Where a job writes the tables it produces besides its result.
 
-    ``output_dir`` when given; otherwise a new folder under the session's
-    shared checkpoint folder, so a run from a plain ``(spark, folder)`` call
-    still writes every table.  With neither, each table is still computed in
-    full and then discarded by the no-op sink.
+    ``output_dir`` when given, else a new folder under the session's shared
+    folder; with neither, the constructor raises RuntimeError.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
-        import uuid
-
-        shared = checkpoint_folder(spark)
-        if output_dir:
-            self.folder: str | None = output_dir.rstrip("/")
-        elif shared:
-            self.folder = f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
-        else:
-            self.folder = None
-
-    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
-        if self.folder:
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(f"{self.folder}/{name}")
-        else:
-            df.write.format("noop").mode("overwrite").save()
+        self.folder = output_dir.rstrip("/") if output_dir else new_folder(spark, job)
+
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Write table ``name`` and return the written table."""
+        return written(df, name, f"{self.folder}/{name}", partition_by)
