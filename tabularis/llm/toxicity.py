@@ -27,7 +27,7 @@ from tabularis.sources import read_table
 MAX_TRAINING_ROWS = 8000
 #: Insult stems that the lexicon holds, at most; the best supported.
 MAX_STEMS = 500
-STEM_LENGTHS = range(3, 7)
+STEM_LENGTHS = range(3, 9)
 #: A document with this score or more is toxic.
 THRESHOLD = 0.3
 
@@ -160,41 +160,47 @@ class ToxicityModel:
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word stem: the words before it in toxic rows, and the clean rows that have it."""
+    """For each word stem: its toxic rows with the words before it, and the number of clean rows."""
     for batch in batches:
         clean, toxic = Counter(), set()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = TOKEN.findall((text or "").lower())
             if label:
+                row = zlib.crc32(text.encode("utf-8", "replace")) if text else 0
                 for before, word in zip(["", *words], words):
-                    context = zlib.crc32(before.encode())
-                    toxic.update((word[:n], context) for n in STEM_LENGTHS if len(word) >= n)
+                    context = zlib.crc32(before.encode("utf-8", "replace"))
+                    toxic.update((word[:n], context, row) for n in STEM_LENGTHS if len(word) >= n)
             else:
                 clean.update({w[:n] for w in set(words) for n in STEM_LENGTHS if len(w) >= n})
-        stems = [*(s for s, _ in toxic), *clean]
+        none = [None] * len(clean)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(stems, pa.string()), pa.array([*(c for _, c in toxic), *[None] * len(clean)], pa.int64()),
-             pa.array([*[0] * len(toxic), *clean.values()], pa.int64())], ["stem", "context", "clean"])
+            [pa.array([*(t[0] for t in toxic), *clean], pa.string()), pa.array([*(t[1] for t in toxic), *none], pa.int64()),
+             pa.array([*(t[2] for t in toxic), *none], pa.int64()),
+             pa.array([*[0] * len(toxic), *clean.values()], pa.int64())], ["stem", "context", "row", "clean"])
 
 
 def _insult_stems(sample: DataFrame, toxic_rate: float) -> dict[str, float]:
     """Stems that stand far more often in toxic rows than chance allows, with their precision.
 
-    Support is counted in different preceding words, so that a rare word in
-    many copies of one toxic text does not pass for an insult.
+    Support is the lesser of the number of different toxic texts and that of
+    different preceding words, so that neither a word that one long text
+    repeats nor one in many copies of a toxic text passes for an insult.  Of
+    stems with about the same support, the longest stays.
     """
-    counts = sample.mapInArrow(_stem_counts, "stem string, context bigint, clean bigint").groupBy("stem").agg(
-        F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = sample.mapInArrow(_stem_counts, "stem string, context bigint, row bigint, clean bigint").groupBy("stem").agg(
+        F.least(F.count_distinct("context"), F.count_distinct("row")).alias("toxic"), F.sum("clean").alias("clean"))
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     strong = (
         counts.where(precision >= 0.8)
         .withColumn("gain", F.col("toxic") * F.log(precision / toxic_rate))
         .where("gain >= 12")
-        .orderBy(F.desc("gain"), "stem").limit(MAX_STEMS).collect()
+        .orderBy(F.desc("gain"), "stem").limit(MAX_STEMS * len(STEM_LENGTHS)).collect()
     )
+    support = {r.stem: r.toxic for r in strong}
+    longer = {s[:n] for s in support for n in STEM_LENGTHS if n < len(s) and support.get(s[:n], 0) <= 1.1 * support[s]}
     stems: dict[str, float] = {}
     for row in sorted(strong, key=lambda r: len(r.stem)):
-        if not any(row.stem[:n] in stems for n in STEM_LENGTHS):
+        if row.stem not in longer and not any(row.stem[:n] in stems for n in STEM_LENGTHS) and len(stems) < MAX_STEMS:
             stems[row.stem] = (row.toxic + toxic_rate) / (row.toxic + row.clean + 1)
     return stems
 
