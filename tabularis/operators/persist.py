@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -12,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the session names for intermediate tables.
 
-    Raises RuntimeError when the session names none: a folder of one machine
-    would be unreadable to the others.
+    A local session that names none gets a new temporary folder, which all of
+    its tasks can read.  On a cluster such a folder would be unreadable to the
+    other machines, so there RuntimeError is raised.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "name a shared folder first: spark.checkpoint.dir, or spark.sparkContext.setCheckpointDir(path)"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "name a shared folder first: spark.checkpoint.dir, or spark.sparkContext.setCheckpointDir(path)"
+            )
+        folder = tempfile.mkdtemp(prefix="run-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -74,7 +80,7 @@ class SideOutputs:
     """Where a job writes the tables it produces besides its result.
 
     ``output_dir`` when given, else a new folder under the session's shared
-    folder; with neither, the constructor raises RuntimeError.
+    folder; on a cluster with neither, the constructor raises RuntimeError.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
