@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabularis.operators.persist import written
 from tabularis.sources import read_table
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<", re.S)
@@ -247,7 +248,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
     site = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rest = [c for c in pages.columns if c != output_col]
     sited = pages.select(*rest, site.alias("__site"), F.col(html_col).alias("__html"))
-    wrappers = infer_wrappers(sited, "__site", "__html").withColumnRenamed("site", "__site")
+    # As a table of known size, so that Spark need not move the pages when the wrappers are few.
+    wrappers = written(infer_wrappers(sited, "__site", "__html"), "wrappers").withColumnRenamed("site", "__site")
     joined = sited.join(wrappers, "__site").select(*rest, "__html", "wrapper")
     schema = pages.select(*rest, F.lit("").alias(output_col)).schema
 
