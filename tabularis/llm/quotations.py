@@ -74,15 +74,22 @@ def quotation_links(parsed: DataFrame) -> DataFrame:
 
 
 def _rooted(links: DataFrame) -> DataFrame:
-    """``id``, ``root`` and ``depth`` of every linked message; each pass doubles the steps that are known."""
-    state = frozen(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    """``id``, ``root`` and ``depth`` of every linked message.
+
+    Each pass doubles the steps that are known, and messages that have reached
+    the first one of their conversation take no part in the next.
+    """
+    active = links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"))
+    done = active.limit(0)
     while True:
-        above = state.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        joined = frozen(state.join(above, "root", "left"))
-        state = joined.select("id", F.coalesce("higher", "root").alias("root"),
-                              (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if joined.where("higher IS NOT NULL").isEmpty():
-            return state
+        known = done.unionByName(active)
+        above = known.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        joined = frozen(active.join(above, "root", "left"))
+        done = done.unionByName(joined.where("higher IS NULL").select("id", "root", "depth"))
+        active = joined.where("higher IS NOT NULL").select(
+            "id", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+        if active.isEmpty():
+            return done
 
 
 def build_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
