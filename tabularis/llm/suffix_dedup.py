@@ -9,7 +9,9 @@ a suffix that begins with them.
    exchange of two hashes per block settles nearly all suffixes: blocks without
    a partner hold no repeat, blocks that equal one of an earlier document are
    repeated whole.
-2. The suffixes of the other blocks are sorted in runs, front-coded and
+2. Of the suffixes in the other blocks, those whose own hash occurs in one
+   document only are set aside.
+3. The suffixes that are left are sorted in runs, front-coded and
    exchanged.  A loser tree merges the runs; it keeps for each suffix how much
    it shares with the last winner, so known prefixes are never compared again.
 """
@@ -35,22 +37,24 @@ GRAM = 24
 WINDOW = LENGTH - GRAM + 1
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
 CHUNK_BYTES = 4 << 20
+CACHED_BYTES = 128 << 10
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 # What is known of a block or suffix: no earlier document has it, one has it whole, or its suffixes must be compared.
 FRESH, REPEATED, MIXED = 0, 1, 2
 
 
-def hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from every position on."""
-    words, n = words8(data), len(data) - length + 1
-    if n <= 0:
+def hashes(data: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from the positions ``at`` on, or from every position."""
+    words, n = words8(data), max(0, len(data) - length + 1)
+    part = (lambda k: words[at + k]) if at is not None else (lambda k: words[k : k + n])
+    if not (n if at is None else len(at)):
         return np.empty(0, "<u8")
-    out = words[:n].copy()
-    for at in [*range(8, length - 7, 8), length - 8]:
+    out = part(0).copy()
+    for k in [*range(8, length - 8, 8), length - 8]:
         out *= _MIX
         out ^= out >> np.uint64(29)
-        out += words[at : at + n]
+        out += part(k)
     out *= _MIX2
     out ^= out >> np.uint64(32)
     out *= _MIX
@@ -67,7 +71,20 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def blocks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First and last suffix, least hash, content hash and document number of each block."""
+    """First and last suffix, least hash, content hash and document number of each block.
+
+    Some documents at a time, so that the work stays in the processor's cache.
+    """
+    found, row = [], 0
+    while row < len(starts) - 1:
+        end = max(row + 1, int(np.searchsorted(starts, starts[row] + CACHED_BYTES, "right")) - 1)
+        first, last, least, content, doc = _blocks(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
+        found.append((first + starts[row], last + starts[row], least, content, doc + row))
+        row = end
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _blocks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     n = len(data) - LENGTH + 1
     if n <= 0:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, "<u8"),) * 2 + (np.empty(0, np.int64),)
@@ -87,8 +104,7 @@ def blocks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     last = np.minimum(np.repeat(first, parts) + (within + 1) * WINDOW - 1, np.repeat(last, parts))
     first = np.repeat(first, parts) + within * WINDOW
-    whole = hashes(data, LENGTH)
-    content = (whole[first] * _MIX) ^ (whole[last] + (last - first).astype("<u8"))
+    content = (hashes(data, LENGTH, first) * _MIX) ^ (hashes(data, LENGTH, last) + (last - first).astype("<u8"))
     return first, last, least[first], content, np.searchsorted(starts, first, "right") - 1
 
 
@@ -96,6 +112,19 @@ def _pack(*columns: np.ndarray) -> bytes:
     return b"".join(np.ascontiguousarray(c).tobytes() for c in columns)
 
 
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """Ids as distances from the smallest, in four bytes if they fit."""
+    low = ids.min()
+    far = (ids.astype("<u8") - low.astype("<u8"))
+    return (far if far.max() >> np.uint64(32) else far.astype("<u4")).tobytes() + low.tobytes()
+
+
+def _unpack_ids(data: bytes, n: int) -> np.ndarray:
+    width = (len(data) - 8) // n
+    far = np.frombuffer(data, f"<u{width}", n).astype("<u8")
+    return (far + np.frombuffer(data, "<u8", 1, len(data) - 8)).view("<i8")
+
+
 def _local_first(keys: tuple[np.ndarray, ...], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the smallest document of each distinct key, in key order, and the key number of every row."""
     order = np.lexsort((doc, *keys[::-1]))
@@ -222,12 +251,25 @@ def _rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
 
 def _settle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, chunks, data in _grouped(batches):
-        sizes = [len(d) // 24 for d in data]
-        columns = [np.concatenate([np.frombuffer(d, "<u8", n, 8 * n * k) for d, n in zip(data, sizes)]) for k in range(3)]
-        state = settle_blocks(columns[0], columns[1], columns[2].view("<i8"))
+        sizes = [int.from_bytes(d[:8], "little") for d in data]
+        content = np.concatenate([np.frombuffer(d, "<u8", n, 8) for d, n in zip(data, sizes)])
+        least = np.concatenate([np.frombuffer(d, "<u4", n, 8 + 8 * n) for d, n in zip(data, sizes)])
+        doc = np.concatenate([_unpack_ids(d[8 + 12 * n :], n) for d, n in zip(data, sizes)])
+        state = settle_blocks(least, content, doc)
         yield _rows([(part, c, s.tobytes()) for c, s in zip(chunks, np.split(state, np.cumsum(sizes)[:-1]))])
 
 
+def _settle_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which suffix hashes more than one document has; the lowest bit says so within a chunk."""
+    for part, chunks, data in _grouped(batches):
+        values = [np.frombuffer(d, "<u4") for d in data]
+        every = np.concatenate(values)
+        _, number, times = np.unique(every >> 1, return_inverse=True, return_counts=True)
+        several = (times > 1) | (np.bincount(number, every & 1) > 0)
+        state = several[number].astype(np.uint8)
+        yield _rows([(part, c, s.tobytes()) for c, s in zip(chunks, np.split(state, np.cumsum([len(v) for v in values])[:-1]))])
+
+
 def _settle_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, chunks, data in _grouped(batches):
         sizes = [int.from_bytes(d[:8], "little") for d in data]
@@ -266,19 +308,40 @@ class _Chunk:
 
     def block_rows(self, chunk: int) -> list[tuple[int, int, bytes]]:
         """One row for each part: the hashes and smallest document of its distinct blocks."""
-        return [(int(self.part[rows[0]]), chunk, _pack(self.least[rows], self.content[rows], self.doc[rows]))
+        return [(int(self.part[rows[0]]), chunk, len(rows).to_bytes(8, "little")
+                 + _pack(self.content[rows], self.least[rows].astype("<u4")) + _pack_ids(self.doc[rows]))
                 for rows in _by_part(self.asked, self.part)]
 
     def settle(self, answers: list[dict]) -> None:
-        """Take in the state of the blocks, and sort the suffixes of the mixed ones."""
+        """Take in the state of the blocks, and hash the suffixes of the mixed ones."""
         self.state = _told(answers, self.doc, self.asked, self.number)
         held = self.state == MIXED
         size = (self.last - self.first + 1)[held]
         self.at = np.repeat(self.first[held] - np.cumsum(size) + size, size) + np.arange(size.sum())
         self.at_doc = np.repeat(self.doc[held], size)
+        self.at_hash = hashes(self.data, LENGTH, self.at)
+        order = np.argsort(self.at_hash % np.uint64(self.parts) << np.uint64(48) | self.at_hash >> np.uint64(16), kind="stable")
+        self.at, self.at_doc, self.at_hash = self.at[order], self.at_doc[order], self.at_hash[order]
+        self.at_part = self.at_hash % np.uint64(self.parts)
+        self.new = np.flatnonzero(np.r_[True, self.at_hash[1:] != self.at_hash[:-1]]) if len(order) else order
+
+    def hash_rows(self, chunk: int) -> list[tuple[int, int, bytes]]:
+        """One row for each part: 31 bits of each distinct hash, and whether several documents here have it."""
+        if not len(self.new):
+            return []
+        several = np.maximum.reduceat(self.at_doc, self.new) > np.minimum.reduceat(self.at_doc, self.new)
+        value = (self.at_hash[self.new] >> np.uint64(16)).astype("<u4") << 1 | several
+        own = self.at_part[self.new]
+        cuts = np.flatnonzero(own[1:] != own[:-1]) + 1
+        return [(int(p[0]), chunk, v.astype("<u4").tobytes()) for p, v in zip(np.split(own, cuts), np.split(value, cuts))]
+
+    def pick(self, answers: list[dict]) -> None:
+        """Keep the suffixes whose hash several documents have, and sort them."""
+        if len(self.new):
+            kept = np.repeat(_joined(answers), np.diff(np.r_[self.new, len(self.at)])) == 1
+            self.at, self.at_doc, self.at_part = self.at[kept], self.at_doc[kept], self.at_part[kept]
         words = words8(self.data)
-        columns = [words[self.at + k].byteswap() for k in (*range(0, LENGTH - 7, 8), LENGTH - 8)] if len(self.at) else []
-        self.at_part = _split(hashes(self.data, LENGTH)[self.at], self.parts) if len(self.at) else np.empty(0, "<u8")
+        columns = [words[self.at + k].byteswap() for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)] if len(self.at) else []
         self.sorted, self.at_number = _local_first((self.at_part, *columns), self.at_doc)
 
     def suffix_rows(self, chunk: int) -> list[tuple[int, int, bytes]]:
@@ -308,8 +371,11 @@ def _by_part(rows: np.ndarray, part: np.ndarray) -> list[np.ndarray]:
 
 def _told(answers: list[dict], doc: np.ndarray, asked: np.ndarray, number: np.ndarray) -> np.ndarray:
     """State of every row from those asked about; a copy in a later document of the chunk is a repeat too."""
-    told = np.frombuffer(b"".join(a["data"] for a in sorted(answers or [], key=lambda a: a["part"])), np.uint8)
-    return np.where(doc > doc[asked][number], REPEATED, told[number])
+    return np.where(doc > doc[asked][number], REPEATED, _joined(answers)[number])
+
+
+def _joined(answers: list[dict] | None) -> np.ndarray:
+    return np.frombuffer(b"".join(a["data"] for a in sorted(answers or [], key=lambda a: a["part"])), np.uint8)
 
 
 def _chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -348,23 +414,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Kept by chunk, so that answers are sent to the texts and the texts stay where they are.
     name = f"chunks_{uuid.uuid4().hex}"
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (128 << 20))
-    _chunked(docs, id_col, text_col).write.bucketBy(buckets, "chunk").option("path", new_folder(spark, "chunks")).saveAsTable(name)
-    chunks = spark.table(name)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each(batches):
-            yield _rows(_Chunk(row["ids"], row["ends"], row["text"], parts).block_rows(row["chunk"]))
+    _chunked(docs, id_col, text_col).write.bucketBy(buckets, "chunk").options(
+        path=new_folder(spark, "chunks"), compression="zstd").saveAsTable(name)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each(batches):
-            chunk = _Chunk(row["ids"], row["ends"], row["text"], parts)
+    def chunk_of(row: dict) -> _Chunk:
+        """The chunk with all that is known of it at this step."""
+        chunk = _Chunk(row["ids"], row["ends"], row["text"], parts)
+        if "blocks" in row:
             chunk.settle(row["blocks"])
-            yield _rows(chunk.suffix_rows(row["chunk"]))
+        if "hashes" in row:
+            chunk.pick(row["hashes"])
+        return chunk
+
+    def asking(rows) -> object:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _each(batches):
+                yield _rows(rows(chunk_of(row), row["chunk"]))
+        return run
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
-            chunk = _Chunk(row["ids"], row["ends"], row["text"], parts)
-            chunk.settle(row["blocks"])
+            chunk = chunk_of(row)
             gone = chunk.removed(row["suffixes"])
             out = []
             for k, a, b in zip(chunk.ids.tolist(), chunk.starts[:-1], chunk.starts[1:]):
@@ -376,15 +446,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                              ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    def exchanged(rows: DataFrame, settle, column: str) -> DataFrame:
-        answers = rows.repartition("part").sortWithinPartitions("part").mapInArrow(settle, EXCHANGE)
-        return written(answers, column).groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias(column))
-
-    asked = exchanged(chunks.mapInArrow(ask, EXCHANGE), _settle_blocks, "blocks")
-    known = chunks.join(asked, "chunk", "left")
-    compared = exchanged(known.mapInArrow(compare, EXCHANGE), _settle_suffixes, "suffixes")
-    return known.join(compared, "chunk", "left").mapInArrow(
-        cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    def ask(known: DataFrame, rows, settle, column: str) -> DataFrame:
+        """Exchange what ``rows`` gives of each chunk, and add the answers as ``column``."""
+        sent = known.mapInArrow(asking(rows), EXCHANGE).repartition("part").sortWithinPartitions("part")
+        answers = written(sent.mapInArrow(settle, EXCHANGE), column)
+        own = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias(column))
+        return known.join(own, "chunk", "left")
+
+    known = ask(spark.table(name), _Chunk.block_rows, _settle_blocks, "blocks")
+    known = ask(known, _Chunk.hash_rows, _settle_hashes, "hashes")
+    known = ask(known, _Chunk.suffix_rows, _settle_suffixes, "suffixes")
+    return known.mapInArrow(cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
