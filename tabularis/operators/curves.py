@@ -21,13 +21,12 @@ distinct scores.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabularis.operators.persist import frozen
@@ -174,18 +173,21 @@ def best_threshold(f1_table: DataFrame) -> DataFrame:
 def binned_roc(cc: CumulativeCounts, max_points: int = MAX_BINNED_POINTS) -> DataFrame:
     """ROC thinned to at most ``max_points`` thresholds.
 
-    Distinct scores, in descending order, are cut into consecutive runs of
-    ``ceil(D / max_points)``; each run keeps the exact point of its lowest
-    score, so every kept point lies on the exact curve.
+    Descending scores are cut into runs that hold equal shares of the
+    negatives, and each run keeps the exact points of its first and its last
+    score.  A jump between two scores is therefore kept however many rows share
+    them, and the area differs from the exact one by at most half a run's share.
     """
-    d = cc.distinct_scores
-    run = max(1, math.ceil(d / max_points))
-    kept = cc.table.where((F.col("rank") % run == 0) | (F.col("rank") == d))
-    inner = kept.select(
-        F.ceil(F.col("rank") / F.lit(run)).cast("int").alias("point_no"),
-        _ratio(F.col("cum_neg"), cc.negatives).alias("fpr"),
-        _ratio(F.col("cum_pos"), cc.positives).alias("tpr"),
-    )
-    last = math.ceil(d / run) + 1
-    ends = _end_points(cc.table.sparkSession, last).drop("threshold")
-    return ends.unionByName(inner)
+    point = F.struct("rank", "cum_neg", "cum_pos")
+    kept = cc.table.select(point.alias("p"))
+    if cc.distinct_scores > max_points:
+        run = F.floor(F.col("cum_neg") * (max_points // 2 - 1) / max(cc.negatives, 1))
+        kept = cc.table.groupBy(run.alias("run")).agg(F.min(point).alias("first"), F.max(point).alias("last")).select(
+            F.explode(F.array_distinct(F.array("first", "last"))).alias("p"))
+    inner = kept.select("p.rank", _ratio(F.col("p.cum_neg"), cc.negatives).alias("fpr"),
+                        _ratio(F.col("p.cum_pos"), cc.positives).alias("tpr"))
+    ends = cc.table.sparkSession.createDataFrame(
+        [(0, 0.0, 0.0), (cc.distinct_scores + 1, 1.0, 1.0)], "rank bigint, fpr double, tpr double")
+    # At most max_points + 2 rows are numbered here.
+    number = F.row_number().over(Window.orderBy("rank")) - 1
+    return inner.unionByName(ends).select(number.cast("int").alias("point_no"), "fpr", "tpr")

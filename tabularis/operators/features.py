@@ -7,11 +7,8 @@ from the data (category dictionaries and mean fills) in two aggregations, and
 the returned :class:`FittedFeatures` applies them to any table with the same
 columns: the rows it was fitted on, held-out rows or rows that arrive later.
 
-Only model-sized values reach the Spark driver: the dictionaries (one entry
-per distinct category value) and one fill per imputed slot.  Dictionaries
-small enough to inline become map literals evaluated inside generated code;
-larger ones are applied with a join instead, so nothing unbounded is ever
-broadcast.
+Only one fill per imputed slot reaches the Spark driver.  The dictionaries (one
+row per distinct category value) stay tables, which Spark joins by their size.
 """
 
 from __future__ import annotations
@@ -24,16 +21,13 @@ from pyspark.sql import functions as F
 
 from tabularis.functions.casts import text_to_int, truncate_to_int
 from tabularis.functions.vectors import array_to_vector
+from tabularis.operators.persist import written
 
 CATEGORY = "category"
 TEXT_INT_IMPUTED = "text_int_imputed"
 TRUNCATE = "truncate"
 PASS = "pass"
 
-# Dictionaries up to this many entries per column are inlined as map literals;
-# larger ones are applied with a shuffle join.
-MAX_INLINE_CODES = 10_000
-
 
 @dataclass(frozen=True)
 class Slot:
@@ -108,35 +102,26 @@ def truncated_mean(df: DataFrame, column: Column | str) -> int:
     return int(mean)
 
 
-def _map_literal(mapping: dict[str, int]) -> Column:
-    items: list[Column] = []
-    for k, v in sorted(mapping.items()):
-        items.extend([F.lit(k), F.lit(int(v))])
-    return F.create_map(*items)
-
-
 @dataclass
 class FittedFeatures:
     """Learned dictionaries and fills for a :class:`FeatureSpec`."""
 
     spec: FeatureSpec
-    codes_table: DataFrame
-    codes: dict[str, dict[str, int] | None]
+    codes: DataFrame | None
     fills: dict[str, int] = field(default_factory=dict)
 
     def code_of(self, df: DataFrame, slot: Slot) -> tuple[DataFrame, Column]:
-        """The code column for a category slot, joining only when needed."""
-        mapping = self.codes[slot.source]
-        if mapping is not None:
-            return df, F.try_element_at(_map_literal(mapping), F.col(slot.source).cast("string"))
-        tmp = f"_code_{slot.name}"
-        table = self.codes_table.where(F.col("column_name") == slot.source).select(
-            F.col("value").alias(f"_value_{slot.name}"), F.col("code").alias(tmp)
-        )
-        joined = df.join(
-            table, F.col(slot.source).cast("string") == F.col(f"_value_{slot.name}"), "left"
-        ).drop(f"_value_{slot.name}")
-        return joined, F.col(tmp)
+        """``df`` with the code of a category slot, and that column; added once, however often asked for.
+
+        The dictionary is a table of its own, so Spark joins it by its size.
+        """
+        name = f"_code_{slot.name}"
+        if name not in df.columns:
+            own = self.codes.where(F.col("column_name") == slot.source).select(
+                F.col("value").alias(f"_value_{slot.name}"), F.col("code").alias(name))
+            same = F.col(slot.source).cast("string") == F.col(f"_value_{slot.name}")
+            df = df.join(own, same, "left").drop(f"_value_{slot.name}")
+        return df, F.col(name)
 
     def unseen_category(self, df: DataFrame) -> tuple[DataFrame, Column]:
         """Name of the first category slot whose value has no code, else NULL."""
@@ -181,20 +166,12 @@ class FittedFeatures:
 def fit_features(df: DataFrame, spec: FeatureSpec) -> FittedFeatures:
     """Learn category dictionaries and mean fills of ``spec`` from ``df``.
 
-    Two Spark jobs: one collects at most ``MAX_INLINE_CODES + 1`` codes per
-    category column (a column that reaches the extra code is applied with a
-    join instead), one computes every mean fill.  Callers that fit on an
-    expensive table should keep it persisted for the duration.
+    The dictionaries are written to the session's shared folder, since every
+    table that is prepared later reads them.  Callers that fit on an expensive
+    table should keep it persisted for the duration.
     """
     cat_sources = [s.source for s in spec.of_kind(CATEGORY)]
-    codes_table = category_codes(df, cat_sources) if cat_sources else None
-    codes: dict[str, dict[str, int] | None] = {c: {} for c in cat_sources}
-    if cat_sources:
-        for r in codes_table.where(F.col("code") <= MAX_INLINE_CODES).collect():
-            codes[r["column_name"]][r["value"]] = r["code"]
-        for c in cat_sources:
-            if len(codes[c]) > MAX_INLINE_CODES:
-                codes[c] = None
+    codes = written(category_codes(df, cat_sources), "category-codes") if cat_sources else None
     fills: dict[str, int] = {}
     imputed = spec.of_kind(TEXT_INT_IMPUTED)
     if imputed:
@@ -203,7 +180,7 @@ def fit_features(df: DataFrame, spec: FeatureSpec) -> FittedFeatures:
             if row[s.name] is None:
                 raise ValueError(f"cannot impute {s.name}: no value of {s.source} is a number")
             fills[s.name] = int(row[s.name])
-    return FittedFeatures(spec, codes_table, codes, fills)
+    return FittedFeatures(spec, codes, fills)
 
 
 def assemble(df: DataFrame, slots: Sequence[str], out: str = "features") -> Column:

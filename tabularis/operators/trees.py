@@ -55,6 +55,7 @@ def fit_classification_tree(
     max_bins: int = 32,
     min_instances_per_node: int = 1,
     min_info_gain: float = 0.0,
+    seed: int = 1,
 ) -> DecisionTreeClassificationModel:
     """Grow a Gini tree on a label coded 0.0, 1.0, ..."""
     return DecisionTreeClassifier(
@@ -65,6 +66,7 @@ def fit_classification_tree(
         maxBins=max_bins,
         minInstancesPerNode=min_instances_per_node,
         minInfoGain=min_info_gain,
+        seed=seed,
     ).fit(df)
 
 
@@ -76,6 +78,7 @@ def fit_regression_tree(
     max_bins: int = 32,
     min_instances_per_node: int = 1,
     min_info_gain: float = 0.0,
+    seed: int = 1,
 ) -> DecisionTreeRegressionModel:
     """Grow a variance-reducing regression tree."""
     return DecisionTreeRegressor(
@@ -86,6 +89,7 @@ def fit_regression_tree(
         maxBins=max_bins,
         minInstancesPerNode=min_instances_per_node,
         minInfoGain=min_info_gain,
+        seed=seed,
     ).fit(df.withColumn(label, F.col(label).cast("double")))
 
 

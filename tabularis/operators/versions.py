@@ -36,16 +36,17 @@ def latest_versions(
     both grow with the number of keys.
     """
     cols = deliveries.columns
-    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
-    latest = (
-        deliveries.withColumn("_rank", F.row_number().over(newest_first))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    latest = latest_rows(deliveries, key, order)
     counts = deliveries.groupBy(key).agg(F.count_distinct(order).cast("int").alias(versions_col))
     return latest.join(counts.hint("merge"), key).select(*cols, versions_col)
 
 
+def latest_rows(deliveries: DataFrame, key: str, order: str) -> DataFrame:
+    """The delivery with the greatest ``order`` of each ``key``, without a count of its versions."""
+    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return deliveries.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` when rows equal in ``key`` are copies.
 

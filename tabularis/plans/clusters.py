@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.operators.clustering import (
+    nearest_center,
     assign,
     centers,
     centers_table,
@@ -63,6 +64,12 @@ def silhouette(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(rows, "model string, silhouette double")
 
 
+def _squared_error(points: DataFrame, model) -> float:
+    """Sum of the squared distances to the nearest of the model's final centres."""
+    _, distance = nearest_center("features", centers(model))
+    return float(points.agg(F.sum(distance * distance)).first()[0])
+
+
 def silhouette_by_k(spark: SparkSession, folder: str) -> DataFrame:
     """Silhouette and within-cluster squared error of k-means for k = 2..8."""
     with modelling_points(spark, folder) as pts:
@@ -70,7 +77,7 @@ def silhouette_by_k(spark: SparkSession, folder: str) -> DataFrame:
         for k in SCAN_KS:
             model = _kmeans(pts.table, k)
             assigned = assign(model, pts.table)
-            rows.append((k, silhouette_of(assigned, "features_vec"), float(model.summary.trainingCost)))
+            rows.append((k, silhouette_of(assigned, "features_vec"), _squared_error(pts.table, model)))
         return spark.createDataFrame(rows, "k int, silhouette double, wssse double")
 
 

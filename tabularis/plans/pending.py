@@ -19,7 +19,7 @@ from tabularis.operators import curves
 from tabularis.operators.clustering import nearest_center, centers
 from tabularis.operators.features import FittedFeatures, assemble
 from tabularis.operators.logistic import LogisticFit
-from tabularis.operators.persist import SideOutputs, checkpoint_folder, reused
+from tabularis.operators.persist import SideOutputs, reused, written
 from tabularis.plans.clusters import _kmeans
 from tabularis.plans.logistic import chosen_threshold, fit_binomial
 from tabularis.plans.points import modelling_points
@@ -99,11 +99,8 @@ def score_pending_screenings(spark: SparkSession, folder: str, output_dir: str |
     # shuffle that collapses copies run once.
     with reused(distinct_pending(spark, folder)) as pending_rows:
         scored, quarantine = scorer.split(pending_rows)
-        out.write(scored, "scored")
         out.write(quarantine, "quarantine")
-    if out.folder:
-        return spark.read.parquet(f"{out.folder}/scored")
-    return scored
+        return out.write(scored, "scored")
 
 
 def kmeans_score_pending(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,28 +169,17 @@ def per_site_logit_fit(spark: SparkSession, folder: str, parallelism: int = 8) -
     """The binomial elastic-net model fitted separately for each site.
 
     Codes and fill are those of the whole modelling set.  The prepared rows
-    are written once to the shared checkpoint folder partitioned by site
-    (kept in memory, clustered by site, when the session names none), so
+    are written once to the shared checkpoint folder partitioned by site, so
     each site's fit reads only its own files; the fits are ordinary
     distributed Spark ML fits, several running at a time.  A site whose rows
     all share one stroke value gets NULL estimates.
     """
     from tabularis.operators.features import with_vector
-    import uuid
 
     with modelling_points(spark, folder) as pts:
         prepared = pts.prepared.fitted.transform(pts.prepared.rows, keep=["site_id"])
         by_site = prepared.where(F.col("site_id").isNotNull())
-        shared = checkpoint_folder(spark)
-        if shared:
-            path = f"{shared.rstrip('/')}/per-site-{uuid.uuid4().hex}"
-            by_site.write.partitionBy("site_id").parquet(path)
-            stored = spark.read.parquet(path)
-        else:
-            # No shared folder: keep the rows clustered by site instead, so
-            # each fit's filter skips most cached batches.
-            stored = by_site.repartition("site_id").sortWithinPartitions("site_id").persist()
-            stored.count()
+        stored = written(by_site, "per-site", partition_by="site_id")
     stats = stored.groupBy("site_id").agg(
         F.count("*").alias("rows"), F.min(LABEL).alias("lo"), F.max(LABEL).alias("hi")
     ).collect()

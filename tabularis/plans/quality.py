@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.functions.casts import is_decimal_text
-from tabularis.operators.joins import join_dimension
 from tabularis.plans.screening import CATEGORY_COLUMNS, KEY, LABEL, MODELLING_SET_SQL, modelling_set
 from tabularis.sources.tables import read_table
 
@@ -51,7 +50,7 @@ def screening_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("nc").cast("bigint").alias("null_category"),
     )
     sites = read_table(spark, folder, "sites", ["site_id"]).distinct().withColumn("_known", F.lit(True))
-    joined = join_dimension(per_site, sites, "site_id", "left")
+    joined = per_site.join(sites, "site_id", "left")
     return joined.select(
         "site_id",
         F.coalesce(F.col("_known"), F.lit(False)).alias("known_site"),
@@ -66,7 +65,7 @@ def stroke_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     mean_glucose``.  Records whose site is NULL or not in ``sites`` form the
     group with NULL region and kind.  The modelling set is first reduced to
     one row per site with a partial aggregate, so the join with the sites
-    table (broadcast only when its size is proven small) sees a few rows
+    table (which Spark broadcasts if it is small) sees a few rows
     per site, however many screenings a site holds.
     """
     per_site = modelling_set(spark, folder).groupBy("site_id").agg(
@@ -76,7 +75,7 @@ def stroke_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("avg_glucose_level").alias("glucose"),
     )
     sites = read_table(spark, folder, "sites", ["site_id", "region", "kind"])
-    joined = join_dimension(per_site, sites, "site_id", "left")
+    joined = per_site.join(sites, "site_id", "left")
     return joined.groupBy("region", "kind").agg(
         F.sum("records").cast("bigint").alias("records"),
         F.sum("strokes").cast("bigint").alias("strokes"),

@@ -29,7 +29,7 @@ from tabularis.operators.features import (
 from tabularis.operators.split import split_assignments
 from tabularis.operators.validation import first_failure, is_flag, is_number, is_present
 from tabularis.operators.persist import reused
-from tabularis.operators.versions import latest_versions
+from tabularis.operators.versions import latest_rows, latest_versions
 from tabularis.sources.tables import read_table
 
 KEY = "record_id"
@@ -91,7 +91,7 @@ def current_screenings(spark: SparkSession, folder: str, columns: list[str] | No
     Rows equal in ``record_id`` and ``received_at`` are copies, so which
     columns are read never changes which delivery wins.
     """
-    return latest_versions(read_table(spark, folder, "screenings", columns), KEY, "received_at")
+    return latest_rows(read_table(spark, folder, "screenings", columns), KEY, "received_at")
 
 
 def latest_screening_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def latest_screening_versions(spark: SparkSession, folder: str) -> DataFrame:
     ``received_at`` wins whole, NULLs included, exact repeats collapse, and
     ``versions`` counts the distinct delivery times.
     """
-    return current_screenings(spark, folder)
+    return latest_versions(read_table(spark, folder, "screenings"), KEY, "received_at")
 
 
 def with_screening_reason(current: DataFrame, with_label: bool = True) -> DataFrame:
@@ -120,14 +120,14 @@ def validate_screenings(spark: SparkSession, folder: str) -> DataFrame:
 
 def modelling_set(spark: SparkSession, folder: str) -> DataFrame:
     """The valid current screening records that every model reads, with
-    the columns of ``MODEL_COLUMNS`` and ``versions``."""
+    the columns of ``MODEL_COLUMNS``."""
     current = with_screening_reason(current_screenings(spark, folder, MODEL_COLUMNS))
     return current.where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantined_screenings(spark: SparkSession, folder: str) -> DataFrame:
-    """Current records that failed validation, with the reason."""
-    current = with_screening_reason(latest_screening_versions(spark, folder))
+    """Current records that failed validation, with every column as delivered and the reason."""
+    current = with_screening_reason(current_screenings(spark, folder))
     return current.where(F.col("reason").isNotNull())
 
 
@@ -138,7 +138,7 @@ def write_validated_screenings(spark: SparkSession, folder: str, output_dir: str
     ('modelling' or 'quarantine'), so the current versions are computed once
     and readers of either set prune the other away.
     """
-    current = with_screening_reason(latest_screening_versions(spark, folder))
+    current = with_screening_reason(current_screenings(spark, folder))
     labelled = current.withColumn(
         "screening_set",
         F.when(F.col("reason").isNull(), F.lit("modelling")).otherwise(F.lit("quarantine")),
