@@ -28,7 +28,7 @@ from tabularis.operators.features import (
 )
 from tabularis.operators.split import split_assignments
 from tabularis.operators.validation import first_failure, is_flag, is_number, is_present
-from tabularis.operators.persist import reused
+from tabularis.operators.persist import SideOutputs, reused
 from tabularis.operators.versions import latest_rows, latest_versions
 from tabularis.sources.tables import read_table
 
@@ -108,14 +108,16 @@ def with_screening_reason(current: DataFrame, with_label: bool = True) -> DataFr
     return current.withColumn("reason", first_failure(screening_checks(with_label)))
 
 
-def validate_screenings(spark: SparkSession, folder: str) -> DataFrame:
+def validate_screenings(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Valid flag and rejection reason of every current screening record.
 
     ``reason`` names the first failing column; text values are accepted as
     sent, so case and white-space variants are distinct valid categories.
+    Writes the modelling set and the quarantine as
+    :func:`write_validated_screenings` does.
     """
-    current = with_screening_reason(current_screenings(spark, folder, MODEL_COLUMNS))
-    return current.select(KEY, F.col("reason").isNull().alias("valid"), "reason")
+    current = write_validated_screenings(spark, folder, output_dir)
+    return current.select(KEY, "valid", "reason")
 
 
 def modelling_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,19 +133,17 @@ def quarantined_screenings(spark: SparkSession, folder: str) -> DataFrame:
     return current.where(F.col("reason").isNotNull())
 
 
-def write_validated_screenings(spark: SparkSession, folder: str, output_dir: str) -> None:
-    """Write the modelling set and the quarantine in one pass.
+def write_validated_screenings(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write the modelling set and the quarantine in one pass; returns the written table.
 
-    The output is one Parquet table partitioned by ``screening_set``
-    ('modelling' or 'quarantine'), so the current versions are computed once
-    and readers of either set prune the other away.
+    The table ``screenings`` under the output folder (see :class:`SideOutputs`)
+    is partitioned by ``valid``, true for the modelling set, so the current
+    versions are computed once and readers of either set prune the other away.
     """
-    current = with_screening_reason(current_screenings(spark, folder))
-    labelled = current.withColumn(
-        "screening_set",
-        F.when(F.col("reason").isNull(), F.lit("modelling")).otherwise(F.lit("quarantine")),
-    )
-    labelled.write.mode("overwrite").partitionBy("screening_set").parquet(output_dir)
+    out = SideOutputs(spark, output_dir, "validated-screenings")
+    current = current_screenings(spark, folder)
+    judged = with_screening_reason(current).withColumn("valid", F.col("reason").isNull())
+    return out.write(judged, "screenings", partition_by="valid").select(*current.columns, "valid", "reason")
 
 
 @dataclass
@@ -204,9 +204,12 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def prepare_stroke_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine slots and the label of every modelling-set row."""
-    return prepare(spark, folder).prepared
+def prepare_stroke_features(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The nine slots and the label of every modelling-set row.
+
+    Writes them as table ``features`` (see :class:`SideOutputs`) and returns it.
+    """
+    return SideOutputs(spark, output_dir, "prepared-features").write(prepare(spark, folder).prepared, "features")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
