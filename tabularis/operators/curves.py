@@ -21,7 +21,7 @@ distinct scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -191,3 +191,23 @@ def binned_roc(cc: CumulativeCounts, max_points: int = MAX_BINNED_POINTS) -> Dat
     # At most max_points + 2 rows are numbered here.
     number = F.row_number().over(Window.orderBy("rank")) - 1
     return inner.unionByName(ends).select(number.cast("int").alias("point_no"), "fpr", "tpr")
+
+
+def auc_by_group(rows: DataFrame, groups: Sequence[str], score: str, label: str, bins: int = 1000) -> DataFrame:
+    """``groups``, ``rows``, ``positives`` and ``auc`` of many scored sets at once.
+
+    The area is the share of positive-negative pairs in which the positive
+    scores higher, equal scores counting one half; NULL when a group has one
+    outcome only.  Distinct scores are put in order within slices of
+    1 / ``bins``, so no task sorts a whole group.
+    """
+    counts = rows.withColumn("_score", F.col(score) + 0.0).groupBy(*groups, "_score").agg(
+        F.sum((F.col(label) == 1).cast("bigint")).alias("_pos"), F.sum((F.col(label) == 0).cast("bigint")).alias("_neg"),
+    ).withColumn("_slice", F.floor(F.col("_score") * bins))
+    below = F.sum("_neg").over(Window.partitionBy(*groups, "_slice").orderBy("_score")) - F.col("_neg") / 2
+    slices = counts.withColumn("_won", F.col("_pos") * below).groupBy(*groups, "_slice").agg(
+        *[F.sum(c).alias(c) for c in ("_pos", "_neg", "_won")])
+    lower = F.sum("_neg").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_neg")
+    return slices.withColumn("_won", F.col("_won") + F.col("_pos") * lower).groupBy(*groups).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("rows"), F.sum("_pos").alias("positives"),
+        F.try_divide(F.sum("_won"), F.sum("_pos").cast("double") * F.sum("_neg")).alias("auc"))

@@ -13,13 +13,13 @@ from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
-# Settings of the project's GLM.
+# Settings of the generalized linear model.
 MAX_ITER = 10
 REG_PARAM = 0.3
 SIGNIFICANCE = 0.05
 
 
-def _fit(rows: DataFrame) -> GlmFit:
+def fit_rows(rows: DataFrame) -> GlmFit:
     return fit_glm(rows, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM)
 
 
@@ -31,25 +31,25 @@ def _residuals(fit: GlmFit, rows: DataFrame) -> DataFrame:
 def glm_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and intercept of the binomial GLM."""
     with modelling_points(spark, folder) as pts:
-        return _fit(pts.table).coefficients(spark)
+        return fit_rows(pts.table).coefficients(spark)
 
 
 def glm_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Standard error, t value and p value of every GLM term."""
     with modelling_points(spark, folder) as pts:
-        return _fit(pts.table).inference(spark)
+        return fit_rows(pts.table).inference(spark)
 
 
 def glm_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Dispersion, deviances with degrees of freedom, and AIC."""
     with modelling_points(spark, folder) as pts:
-        return _fit(pts.table).fit_stats(spark)
+        return fit_rows(pts.table).fit_stats(spark)
 
 
 def glm_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted mean and deviance residual of every modelling row."""
     with modelling_points(spark, folder) as pts:
-        return _residuals(_fit(pts.table), pts.table)
+        return _residuals(fit_rows(pts.table), pts.table)
 
 
 def glm_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def glm_job(spark: SparkSession, folder: str, output_dir: str | None = None) ->
     """
     out = SideOutputs(spark, output_dir, "glm")
     with modelling_points(spark, folder) as pts:
-        fit = _fit(pts.table)
+        fit = fit_rows(pts.table)
         inference = fit.inference(spark)
         stats = fit.fit_stats(spark)
         s = stats.first()

@@ -1,7 +1,7 @@
 """Linear regression of stroke on the nine slots: the keyed 20/80 split,
 an elastic-net fit on each part, traces, residuals, metrics and predictions.
 
-As in the project, the model is fitted separately on the train part and on
+The model is fitted separately on the train part and on
 the test part; the test fit then scores its own rows, so its metrics are
 in-sample.
 """
@@ -17,7 +17,7 @@ from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, LINEAR_TRAIN_SHARE, SLOTS, SPLIT_SEED
 
-# Elastic-net settings of the project's linear model.
+# Elastic-net settings of the linear model.
 MAX_ITER = 10
 REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.5
@@ -30,21 +30,21 @@ def _parts(points: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _fit(rows: DataFrame) -> LinearFit:
+def fit_rows(rows: DataFrame) -> LinearFit:
     return fit_linear(rows, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM, ELASTIC_NET_PARAM)
 
 
 def linreg_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and intercept of the fit on the 20% train part."""
     with modelling_points(spark, folder) as pts:
-        return _fit(_parts(pts.table)["train"]).coefficients(spark)
+        return fit_rows(_parts(pts.table)["train"]).coefficients(spark)
 
 
 def linreg_per_split(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of separate fits on the train and the test part."""
     with modelling_points(spark, folder) as pts:
         tables = [
-            _fit(rows).coefficients(spark).select(F.lit(part).alias("part"), "term", "estimate")
+            fit_rows(rows).coefficients(spark).select(F.lit(part).alias("part"), "term", "estimate")
             for part, rows in _parts(pts.table).items()
         ]
         return tables[0].unionByName(tables[1])
@@ -53,7 +53,7 @@ def linreg_per_split(spark: SparkSession, folder: str) -> DataFrame:
 def linreg_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Objective at each iteration of the train-part fit."""
     with modelling_points(spark, folder) as pts:
-        return _fit(_parts(pts.table)["train"]).trace(spark)
+        return fit_rows(_parts(pts.table)["train"]).trace(spark)
 
 
 def _residuals(fit: LinearFit, rows: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def linreg_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Label minus prediction for each train row of the train-part fit."""
     with modelling_points(spark, folder) as pts:
         train = _parts(pts.table)["train"]
-        return _residuals(_fit(train), train)
+        return _residuals(fit_rows(train), train)
 
 
 def _metrics(fit: LinearFit, rows: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def linreg_metrics(spark: SparkSession, folder: str) -> DataFrame:
     with modelling_points(spark, folder) as pts:
         out = None
         for part, rows in _parts(pts.table).items():
-            m = _metrics(_fit(rows), rows).select(F.lit(part).alias("part"), "rmse", "r2")
+            m = _metrics(fit_rows(rows), rows).select(F.lit(part).alias("part"), "rmse", "r2")
             m = spark.createDataFrame(m.collect(), m.schema)
             out = m if out is None else out.unionByName(m)
         return out
@@ -93,7 +93,7 @@ def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The train-part fit scoring every test row."""
     with modelling_points(spark, folder) as pts:
         parts = _parts(pts.table)
-        return _predictions(_fit(parts["train"]), parts["test"])
+        return _predictions(fit_rows(parts["train"]), parts["test"])
 
 
 def linear_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def linear_regression_job(spark: SparkSession, folder: str, output_dir: str | No
     out = SideOutputs(spark, output_dir, "linear-regression")
     with modelling_points(spark, folder) as pts:
         parts = _parts(pts.table)
-        fits = {part: _fit(rows) for part, rows in parts.items()}
+        fits = {part: fit_rows(rows) for part, rows in parts.items()}
         summary_rows = []
         for part, rows in parts.items():
             m = _metrics(fits[part], rows).first()

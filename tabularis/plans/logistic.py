@@ -16,14 +16,16 @@ from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
-# Elastic-net settings of the project's logistic models.
+# Elastic-net settings of the logistic models.
 MAX_ITER = 10
+#: Enough for the fits whose slopes differ from zero to reach the minimum.
+CONVERGED_ITER = 200
 REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.8
 
 
-def fit_binomial(rows: DataFrame) -> LogisticFit:
-    return fit_logistic(rows, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM, ELASTIC_NET_PARAM)
+def fit_binomial(rows: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> LogisticFit:
+    return fit_logistic(rows, "features_vec", LABEL, SLOTS, max_iter, reg_param, ELASTIC_NET_PARAM)
 
 
 def _scored(fit: LogisticFit, rows: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tabularis.operators import curves
 from tabularis.operators.clustering import nearest_center, centers
-from tabularis.operators.features import FittedFeatures, assemble
+from tabularis.operators.features import FittedFeatures, assemble, with_vector
 from tabularis.operators.logistic import LogisticFit
-from tabularis.operators.persist import SideOutputs, reused, written
+from tabularis.operators.models import small_table
+from tabularis.operators.persist import SideOutputs, frozen, reused, written
 from tabularis.plans.clusters import _kmeans
-from tabularis.plans.logistic import chosen_threshold, fit_binomial
+from tabularis.plans.logistic import CONVERGED_ITER, ELASTIC_NET_PARAM, REG_PARAM, chosen_threshold, fit_binomial
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, screening_checks
 from tabularis.operators.validation import first_failure
@@ -168,38 +169,44 @@ def pending_score_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 def per_site_logit_fit(spark: SparkSession, folder: str, parallelism: int = 8) -> DataFrame:
     """The binomial elastic-net model fitted separately for each site.
 
-    Codes and fill are those of the whole modelling set.  The prepared rows
-    are written once to the shared checkpoint folder partitioned by site, so
-    each site's fit reads only its own files; the fits are ordinary
-    distributed Spark ML fits, several running at a time.  A site whose rows
-    all share one stroke value gets NULL estimates.
+    Codes and fill are those of the whole modelling set.
     """
-    from tabularis.operators.features import with_vector
-
     with modelling_points(spark, folder) as pts:
         prepared = pts.prepared.fitted.transform(pts.prepared.rows, keep=["site_id"])
-        by_site = prepared.where(F.col("site_id").isNotNull())
-        stored = written(by_site, "per-site", partition_by="site_id")
-    stats = stored.groupBy("site_id").agg(
-        F.count("*").alias("rows"), F.min(LABEL).alias("lo"), F.max(LABEL).alias("hi")
-    ).collect()
-    terms_ = [*SLOTS, "intercept"]
+        stored = written(prepared.where(F.col("site_id").isNotNull()), "per-site")
+    return fit_each_site(stored, parallelism)
+
+
+def fit_each_site(prepared: DataFrame, parallelism: int = 8) -> DataFrame:
+    """``site_id, term, rows, estimate`` of the binomial model on each site's prepared rows.
+
+    One aggregation solves most sites: all slopes are zero exactly when no
+    slot's covariance with the label exceeds the L1 penalty times the slot's
+    deviation, and the intercept is then the log-odds of the label.  Only the
+    other sites are fitted, each as a distributed fit.  A site whose rows all
+    share one stroke value gets NULL estimates.
+    """
+    spark, label = prepared.sparkSession, F.col(LABEL).cast("double")
+    bound = REG_PARAM * ELASTIC_NET_PARAM
+    sites = frozen(prepared.groupBy("site_id").agg(
+        F.count("*").alias("rows"), F.avg(label).alias("rate"),
+        *[(F.abs(F.covar_pop(label, F.col(s).cast("double"))) > bound * F.stddev_samp(s)).alias(s) for s in SLOTS],
+    ).withColumn("mixed", (F.col("rate") > 0) & (F.col("rate") < 1)).withColumn(
+        "sloped", F.col("mixed") & F.greatest(*[F.coalesce(F.col(s), F.lit(False)) for s in SLOTS])))
+    log_odds = F.when(F.col("mixed"), F.log(F.try_divide("rate", 1 - F.col("rate"))))
+    terms_ = F.array(*[F.struct(F.lit(s).alias("term"), F.when(F.col("mixed"), 0.0).alias("estimate")) for s in SLOTS],
+                     F.struct(F.lit("intercept").alias("term"), log_odds.alias("estimate")))
+    flat = sites.where("NOT sloped").select("site_id", "rows", F.explode(terms_).alias("t")).select(
+        "site_id", "t.term", "rows", "t.estimate")
 
     def fit_site(row):
-        site, rows = row["site_id"], int(row["rows"])
-        if row["lo"] == row["hi"]:
-            return [(site, t, rows, None) for t in terms_]
-        site_rows = with_vector(stored.where(F.col("site_id") == site).select(*SLOTS, LABEL).select(
-            "*", assemble(stored, SLOTS)))
-        fit = fit_binomial(site_rows)
-        return [(site, t, rows, v) for t, v in zip(terms_, [*fit.weights, fit.intercept])]
+        own = prepared.where(F.col("site_id") == row.site_id)
+        fit = fit_binomial(with_vector(own.select(*SLOTS, LABEL, assemble(own, SLOTS))), CONVERGED_ITER)
+        return [(row.site_id, t, row.rows, v) for t, v in zip([*SLOTS, "intercept"], [*fit.weights, fit.intercept])]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(fit_site, stats))
-    return spark.createDataFrame(
-        [r for site_rows in results for r in site_rows],
-        "site_id int, term string, rows bigint, estimate double",
-    )
+        fitted = [r for rows in pool.map(fit_site, sites.where("sloped").select("site_id", "rows").collect()) for r in rows]
+    return flat.unionByName(small_table(spark, fitted, flat.schema)) if fitted else flat
 
 
 # DuckDB SQL stating the current follow-up outcomes, for the tests.

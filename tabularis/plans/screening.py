@@ -24,6 +24,7 @@ from tabularis.operators.features import (
     FittedFeatures,
     Slot,
     assemble,
+    category_codes,
     fit_features,
 )
 from tabularis.operators.split import split_assignments
@@ -197,8 +198,6 @@ def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency code of every value of the five category columns."""
-    from tabularis.operators.features import category_codes
-
     return category_codes(modelling_set(spark, folder), CATEGORY_COLUMNS).select(
         "column_name", "value", "rows", "code"
     )
@@ -237,7 +236,7 @@ _CURRENT_CTE = """current AS (
     ON d.record_id = v.record_id AND d.received_at = v.latest
 )"""
 
-_REASON = """CASE WHEN gender IS NULL THEN 'gender'
+REASON_SQL = """CASE WHEN gender IS NULL THEN 'gender'
        WHEN ever_married IS NULL THEN 'ever_married'
        WHEN work_type IS NULL THEN 'work_type'
        WHEN Residence_type IS NULL THEN 'Residence_type'
@@ -251,7 +250,7 @@ _REASON = """CASE WHEN gender IS NULL THEN 'gender'
 _MODELLING_CTE = (
     _CURRENT_CTE
     + """,
-reasoned AS (SELECT *, """ + _REASON + """ AS reason FROM current),
+reasoned AS (SELECT *, """ + REASON_SQL + """ AS reason FROM current),
 ms AS (SELECT * EXCLUDE (reason) FROM reasoned WHERE reason IS NULL)"""
 )
 
@@ -259,15 +258,14 @@ _BMI_DOUBLE = (
     r"""CASE WHEN regexp_full_match(bmi, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')"""
     r""" THEN TRY_CAST(regexp_replace(bmi, '^\s+|\s+$', '', 'g') AS DOUBLE) END"""
 )
-_BMI_INT = (
+BMI_INT_SQL = (
     "CASE WHEN trunc(" + _BMI_DOUBLE + ") BETWEEN -2147483648 AND 2147483647"
     " THEN CAST(trunc(" + _BMI_DOUBLE + ") AS INTEGER) END"
 )
 
-_PREPARED_CTE = (
-    _MODELLING_CTE
-    + """,
-cats AS (
+# The nine slots of a table ``ms`` of valid rows.
+FEATURES_CTE = (
+    """cats AS (
   SELECT 'gender' AS column_name, gender AS value FROM ms
   UNION ALL SELECT 'ever_married', ever_married FROM ms
   UNION ALL SELECT 'work_type', work_type FROM ms
@@ -279,7 +277,7 @@ codes AS (
          CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS INTEGER) AS code
   FROM (SELECT column_name, value, count(*) AS rows FROM cats GROUP BY column_name, value) t
 ),
-bmi AS (SELECT record_id, """ + _BMI_INT + """ AS bmi_int FROM ms),
+bmi AS (SELECT record_id, """ + BMI_INT_SQL + """ AS bmi_int FROM ms),
 fill AS (SELECT CAST(trunc(avg(bmi_int)) AS INTEGER) AS fill FROM bmi),
 prepared AS (
   SELECT m.record_id,
@@ -298,14 +296,16 @@ prepared AS (
 )"""
 )
 
+PREPARED_CTE = _MODELLING_CTE + ",\n" + FEATURES_CTE
+
 LATEST_SCREENING_VERSIONS_SQL = "WITH " + _CURRENT_CTE + "\nSELECT * FROM current"
 
 VALIDATE_SCREENINGS_SQL = (
-    "WITH " + _CURRENT_CTE + ",\nreasoned AS (SELECT record_id, " + _REASON + " AS reason FROM current)\n"
+    "WITH " + _CURRENT_CTE + ",\nreasoned AS (SELECT record_id, " + REASON_SQL + " AS reason FROM current)\n"
     "SELECT record_id, reason IS NULL AS valid, reason FROM reasoned"
 )
 
-CAST_TEXT_INT_SQL = "WITH " + _MODELLING_CTE + "\nSELECT record_id, bmi, " + _BMI_INT + " AS bmi_int FROM ms"
+CAST_TEXT_INT_SQL = "WITH " + _MODELLING_CTE + "\nSELECT record_id, bmi, " + BMI_INT_SQL + " AS bmi_int FROM ms"
 
 CAST_NUMERIC_INT_SQL = (
     "WITH " + _MODELLING_CTE + "\n"
@@ -313,16 +313,16 @@ CAST_NUMERIC_INT_SQL = (
 )
 
 IMPUTE_MEAN_SQL = (
-    "WITH " + _PREPARED_CTE + "\n"
+    "WITH " + PREPARED_CTE + "\n"
     "SELECT record_id, bmi_int, COALESCE(bmi_int, (SELECT fill FROM fill)) AS bmi_imputed FROM bmi"
 )
 
-INDEX_CATEGORIES_SQL = "WITH " + _PREPARED_CTE + "\nSELECT column_name, value, rows, code FROM codes"
+INDEX_CATEGORIES_SQL = "WITH " + PREPARED_CTE + "\nSELECT column_name, value, rows, code FROM codes"
 
-PREPARE_STROKE_FEATURES_SQL = "WITH " + _PREPARED_CTE + "\nSELECT * FROM prepared"
+PREPARE_STROKE_FEATURES_SQL = "WITH " + PREPARED_CTE + "\nSELECT * FROM prepared"
 
 ASSEMBLE_FEATURES_SQL = (
-    "WITH " + _PREPARED_CTE + "\n"
+    "WITH " + PREPARED_CTE + "\n"
     "SELECT record_id, [CAST(gndr_mod AS DOUBLE), CAST(married AS DOUBLE), CAST(bmi_imputed AS DOUBLE),"
     " CAST(work_mod AS DOUBLE), CAST(res_mod AS DOUBLE), CAST(smoke_mod AS DOUBLE),"
     " CAST(avg_glucose_level AS DOUBLE), CAST(hypertension AS DOUBLE), CAST(heart_disease AS DOUBLE)]"

@@ -1,8 +1,7 @@
 """Decision trees on the nine slots.
 
 Classification: the stroke label is coded by frequency and the categorical
-slots are found over all prepared rows (as in the project, before the
-split), the keyed 40/60 split follows, a Gini tree grows on the train part
+slots are found over all prepared rows, before the split, the keyed 40/60 split follows, a Gini tree grows on the train part
 and predicts the test part.  Regression: the same with a 20/80 split and a
 variance tree on stroke as a number.
 """
@@ -213,10 +212,10 @@ def tree_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _index_label_sql() -> str:
-    from tabularis.plans.screening import _PREPARED_CTE
+    from tabularis.plans.screening import PREPARED_CTE
 
     return (
-        "WITH " + _PREPARED_CTE + ",\n"
+        "WITH " + PREPARED_CTE + ",\n"
         "counts AS (SELECT stroke, count(*) AS rows FROM prepared GROUP BY stroke)\n"
         "SELECT stroke, rows, CAST(row_number() OVER (ORDER BY rows DESC, CAST(stroke AS VARCHAR)) - 1 AS DOUBLE)"
         " AS indexed_stroke FROM counts"

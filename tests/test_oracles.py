@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabularis.plans import pending, quality, screening, trees
+from tabularis.plans import drift, history, pending, quality, retraining, screening, trees
 from tests.conftest import assert_same_rows, folder
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     (quality.screening_quality_report, quality.SCREENING_QUALITY_REPORT_SQL),
     (quality.stroke_rate_by_region, quality.STROKE_RATE_BY_REGION_SQL),
     (pending.latest_followup_outcomes, pending.LATEST_FOLLOWUP_OUTCOMES_SQL),
+    (history.site_feed_latency, history.SITE_FEED_LATENCY_SQL),
+    (history.patient_revisit_history, history.PATIENT_REVISIT_HISTORY_SQL),
+    (history.screening_corrections, history.SCREENING_CORRECTIONS_SQL),
+    (drift.feature_drift_report, drift.FEATURE_DRIFT_REPORT_SQL),
+    (retraining.build_retraining_set, retraining.BUILD_RETRAINING_SET_SQL),
 ]
 
 
