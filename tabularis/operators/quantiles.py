@@ -38,6 +38,6 @@ def group_quantiles(rows: DataFrame, groups: Sequence[str], value: str, quantile
     at = found.groupBy(*groups, "n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_at"))
     out = []
     for name, place in zip(quantiles, places):
-        low, high = F.col("_at")[F.floor(place)], F.col("_at")[F.ceil(place)]
-        out.append((low + (high - low) * (place - F.floor(place))).alias(name))
+        low, high, part = F.col("_at")[F.floor(place)], F.col("_at")[F.ceil(place)], place - F.floor(place)
+        out.append((low * (1 - part) + high * part).alias(name))
     return at.select(*groups, "n", *out)

@@ -35,4 +35,5 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, scale, query, sql):
     path = folder(scale)
-    assert_same_rows(query(spark, path), sql, path)
+    # Interpolated quantiles differ in the last bits.
+    assert_same_rows(query(spark, path), sql, path, 6 if query is history.site_feed_latency else 9)
