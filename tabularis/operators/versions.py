@@ -14,35 +14,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabularis.operators.persist import SideOutputs
 
-def latest_versions(
-    deliveries: DataFrame,
-    key: str,
-    order: str,
-    versions_col: str = "versions",
-) -> DataFrame:
-    """One row per ``key``: the delivery with the greatest ``order``.
-
-    All columns of that delivery are kept unchanged, NULLs included, and
-    ``versions_col`` counts the distinct ``order`` values of the key.
-
-    Plan: the first row per key under a window ordered by ``order``
-    descending, which Spark runs as a group limit on both sides of the
-    shuffle, so each map task sends at most one row per key and a key holding
-    many copies never lands whole in one task.  The version counts aggregate
-    the fixed-width ``(key, order)`` pairs, partially on the map side, and
-    meet the latest rows in a merge join on ``key`` that reuses the
-    partitioning both sides already have; neither side is broadcast, since
-    both grow with the number of keys.
+
+def upsert_versions(deliveries: DataFrame, key: str, order: str, out: SideOutputs, before: str | None = None) -> DataFrame:
+    """Merge ``deliveries`` into a table of current versions and return it.
+
+    One row per ``key``: the delivery with the greatest ``order``, all its
+    columns unchanged, and ``versions``, the number of distinct ``order``
+    values.  ``before`` is the folder that an earlier call wrote; its tables are
+    read and never changed, so readers switch to the new folder when it is done.
+    Writes ``current``, and ``deliveries`` with the (key, order) pairs seen, by
+    which repeated deliveries are known again.
+
+    The latest rows and the version counts meet in a merge join that reuses the
+    partitioning both have; neither side is broadcast, since both grow with the
+    number of keys.
     """
-    cols = deliveries.columns
-    latest = latest_rows(deliveries, key, order)
-    counts = deliveries.groupBy(key).agg(F.count_distinct(order).cast("int").alias(versions_col))
-    return latest.join(counts.hint("merge"), key).select(*cols, versions_col)
+    rows, pairs = deliveries, deliveries.select(key, order)
+    if before:
+        read = deliveries.sparkSession.read
+        rows = rows.unionByName(read.parquet(f"{before}/current").select(*rows.columns))
+        pairs = pairs.unionByName(read.parquet(f"{before}/deliveries"))
+    seen = out.write(pairs.distinct(), "deliveries")
+    counts = seen.groupBy(key).agg(F.count("*").cast("int").alias("versions"))
+    current = latest_rows(rows, key, order).join(counts.hint("merge"), key)
+    return out.write(current.select(*deliveries.columns, "versions"), "current")
 
 
 def latest_rows(deliveries: DataFrame, key: str, order: str) -> DataFrame:
-    """The delivery with the greatest ``order`` of each ``key``, without a count of its versions."""
+    """The delivery with the greatest ``order`` of each ``key``, without a count of its versions.
+
+    The first row under a window, which Spark runs as a group limit on both
+    sides of the shuffle, so each map task sends at most one row per key and a
+    key with many copies never lands whole in one task.
+    """
     newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
     return deliveries.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 

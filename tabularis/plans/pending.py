@@ -29,6 +29,7 @@ from tabularis.operators.validation import first_failure
 from tabularis.operators.versions import one_per_key
 from tabularis.sources.tables import read_table
 
+REPORT_COLUMNS = ["followup_id", KEY, "reported_at", LABEL]
 SCORED_COLUMNS = [KEY, "site_id", "screened_at", "score", "flagged"]
 
 
@@ -114,15 +115,28 @@ def kmeans_score_pending(spark: SparkSession, folder: str) -> DataFrame:
     return points.select(KEY, cid.alias("cluster_id"), dist.alias("distance"))
 
 
-def latest_followup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Current outcome per record from its follow-up reports.
+def latest_followup_outcomes(spark: SparkSession, folder: str, output_dir: str | None = None,
+                             before: str | None = None) -> DataFrame:
+    """Current outcome per record from its follow-up reports, merged into those of an earlier run.
+
+    Writes ``outcomes``, and ``reports`` with the reports seen, under the output
+    folder (see :class:`SideOutputs`); ``before`` names the output folder of the
+    run that is carried on.  Reports that it has seen already change nothing.
+    """
+    out = SideOutputs(spark, output_dir, "followup-outcomes")
+    reports = read_table(spark, folder, "followups", REPORT_COLUMNS)
+    if before:
+        reports = reports.unionByName(spark.read.parquet(f"{before}/reports"))
+    return out.write(followup_outcomes(out.write(reports.distinct(), "reports")), "outcomes")
+
+
+def followup_outcomes(reports: DataFrame) -> DataFrame:
+    """The outcome of each record that has one.
 
     The latest report with a non-NULL stroke wins (ties to the greater
     followup_id); ``reports`` counts all reports, ``conflicting`` flags
-    disagreeing outcomes.  Built from set functions, so the reports can be
-    applied in any order or batches.
+    disagreeing outcomes.
     """
-    reports = read_table(spark, folder, "followups")
     known = F.col("stroke").isNotNull()
     order = F.when(known, F.struct("reported_at", "followup_id"))
     agg = reports.groupBy(KEY).agg(
@@ -147,7 +161,7 @@ def pending_score_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     of the scored table with the current outcomes.
     """
     scored = score_pending_screenings(spark, folder)
-    outcomes = latest_followup_outcomes(spark, folder)
+    outcomes = followup_outcomes(read_table(spark, folder, "followups", REPORT_COLUMNS))
     joined = scored.join(outcomes.select(KEY, LABEL), KEY)
     cc = curves.cumulative_counts(joined, "score", LABEL)
     try:

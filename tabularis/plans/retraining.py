@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tabularis.operators.features import fit_features
 from tabularis.operators.persist import SideOutputs, reused
-from tabularis.plans.pending import LATEST_FOLLOWUP_OUTCOMES_SQL, distinct_pending, latest_followup_outcomes
+from tabularis.plans.pending import LATEST_FOLLOWUP_OUTCOMES_SQL, REPORT_COLUMNS, distinct_pending, followup_outcomes
 from tabularis.plans.screening import (
     FEATURES_CTE, KEY, LABEL, MODEL_COLUMNS, MODELLING_SET_SQL, REASON_SQL, SCREENING_SPEC, modelling_set, with_screening_reason,
 )
+from tabularis.sources.tables import read_table
 
 
 def build_retraining_set(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def build_retraining_set(spark: SparkSession, folder: str, output_dir: str | Non
     and returns it.
     """
     out = SideOutputs(spark, output_dir, "retraining-set")
-    outcomes = latest_followup_outcomes(spark, folder).select(KEY, LABEL)
+    outcomes = followup_outcomes(read_table(spark, folder, "followups", REPORT_COLUMNS)).select(KEY, LABEL)
     known = with_screening_reason(distinct_pending(spark, folder).join(outcomes, KEY)).where("reason IS NULL")
     rows = modelling_set(spark, folder).select(F.lit("screening").alias("source"), *MODEL_COLUMNS).unionByName(
         known.select(F.lit("followup").alias("source"), *MODEL_COLUMNS))

@@ -30,7 +30,7 @@ from tabularis.operators.features import (
 from tabularis.operators.split import split_assignments
 from tabularis.operators.validation import first_failure, is_flag, is_number, is_present
 from tabularis.operators.persist import SideOutputs, reused
-from tabularis.operators.versions import latest_rows, latest_versions
+from tabularis.operators.versions import latest_rows, upsert_versions
 from tabularis.sources.tables import read_table
 
 KEY = "record_id"
@@ -95,14 +95,18 @@ def current_screenings(spark: SparkSession, folder: str, columns: list[str] | No
     return latest_rows(read_table(spark, folder, "screenings", columns), KEY, "received_at")
 
 
-def latest_screening_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Current version of every screening record.
+def latest_screening_versions(spark: SparkSession, folder: str, output_dir: str | None = None,
+                              before: str | None = None) -> DataFrame:
+    """Current version of every screening record, merged into those of an earlier run.
 
-    Deliveries of one record are merged: the delivery with the latest
-    ``received_at`` wins whole, NULLs included, exact repeats collapse, and
-    ``versions`` counts the distinct delivery times.
+    The delivery with the latest ``received_at`` wins whole, NULLs included,
+    exact repeats collapse, and ``versions`` counts the distinct delivery times.
+    Writes the table ``current`` under the output folder (see
+    :class:`SideOutputs`); ``before`` names the output folder of the run whose
+    table is carried on.  Deliveries that it has seen already change nothing.
     """
-    return latest_versions(read_table(spark, folder, "screenings"), KEY, "received_at")
+    out = SideOutputs(spark, output_dir, "screening-versions")
+    return upsert_versions(read_table(spark, folder, "screenings"), KEY, "received_at", out, before)
 
 
 def with_screening_reason(current: DataFrame, with_label: bool = True) -> DataFrame:

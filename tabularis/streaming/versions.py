@@ -4,9 +4,10 @@ Deliveries are de-duplicated on ``(record_id, received_at)`` with the keys
 kept in the state store (no watermark, so deliveries of any lateness are
 still recognised), then aggregated per record in update mode: the delivery
 with the greatest ``received_at`` and the count of distinct delivery times.
-Each micro-batch writes the records it changed; because ``versions`` grows
-with every change, the current table is the change with the most versions
-per record.  An older or repeated delivery never replaces a newer version.
+Each micro-batch writes the records it changed, and every few batches these
+are merged into a new snapshot of the current table.  Because ``versions``
+grows with every change, the row with the most versions is the current one.
+An older or repeated delivery never replaces a newer version.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabularis.streaming.common import read_batches, run, source_stream, write_batch
+from tabularis.operators.versions import latest_rows
+from tabularis.streaming.common import batch_path, run, source_stream, write_batch
 
 CHANGES = "changes"
+SNAPSHOT = "current"
+#: Batches between two snapshots; one table keeps one value.
+SNAPSHOT_EVERY = 10
 
 
 def start_version_stream(
@@ -30,6 +35,7 @@ def start_version_stream(
     order: str = "received_at",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ):
     """Start (or resume) the stream that upserts deliveries per ``key``."""
     cols = [f.name for f in schema.fields]
@@ -42,6 +48,9 @@ def start_version_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The snapshot holds all earlier batches and comes first, so whoever sees this batch's changes finds it.
+        if batch_id and batch_id % snapshot_every == 0:
+            write_batch(_merged(spark, output_dir, key, batch_id - snapshot_every, batch_id), output_dir, SNAPSHOT, batch_id)
         write_batch(batch, output_dir, CHANGES, batch_id)
 
     writer = (
@@ -52,9 +61,20 @@ def start_version_stream(
     return run(writer, available_now)
 
 
-def current_versions(spark: SparkSession, output_dir: str, key: str = "record_id") -> DataFrame:
-    """The current table: per key, the change with the most versions."""
-    changes = read_batches(spark, output_dir, CHANGES)
-    cols = changes.columns
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), "versions").alias("row"))
-    return latest.select(*[F.col("row")[c].alias(c) for c in cols])
+def _merged(spark: SparkSession, output_dir: str, key: str, first: int, before: int | None) -> DataFrame:
+    """The snapshot of batch ``first`` with the changes from that batch on, up to ``before``."""
+    path = f"{output_dir.rstrip('/')}/{CHANGES}"
+    changes = spark.read.parquet(path).where(F.col("batch_id") >= first)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
+    rows = changes.drop("batch_id")
+    if first:
+        rows = rows.unionByName(spark.read.parquet(batch_path(output_dir, SNAPSHOT, first)))
+    return latest_rows(rows, key, "versions")
+
+
+def current_versions(spark: SparkSession, output_dir: str, key: str = "record_id",
+                     snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The current table: the last snapshot and the changes since."""
+    last = spark.read.parquet(f"{output_dir.rstrip('/')}/{CHANGES}").agg(F.max("batch_id")).first()[0] or 0
+    return _merged(spark, output_dir, key, last - last % snapshot_every, None)

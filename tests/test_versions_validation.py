@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tabularis.operators.validation import first_failure, is_flag, is_present
-from tabularis.operators.versions import latest_versions, one_per_key
+from tabularis.operators.persist import SideOutputs
+from tabularis.operators.versions import one_per_key, upsert_versions
 
 T0 = dt.datetime(2024, 1, 1)
 SCHEMA = "record_id bigint, received_at timestamp, bmi string, note string"
@@ -25,17 +26,26 @@ def _as_set(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_latest_versions_keeps_latest_whole_row(spark):
-    got = {r["record_id"]: r for r in latest_versions(spark.createDataFrame(ROWS, SCHEMA), "record_id", "received_at").collect()}
+def _upsert(spark, rows, folder, before=None):
+    deliveries = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    return upsert_versions(deliveries, "record_id", "received_at", SideOutputs(spark, str(folder), "versions"), before and str(before))
+
+
+def test_upsert_keeps_latest_whole_row(spark, tmp_path):
+    got = {r["record_id"]: r for r in _upsert(spark, ROWS, tmp_path).collect()}
     assert got[1]["bmi"] == "28.1" and got[1]["note"] is None and got[1]["versions"] == 2
     assert got[2]["versions"] == 1
     assert got[3]["bmi"] == "N/A" and got[3]["versions"] == 2
 
 
-def test_latest_versions_ignores_order_batches_and_replays(spark):
-    once = latest_versions(spark.createDataFrame(ROWS, SCHEMA), "record_id", "received_at")
-    replayed = spark.createDataFrame(list(reversed(ROWS)) * 3, SCHEMA).repartition(5)
-    assert _as_set(latest_versions(replayed, "record_id", "received_at")) == _as_set(once)
+def test_upsert_ignores_order_batches_and_replays(spark, tmp_path):
+    once = set(_upsert(spark, ROWS, tmp_path / "once").collect())
+    _upsert(spark, ROWS[3:], tmp_path / "first")
+    second = _upsert(spark, ROWS[:4], tmp_path / "second", tmp_path / "first")
+    assert set(second.collect()) == once
+    again = _upsert(spark, ROWS * 2, tmp_path / "again", tmp_path / "second")
+    assert again.count() == len(once) and set(again.collect()) == once
+    assert set(spark.read.parquet(str(tmp_path / "again" / "current")).collect()) == once
 
 
 def test_one_per_key_collapses_copies(spark):

@@ -1,5 +1,6 @@
 """Tables that the screening jobs write besides their result."""
 
+from tabularis.plans.pending import latest_followup_outcomes
 from tabularis.plans.screening import prepare_stroke_features, quarantined_screenings, validate_screenings
 from tests.conftest import folder
 
@@ -18,3 +19,10 @@ def test_validation_writes_both_sets(spark, tmp_path):
 def test_prepared_features_are_written(spark, tmp_path):
     result = prepare_stroke_features(spark, folder("odd"), str(tmp_path))
     assert sorted(result.collect()) == sorted(spark.read.parquet(f"{tmp_path}/features").collect())
+
+
+def test_outcomes_are_carried_on(spark, tmp_path):
+    first = latest_followup_outcomes(spark, folder("odd"), f"{tmp_path}/first")
+    again = latest_followup_outcomes(spark, folder("odd"), f"{tmp_path}/again", before=f"{tmp_path}/first")
+    assert sorted(again.collect()) == sorted(first.collect())
+    assert sorted(spark.read.parquet(f"{tmp_path}/again/outcomes").collect()) == sorted(first.collect())
