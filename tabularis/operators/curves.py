@@ -25,11 +25,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabularis.operators.persist import frozen
+from tabularis.operators.persist import frozen, written
 
 COUNTS_SCHEMA = (
     "score double, pos bigint, neg bigint, rank bigint, cum_pos bigint, cum_neg bigint"
@@ -85,9 +84,6 @@ class CumulativeCounts:
     negatives: int
     distinct_scores: int
 
-    def release(self) -> None:
-        self.table.unpersist()
-
 
 def cumulative_counts(df: DataFrame, score: str, label: str) -> CumulativeCounts:
     """Running totals of positives and negatives by descending score.
@@ -113,10 +109,7 @@ def cumulative_counts(df: DataFrame, score: str, label: str) -> CumulativeCounts
     for r in sorted(totals, key=lambda r: r["_pid"]):
         offsets[r["_pid"]] = (rank, pos, neg)
         rank, pos, neg = rank + r["n"], pos + r["p"], neg + r["q"]
-    table = ranged.mapInPandas(_running_sums(offsets), COUNTS_SCHEMA).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    table.count()
+    table = written(ranged.mapInPandas(_running_sums(offsets), COUNTS_SCHEMA), "score-counts")
     return CumulativeCounts(table, pos, neg, rank)
 
 

@@ -74,11 +74,7 @@ def fit_pending_scorer(spark: SparkSession, folder: str, with_kmeans: bool = Fal
             fit = fit_binomial(pts.table)
             kmeans_model = km.result() if km else None
         scored = pts.table.select(KEY, LABEL, fit.score().alias("score"))
-        cc = curves.cumulative_counts(scored, "score", LABEL)
-        try:
-            threshold, _ = chosen_threshold(cc)
-        finally:
-            cc.release()
+        threshold, _ = chosen_threshold(curves.cumulative_counts(scored, "score", LABEL))
         return PendingScorer(pts.prepared.fitted, fit, threshold,
                              centers(kmeans_model) if kmeans_model else None)
 
@@ -163,11 +159,7 @@ def pending_score_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_pending_screenings(spark, folder)
     outcomes = followup_outcomes(read_table(spark, folder, "followups", REPORT_COLUMNS))
     joined = scored.join(outcomes.select(KEY, LABEL), KEY)
-    cc = curves.cumulative_counts(joined, "score", LABEL)
-    try:
-        auc = curves.roc_auc(cc).first()["auc"]
-    finally:
-        cc.release()
+    auc = curves.roc_auc(curves.cumulative_counts(joined, "score", LABEL)).first()["auc"]
     totals = joined.agg(
         F.count("*").alias("matched"),
         F.sum((F.col(LABEL) == 1).cast("bigint")).alias("positives"),

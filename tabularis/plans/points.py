@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabularis.operators.features import fit_features, with_vector
+from tabularis.operators.persist import written
 from tabularis.plans.screening import SCREENING_SPEC, Prepared, modelling_set
 
 
@@ -24,15 +25,16 @@ class Points:
 def modelling_points(spark: SparkSession, folder: str):
     """Prepare the modelling set once and keep it while fits read it.
 
-    Every iterative fit reads the prepared rows many times; keeping them
-    avoids repeating the scan, the version merge and the preparation on each
-    pass.  A lost block is recomputed from the lineage.
+    The prepared rows are written to the session's shared folder.  Iterative
+    fits read them from memory, and results that are read after the block has
+    ended come from the written table, so the scan, the version merge and the
+    preparation run once.
     """
     rows = modelling_set(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     table = None
     try:
         fitted = fit_features(rows, SCREENING_SPEC)
-        p = Prepared(rows, fitted, fitted.transform(rows))
+        p = Prepared(rows, fitted, written(fitted.transform(rows), "points"))
         table = with_vector(p.points()).persist(StorageLevel.MEMORY_AND_DISK)
         yield Points(p, table)
     finally:
