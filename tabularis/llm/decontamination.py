@@ -34,6 +34,8 @@ _TABLE_BITS = 22
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
+# Stands beside a document and equals no byte of UTF-8 text.
+_NO_BYTE = np.uint8(255)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -129,16 +131,17 @@ def _search(data: np.ndarray, starts: np.ndarray, index: ItemIndex, table: np.nd
     last: tuple = ()
     for row, item, band in zip(rows[enough], items[enough], bands[enough]):
         text, budget = index.texts[item], int(index.budgets[item])
-        left = max(int(band * (budget + 1)) - budget, int(starts[row]))
-        right = min(int((band + 2) * (budget + 1)) + budget + len(text), int(starts[row + 1]))
+        first, last_end = int(band * (budget + 1)) - budget, int((band + 2) * (budget + 1)) + budget + len(text)
+        left, right = max(first, int(starts[row])), min(last_end, int(starts[row + 1]))
         if right - left < len(text) - budget:
             continue
-        part = data[left:right]
-        if len(part) < len(text) + budget:  # at the end of a document the item may be cut short
-            part = np.r_[part, np.zeros(len(text) + budget - len(part), np.uint8)]
+        # At the start or end of a document the item may be cut short.
+        before, after = min(left - first, budget), min(last_end - right, budget)
+        part = np.r_[np.full(before, _NO_BYTE), data[left:right], np.full(after, _NO_BYTE)]
         found = align(text, part, budget)
         if found:
-            begin, end = left + found[1] - int(starts[row]), min(left + found[2], right) - int(starts[row])
+            origin = left - before
+            begin, end = max(origin + found[1], left) - int(starts[row]), min(origin + found[2], right) - int(starts[row])
             # Overlapping bands find the same passage twice.
             if last[:2] != (row, item) or begin >= last[2]:
                 last = (row, item, end)

@@ -90,3 +90,15 @@ def test_leaks_with_edits(spark, empty_docs):
     found = sorted((r.doc_id, r.item_id, r.start) for r in find_leaks(docs, benchmark).collect())
     assert [f for f in found if f[0] != 3] == [(1, 1, 6), (2, 1, 2), (6, 2, 0), (6, 2, 0)]
     assert find_leaks(empty_docs, benchmark).collect() == []
+
+
+def test_leaks_cut_short_at_the_edges_of_a_document(spark):
+    item = prose(30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    early, late = item[:100] + item[101:], item[:-20] + item[-19:]
+    texts = [early, f"{early} and more text", item[3:], f"{prose(40, 60)} {late}", f"{prose(40, 60)} {item[:-3]}"]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark).collect()
+    at = len(prose(40, 60)) + 1
+    assert sorted((r.doc_id, r.start, r.end, r.edits) for r in found) == [
+        (0, 0, len(early), 1), (1, 0, len(early), 1), (2, 0, len(item) - 3, 3),
+        (3, at, len(texts[3]), 1), (4, at, len(texts[4]), 3)]
