@@ -41,6 +41,8 @@ BOILERPLATE_NAMES = frozenset(
     "newsletter subscribe comment comments respond replies disqus share sharing social related form login search "
     "complementary contentinfo".split())
 ARTICLE = frozenset(["article", "main"])
+#: Their ids are anchors made from what they say.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Partial wrappers of one site that are merged in one task before the last merge.
 MERGE_GROUPS = 64
 #: Pages from which on text that never changes counts as part of the template.
@@ -49,12 +51,24 @@ TEMPLATE_PAGES = 5
 
 @lru_cache(maxsize=4096)
 def _key(tag: str, attributes: str) -> str:
-    """An element's name in the wrapper: its tag, marked ``-`` for boilerplate and ``+`` for an article."""
-    names = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    # What an article calls its header is its title.
-    if tag in BOILERPLATE or tag == "header" or (names & BOILERPLATE_NAMES and tag not in ("html", "body", *ARTICLE)):
-        return f"{tag}-"
-    return f"{tag}+" if tag in ARTICLE else tag
+    """An element's name in the wrapper: its tag and, after a space, a mark.
+
+    ``+`` is an article and ``-`` boilerplate by its tag.  ``-`` with a word is
+    an element with that name, ``?`` with a word one with a name that only
+    contains the word; for both, the wrapper has to show what they hold.
+    """
+    if tag in BOILERPLATE or tag == "header":  # what an article calls its header is its title
+        return f"{tag} -"
+    if tag in ARTICLE:
+        return f"{tag} +"
+    if tag in ("html", "body") or tag in HEADINGS:
+        return tag
+    names = {w for found in NAMES.findall(attributes) for w in "".join(found).lower().split()}
+    if whole := names & BOILERPLATE_NAMES:
+        return f"{tag} -{min(whole)}"
+    if part := {w for name in names for w in re.split(r"[^a-z]+", name)} & BOILERPLATE_NAMES:
+        return f"{tag} ?{min(part)}"
+    return tag
 
 
 def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
@@ -170,33 +184,75 @@ def expression(node: list) -> str:
     """The wrapper as text: ``#`` is a text slot, ``=`` text of the template, ``?`` optional and ``+`` repeated."""
     out = {None: "", "*": "#"}.get(node[TEXT], "=")
     for name, part in node[PARTS].items():
-        out += f"<{name.rstrip('+-')}>{expression(part)}</>" + "+" * part[REPEATED] + "?" * (part[PAGES] < node[PAGES])
+        out += f"<{name.partition(' ')[0]}>{expression(part)}</>" + "+" * part[REPEATED] + "?" * (part[PAGES] < node[PAGES])
     return out
 
 
 @lru_cache(maxsize=256)
 def _slots(wrapper: str) -> dict[tuple[str, ...], int]:
-    """How good each text slot of a wrapper is: 2 in an article, 1 elsewhere, 0 for boilerplate."""
+    """How good each text slot of a wrapper is.
+
+    3 in an article, 2 in an article within an element named like boilerplate,
+    1 elsewhere, 0 for boilerplate.
+    """
     slots: dict[tuple[str, ...], int] = {}
 
-    def visit(node: list, path: tuple[str, ...], article: bool, pages: int) -> None:
-        fixed = node[TEXT] not in (None, "*") and pages >= TEMPLATE_PAGES
-        slots[path] = 2 if article else int(not fixed and 2 * node[LINKED] <= node[CHARS])
+    def visit(node: list, path: tuple[str, ...], level: int) -> None:
+        slots[path] = int(not _fixed(node, pages) and 2 * node[LINKED] <= node[CHARS]) if level == 1 else level
         for name, part in node[PARTS].items():
-            if not name.endswith("-") or (article and name == "header-"):
-                visit(part, (*path, name), article or name.endswith("+"), pages)
+            tag, _, mark = name.partition(" ")
+            inner = level
+            if mark == "+":
+                inner = max(level, 3 if level == 1 else 2)
+            elif mark == "-" and not (level > 1 and tag == "header"):
+                if tag != "form" or level > 1:
+                    continue
+                inner = 0  # some sites put the whole page into a form
+            elif (mark[:1] == "-" or (mark and level > 1)) and _is_boilerplate(part, mark, pages):
+                if level > 1:
+                    continue
+                inner = 0
+            visit(part, (*path, name), inner)
 
     root = json.loads(wrapper)
-    visit(root, (), False, root[PAGES])
+    pages = root[PAGES]
+    visit(root, (), 1)
     return slots
 
 
+def _fixed(node: list, pages: int) -> bool:
+    """Whether a node's text is part of the template."""
+    return node[TEXT] not in (None, "*") and pages >= TEMPLATE_PAGES
+
+
+def _is_boilerplate(node: list, mark: str, pages: int) -> bool:
+    """Whether an element is what its name says.
+
+    A name that only contains a listed word needs proof: mostly links, or text
+    that never changes.  A listed name holds unless a single page of many has
+    the element, as then it is no part of the template.
+    """
+    inside = [node]
+    for part in inside:
+        inside.extend(part[PARTS].values())
+    if 2 * sum(n[LINKED] for n in inside) > sum(n[CHARS] for n in inside):
+        return True
+    if all(n[TEXT] is None or _fixed(n, pages) for n in inside) and node[PAGES] > 1:
+        return True
+    return mark[0] == "-" and (node[PAGES] > 1 or pages < TEMPLATE_PAGES)
+
+
 def main_text(page: str, wrapper: str) -> str:
-    """The blocks in the best slots that the page fills, one line each."""
+    """The blocks in the best slots that the page fills, one line each.
+
+    Without an article outside of elements named like boilerplate, the longer
+    of the other texts counts: the article inside one, or the text elsewhere.
+    """
     slots = _slots(wrapper)
     blocks = [(slots.get(path, 0), text) for path, text, _ in page_blocks(page)]
-    best = max((level for level, _ in blocks), default=0)
-    return "\n".join(text for level, text in blocks if level == best) if best else ""
+    chars = [sum(len(text) for level, text in blocks if level == k) for k in range(4)]
+    best = 3 if chars[3] else 2 if chars[2] > chars[1] else 1
+    return "\n".join(text for level, text in blocks if level == best)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,20 @@ def test_main_text(spark):
     assert got == {**{k: f"Title {k}\nA <b> & c{k}\nlast bold" for k in range(6)}, 10: "", 11: "", 12: "plain < text"}
 
 
+def test_names_that_contain_a_listed_word_keep_their_text(spark):
+    article = ("<article><h2 id='search-methods'>Methods {k}</h2><section id='related-work'><p>Others found {k}.</p></section>"
+               "<div class='share-buttons'><a href=x>Share</a></div></article>")
+    bodies = {"a": f"<div class='content has-sidebar'>{article}</div>", "b": f"<div class='sidebar'>{article}</div>",
+              "c": "<div class='no-sidebar'><p>Methods {k}</p><p>Others found {k}.</p></div>"}
+    rows = [(k, f"http://{site}/", f"<body>{body.format(k=k)}</body>") for site, body in bodies.items() for k in range(6)]
+    rows += [(k, "http://d/", f"<body><article><p>Text {k}</p>{'<section id=notice><p>Seen once</p></section>' * (k == 3)}"
+              "</article></body>") for k in range(6)]
+    got = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {(r.url, r.page_id): r.main_text for r in got} == {
+        **{(f"http://{site}/", k): f"Methods {k}\nOthers found {k}." for site in bodies for k in range(6)},
+        **{("http://d/", k): f"Text {k}" + "\nSeen once" * (k == 3) for k in range(6)}}
+
+
 def test_near_duplicates_match_brute_force(spark, empty_docs):
     assert near_duplicates(empty_docs).collect() == []
     texts = [prose(200, 13 * (k % 20)) + (" extra" if k > 40 else "") for k in range(60)] + [None, "", " ", "one", "ONE"]
