@@ -45,7 +45,7 @@ ARTICLE = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Partial wrappers of one site that are merged in one task before the last merge.
 MERGE_GROUPS = 64
-#: Pages from which on text that never changes counts as part of the template.
+#: Different pages from which on text that never changes counts as part of the template.
 TEMPLATE_PAGES = 5
 
 
@@ -136,19 +136,22 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         yield found
 
 
-# A node of a wrapper: [pages, repeated, text, characters, linked characters, {name: node}].
+# A node of a wrapper: [pages, repeated, text, characters, linked characters, {name: node}, different].
 # `text` is None without text, a checksum of text that never changes, or "*" for a slot.
-PAGES, REPEATED, TEXT, CHARS, LINKED, PARTS = range(6)
+# `different` has checksums of pages with text in this very node, copies of a page once, `TEMPLATE_PAGES` at most.
+PAGES, REPEATED, TEXT, CHARS, LINKED, PARTS, DIFFERENT = range(7)
 
 
 def _node() -> list:
-    return [1, False, None, 0, 0, {}]
+    return [1, False, None, 0, 0, {}, []]
 
 
 def page_wrapper(page: str) -> list:
     """The expression that one page alone gives: elements that follow each other are one repeated group."""
     root = _node()
-    for path, text, linked in page_blocks(page):
+    blocks = list(page_blocks(page))
+    whole = zlib.crc32("\n".join(text for _, text, _ in blocks).encode("utf-8", "replace"))
+    for path, text, linked in blocks:
         node = root
         for name in path:
             node = node[PARTS].setdefault(name, _node())
@@ -157,6 +160,7 @@ def page_wrapper(page: str) -> list:
         node[TEXT] = mark if node[TEXT] in (None, mark) else "*"
         node[CHARS] += len(text)
         node[LINKED] += linked
+        node[DIFFERENT] = [whole]
     return root
 
 
@@ -177,7 +181,8 @@ def align(left: list, right: list) -> list:
     texts = {left[TEXT], right[TEXT]} - {None}
     return [left[PAGES] + right[PAGES], left[REPEATED] or right[REPEATED],
             texts.pop() if len(texts) == 1 else "*" if texts else None,
-            left[CHARS] + right[CHARS], left[LINKED] + right[LINKED], parts]
+            left[CHARS] + right[CHARS], left[LINKED] + right[LINKED], parts,
+            sorted({*left[DIFFERENT], *right[DIFFERENT]})[:TEMPLATE_PAGES]]
 
 
 def expression(node: list) -> str:
@@ -198,7 +203,7 @@ def _slots(wrapper: str) -> dict[tuple[str, ...], int]:
     slots: dict[tuple[str, ...], int] = {}
 
     def visit(node: list, path: tuple[str, ...], level: int) -> None:
-        slots[path] = int(not _fixed(node, pages) and 2 * node[LINKED] <= node[CHARS]) if level == 1 else level
+        slots[path] = int(not _fixed(node) and 2 * node[LINKED] <= node[CHARS]) if level == 1 else level
         for name, part in node[PARTS].items():
             tag, _, mark = name.partition(" ")
             inner = level
@@ -208,38 +213,49 @@ def _slots(wrapper: str) -> dict[tuple[str, ...], int]:
                 if tag != "form" or level > 1:
                     continue
                 inner = 0  # some sites put the whole page into a form
-            elif (mark[:1] == "-" or (mark and level > 1)) and _is_boilerplate(part, mark, pages):
+            elif (mark[:1] == "-" or (mark and level > 1)) and _is_boilerplate(part, mark, many):
                 if level > 1:
                     continue
                 inner = 0
             visit(part, (*path, name), inner)
 
     root = json.loads(wrapper)
-    pages = root[PAGES]
+    many = len(_different(_inside(root))) >= TEMPLATE_PAGES
     visit(root, (), 1)
     return slots
 
 
-def _fixed(node: list, pages: int) -> bool:
-    """Whether a node's text is part of the template."""
-    return node[TEXT] not in (None, "*") and pages >= TEMPLATE_PAGES
+def _fixed(node: list) -> bool:
+    """Whether a node's text is part of the template: the same on enough different pages that have it."""
+    return node[TEXT] not in (None, "*") and len(node[DIFFERENT]) >= TEMPLATE_PAGES
 
 
-def _is_boilerplate(node: list, mark: str, pages: int) -> bool:
+def _inside(node: list) -> list[list]:
+    """A node and all below it."""
+    nodes = [node]
+    for part in nodes:
+        nodes.extend(part[PARTS].values())
+    return nodes
+
+
+def _different(nodes: list[list]) -> set[int]:
+    """Different pages with text in any of the nodes; exact below ``TEMPLATE_PAGES``."""
+    return {page for n in nodes for page in n[DIFFERENT]}
+
+
+def _is_boilerplate(node: list, mark: str, many: bool) -> bool:
     """Whether an element is what its name says.
 
     A name that only contains a listed word needs proof: mostly links, or text
-    that never changes.  A listed name holds unless a single page of many has
-    the element, as then it is no part of the template.
+    that never changes.  A listed name holds unless a single page of ``many``
+    has the element, as then it is no part of the template.
     """
-    inside = [node]
-    for part in inside:
-        inside.extend(part[PARTS].values())
+    inside = _inside(node)
     if 2 * sum(n[LINKED] for n in inside) > sum(n[CHARS] for n in inside):
         return True
-    if all(n[TEXT] is None or _fixed(n, pages) for n in inside) and node[PAGES] > 1:
+    if all(n[TEXT] is None or _fixed(n) for n in inside):
         return True
-    return mark[0] == "-" and (node[PAGES] > 1 or pages < TEMPLATE_PAGES)
+    return mark[0] == "-" and not (many and len(_different(inside)) == 1)
 
 
 def main_text(page: str, wrapper: str) -> str:

@@ -73,6 +73,15 @@ def test_names_that_contain_a_listed_word_keep_their_text(spark):
         **{("http://d/", k): f"Text {k}" + "\nSeen once" * (k == 3) for k in range(6)}}
 
 
+def test_text_that_one_page_or_its_copies_hold_is_no_template(spark):
+    pages = [f"<body><div>Site</div><p>Text {k}</p>{'<blockquote>Only here</blockquote>' * (k == 3)}</body>" for k in range(6)]
+    rows = [("http://a/", k, page) for k, page in enumerate(pages)] + [("http://b/", k, pages[3]) for k in range(6)]
+    got = extract_text(spark.createDataFrame(rows, "url string, page_id int, html string")).collect()
+    assert {(r.url, r.page_id): r.main_text for r in got} == {
+        **{("http://a/", k): f"Text {k}" + "\nOnly here" * (k == 3) for k in range(6)},
+        **{("http://b/", k): "Site\nText 3\nOnly here" for k in range(6)}}
+
+
 def test_near_duplicates_match_brute_force(spark, empty_docs):
     assert near_duplicates(empty_docs).collect() == []
     texts = [prose(200, 13 * (k % 20)) + (" extra" if k > 40 else "") for k in range(60)] + [None, "", " ", "one", "ONE"]
