@@ -61,16 +61,40 @@ def quotation_links(parsed: DataFrame) -> DataFrame:
     """``id`` and ``parent``: the earlier message that wrote what a message quotes.
 
     Of messages that wrote the same passage the first counts, so a passage that
-    very many messages hold is one row.  The parent is the message of the
-    outermost quotation that can be found, then the one with most quoted text.
+    very many messages hold is one row, unless deeper quotations tell them
+    apart.  The parent is the message of the outermost quotation that can be
+    found, then the one with most quoted text.
     """
-    wrote = parsed.select("id", F.explode("own_passages").alias("p")).groupBy(F.col("p.hash").alias("hash")).agg(
-        F.min("id").alias("parent"))
+    own = parsed.select("id", F.explode("own_passages.hash").alias("hash"))
+    wrote = own.groupBy("hash").agg(F.min("id").alias("parent"), F.count("id").alias("writers"))
     quoted = parsed.select("id", F.explode("quoted").alias("q")).select(
-        "id", F.col("q.level").alias("level"), F.explode("q.passages").alias("p"))
-    found = quoted.join(wrote, F.col("p.hash") == wrote.hash).where("parent < id")
-    matched = found.groupBy("id", "level", "parent").agg(F.sum("p.chars").alias("chars"))
-    return matched.groupBy("id").agg(F.min_by("parent", F.struct("level", -F.col("chars"), "parent")).alias("parent"))
+        "id", F.col("q.level").alias("level"), F.explode("q.passages").alias("p")).select("id", "level", "p.*")
+    found = written(quoted.join(wrote, "hash").where("parent < id"), "found")
+    if not found.where("writers > 1").isEmpty():
+        found = found.unionByName(_told_apart(found, own)).groupBy("id", "level", "hash", "chars").agg(
+            F.min_by("parent", F.struct("writers", "parent")).alias("parent"))
+    return _most_quoted(found, "id", "level").groupBy("id").agg(F.min_by("parent", "level").alias("parent"))
+
+
+def _most_quoted(found: DataFrame, *keys: str) -> DataFrame:
+    """The message with most quoted text for each of the keys."""
+    return found.groupBy(*keys, "parent").agg(F.sum("chars").alias("chars")).groupBy(*keys).agg(
+        F.min_by("parent", F.struct(-F.col("chars"), "parent")).alias("parent"))
+
+
+def _told_apart(found: DataFrame, own: DataFrame) -> DataFrame:
+    """Quoted passages with several writers, each with the first writer that quotes the same message as deeply.
+
+    What a message quotes ``n`` levels deep stands ``n`` levels deeper in a
+    reply that quotes it.  Each level counts as the one message found for it,
+    so rows grow with passages and levels, not with pairs of messages.
+    """
+    deeper = _most_quoted(found, "id", "level").select("id", F.col("level").alias("below"), F.col("parent").alias("source"))
+    several = found.where("writers > 1").drop("parent", "writers")
+    wrote = own.join(several.select("hash").distinct(), "hash", "left_semi").join(deeper, "id").groupBy(
+        "hash", "below", "source").agg(F.min("id").alias("parent"), F.count("id").alias("writers"))
+    asked = several.join(deeper, "id").where("below > level").withColumn("below", F.col("below") - F.col("level"))
+    return asked.join(wrote, ["hash", "below", "source"]).where("parent < id").select(*found.columns)
 
 
 def _rooted(links: DataFrame) -> DataFrame:

@@ -104,6 +104,18 @@ def test_conversations_from_quotations(spark):
     assert {r.message_id: r.text for r in got}[2] == second
 
 
+def test_deeper_quotations_tell_writers_of_the_same_text_apart(spark):
+    thanks = "Thank you very much for your answer."
+    rows = [(1, "Where shall we put the new garden shed?"), (2, f"{thanks}\n> Where shall we put the new garden shed?"),
+            (3, "How long does the bread stay in the oven?"), (4, f"{thanks}\n> How long does the bread stay in the oven?"),
+            (5, f"One more thing.\n> {thanks}\n>> How long does the bread stay in the oven?"), (6, f"Gladly.\n> {thanks}"),
+            (7, f"{thanks}\n> One more thing.\n>> {thanks}\n>>> How long does the bread stay in the oven?"),
+            (8, f"Bye.\n> {thanks}\n>> One more thing.\n>>> {thanks}\n>>>> How long does the bread stay in the oven?")]
+    got = build_conversations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in got} == {
+        1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2), 7: (3, 5), 8: (3, 7)}
+
+
 def test_plan_uses_every_piece_once():
     histogram = {k: 1 + k * k % 40 for k in range(1, 129)}
     used = dict.fromkeys(histogram, 0)
