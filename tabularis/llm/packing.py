@@ -13,6 +13,7 @@ unit of padding for each piece and keeps the program small.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -41,9 +42,9 @@ MAX_PIVOTS = 4000
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=dict(added))
 
 
 def best_pattern_values(lengths: np.ndarray, values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,18 +177,20 @@ def _bigints(names: list[str]) -> str:
     return ", ".join(f"{n} bigint" for n in names)
 
 
-def tokenized_pieces(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, capacity: int) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, ranks: bytes, added: tuple[tuple[str, int], ...], id_col: str, text_col: str,
+                     capacity: int) -> DataFrame:
     """Each document's pieces, with their length in units and their rank among such pieces of the same task."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary file, about 1 MB
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, added))  # the vocabulary file, about 1 MB
     names = [*PIECE, "task", "units", "rank"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task = _encoding(shared.value), TaskContext.get().partitionId()
+        encoding, task = _encoding(*shared.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity // UNIT + 1, np.int64)
         for batch in batches:
             rows = []
             for k, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                tokens = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = np.array([*tokens, END_OF_DOCUMENT], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     units = -(-len(piece) // UNIT)
@@ -203,14 +206,18 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place every token of every document in a sequence of ``capacity`` tokens at most.
 
-    ``vocabulary`` is a file of byte-pair ranks.  Each document ends in token 0,
+    ``vocabulary`` is a file of byte-pair ranks; the JSON file of the same name
+    beside it lists the added tokens, which are one id wherever a text holds
+    them.  Each document ends in token 0,
     so that an empty or null text is one token; equal rows are packed each for
     itself, and a null id is kept.  Returns one row per piece: ``id``,
     ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
     ``offset``.  Other columns are not read; an empty table gives no row.
     """
     ranks = Path(vocabulary).read_bytes()
-    pieces = written(tokenized_pieces(docs, ranks, id_col, text_col, capacity), "pieces")
+    tokens = json.loads(Path(vocabulary).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+    added = tuple((t["content"], t["id"]) for t in tokens)
+    pieces = written(tokenized_pieces(docs, ranks, added, id_col, text_col, capacity), "pieces")
     counts = pieces.groupBy("task", "units").agg(F.count("*").alias("n"))
     before = Window.partitionBy("units").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("task", "units", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))

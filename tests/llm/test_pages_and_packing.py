@@ -136,6 +136,7 @@ def test_packing_keeps_every_token(spark, empty_docs):
     vocabulary = os.path.join(tokenizers, VOCABULARY)
     assert pack_documents(empty_docs, vocabulary).collect() == []
     texts = [prose(30 * k, k) for k in range(60)] + [None, "", "  \n\n don't été 123", "a" * 3000]
+    texts += ["one <|endoftext|> two<|endoftext|><|endoftext", "<|endoftext|>"]  # made up for the test
     pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), vocabulary).collect()
     own = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
     for k, text in enumerate(texts):
