@@ -2,7 +2,8 @@
 
 Statistics of every text are compared with a minimum-covariance-determinant
 estimate of its language and source: mean and covariance of the tightest three
-quarters of the group.  Texts far from it in Mahalanobis distance are rejected.
+quarters of the group.  Small groups are compared with their language, or with
+all texts if that is small too.  Texts far from it in Mahalanobis distance are rejected.
 Everything here is DataFrame functions.
 """
 
@@ -22,7 +23,7 @@ MOST_REPEATED = 50
 #: Share of a group that the estimate is taken from.
 CORE = 0.75
 STEPS = 6
-#: Groups with fewer texts are not judged: their estimate would follow single texts.
+#: Groups with fewer texts have no estimate of their own, as it would follow single texts.
 LEAST_GROUP = 50
 #: Squared distance up to which a text is kept: 99.99% of a normal distribution in four dimensions.
 MOST_DISTANCE = 23.5
@@ -119,7 +120,8 @@ def _factored(moments: DataFrame, names: list[str]) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame, features: dict[str, float], core: float = CORE, steps: int = STEPS,
-                     least_group: int = LEAST_GROUP, median_distance: float = MEDIAN_DISTANCE) -> DataFrame:
+                     least_group: int = LEAST_GROUP, median_distance: float = MEDIAN_DISTANCE,
+                     few_groups: bool = False) -> DataFrame:
     """Minimum-covariance-determinant estimate of each ``group`` of ``rows``.
 
     Starts from medians and median deviations.  Each step takes the ``core``
@@ -129,11 +131,14 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
     the same for nearly all rows stays usable.  ``scale`` brings the median
     distance to that of a normal distribution, if it is above it.  All sums are
     partial before they are shuffled, so a group may hold any share of the rows.
+    With ``few_groups`` the estimates are sent to every task instead of moving
+    the rows.
     """
+    sent = F.broadcast if few_groups else lambda table: table
     names, floors = list(features), list(features.values())
     middle = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in names))
     middle = middle.where(F.col("n") >= least_group).drop("n")
-    spread = rows.join(middle, "group").groupBy("group").agg(
+    spread = rows.join(sent(middle), "group").groupBy("group").agg(
         *(F.first(f"m_{n}").alias(f"m_{n}") for n in names),
         *(F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{n}")), 0.5).alias(f"d_{n}") for n in names))
     start = spread.select("group", *(f"m_{n}" for n in names), *(
@@ -141,17 +146,17 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
         for i in range(len(names)) for j in range(i + 1)))
     state = frozen(_factored(start, names))
     for _ in range(steps):
-        near = _distance(rows, state, names)
+        near = _distance(rows, sent(state), names)
         edge = near.groupBy("group").agg(F.percentile_approx("distance", core).alias("edge"))
-        inner = near.join(edge, "group").where("distance <= edge")
+        inner = near.join(sent(edge), "group").where("distance <= edge")
         moments = inner.groupBy("group").agg(
             *(F.avg(n).alias(f"m_{n}") for n in names),
             *((F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i in range(len(names)) for j in range(i + 1)))
         state = frozen(_factored(moments, names))
-    scale = _distance(rows, state, names).groupBy("group").agg(
+    scale = _distance(rows, sent(state), names).groupBy("group").agg(
         F.greatest(F.percentile_approx("distance", 0.5) / median_distance, F.lit(1.0)).alias("scale"))
-    return state.join(scale, "group")
+    return frozen(state.join(scale, "group"))
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -159,19 +164,26 @@ def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str
 
     The estimates are taken from texts that pass the base rules.  Nulls in the
     group columns form groups of their own.  Texts of groups with fewer than
-    ``LEAST_GROUP`` such texts have no distance and are judged by the base
-    rules alone, as are all texts of a small table.  Every row stays, repeated
-    rows too.
+    ``LEAST_GROUP`` such texts are judged by the estimate of the first group
+    column, then of all texts.  Only a table with fewer such texts in all gives
+    no distances.  Every row stays, repeated rows too.
     """
-    groups = F.to_json(F.array(*(F.col(c).cast("string") for c in group_cols)))
-    known = written(text_statistics(docs.withColumn("group", groups), text_col).withColumn("base_failed", base_failed()),
-                    "statistics")
+    # From the group itself to all texts.
+    groups = [F.to_json(F.array(*(F.col(c).cast("string") for c in group_cols[:k]))) for k in range(len(group_cols), 0, -1)]
+    groups.append(F.lit("[]"))
+    known = written(text_statistics(docs, text_col).withColumn("base_failed", base_failed()), "statistics")
     rows = known.withColumns({n: F.when(~F.col("base_failed"), make()) for n, (make, _) in FEATURES.items()})
     features = {n: floor for n, (_, floor) in FEATURES.items()}
-    state = robust_estimates(rows.where("NOT base_failed").select("group", *features), features)
-    judged = _distance(rows.join(state.select("group", "scale"), "group", "left"), state.drop("scale"), list(features), "scale")
+    usable = rows.where("NOT base_failed")
+    own = robust_estimates(usable.select(groups[0].alias("group"), *features), features)
+    wider = robust_estimates(usable.select(F.explode(F.array(*groups[1:])).alias("group"), *features), features, few_groups=True)
+    judged = _distance(rows.withColumn("group", groups[0]), own, list(features), "scale")
+    for group in groups[1:]:
+        nearer = judged.withColumnRenamed("distance", "__nearer").withColumn("group", group)
+        judged = _distance(nearer, F.broadcast(wider), list(features), "scale").withColumn(
+            "distance", F.coalesce("__nearer", "distance")).drop("__nearer")
     far = F.coalesce(F.col("distance") > MOST_DISTANCE, F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("group", "scale", *features)
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("group", *features)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_quality_rejects_outliers_of_a_group(spark):
     assert {r.doc_id for r in judged.where("NOT kept").collect()} == {500, 501}
 
 
+def test_quality_judges_small_groups_by_their_language_or_all_texts(spark):
+    rows = [(k, prose(80 + k, k), "en", f"s{k % 30}") for k in range(120)] + [(200, prose(90, 7), "fr", "t")]
+    rows += [(k, " ".join(f"{w}###" for w in prose(80, k).split()), lang, "s1") for k, lang in ((500, "en"), (501, "fr"))]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == {500, 501}
+
+
 def test_leaks_with_edits(spark, empty_docs):
     items = [(1, prose(30)), (2, prose(25, 50)), (3, "short"), (4, None)]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
