@@ -94,11 +94,11 @@ def fit_glm(
     features_col: str,
     label: str,
     slots: Sequence[str],
-    max_iter: int = 10,
     reg_param: float = 0.3,
-    tol: float = 1e-6,
+    max_iter: int = 200,
+    tol: float = 1e-10,
 ) -> GlmFit:
-    """Fit an L2-penalised binomial GLM with logit link of a 0/1 ``label``."""
+    """Fit an L2-penalised binomial GLM with logit link of a 0/1 ``label``, up to its fixed point."""
     estimator = GeneralizedLinearRegression(
         featuresCol=features_col,
         labelCol=label,

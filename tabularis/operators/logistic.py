@@ -20,8 +20,34 @@ from pyspark.sql import functions as F
 from tabularis.operators.models import linear_score, sigmoid, small_table, terms
 
 
+class LogisticScore:
+    """What ``slots``, ``weights`` and ``intercept`` of a binomial model give."""
+
+    def score(self) -> Column:
+        """p(label = 1) for the slot columns."""
+        return sigmoid(linear_score(self.slots, self.weights, self.intercept))
+
+    def coefficients(self, spark) -> DataFrame:
+        values = [*self.weights, self.intercept]
+        return small_table(spark, list(zip(terms(self.slots), values)), "term string, estimate double")
+
+
+@dataclass
+class StoredLogistic(LogisticScore):
+    """A binomial model read back from its table of coefficients."""
+
+    slots: list[str]
+    weights: list[float]
+    intercept: float
+
+    @classmethod
+    def read(cls, coefficients: DataFrame, slots: Sequence[str]) -> StoredLogistic:
+        estimates = {r.term: r.estimate for r in coefficients.collect()}
+        return cls(list(slots), [estimates[s] for s in slots], estimates["intercept"])
+
+
 @dataclass
-class LogisticFit:
+class LogisticFit(LogisticScore):
     """A fitted binomial logistic model and the slots it was fitted on."""
 
     model: LogisticRegressionModel
@@ -39,14 +65,6 @@ class LogisticFit:
     def iterations(self) -> int:
         return int(self.model.summary.totalIterations)
 
-    def score(self) -> Column:
-        """p(label = 1) for the slot columns."""
-        return sigmoid(linear_score(self.slots, self.weights, self.intercept))
-
-    def coefficients(self, spark) -> DataFrame:
-        values = [*self.weights, self.intercept]
-        return small_table(spark, list(zip(terms(self.slots), values)), "term string, estimate double")
-
     def trace(self, spark) -> DataFrame:
         history = list(self.model.summary.objectiveHistory)
         return small_table(
@@ -71,11 +89,17 @@ class MultinomialFit:
         return small_table(spark, rows, "class_id int, term string, estimate double")
 
 
+#: A limit that only guards against a fit without end, and the change of the objective at which a fit stops.
+MAX_ITER = 500
+TOLERANCE = 1e-10
+
+
 def _estimator(features_col, label, max_iter, reg_param, elastic_net_param, family):
     return LogisticRegression(
         featuresCol=features_col,
         labelCol=label,
         maxIter=max_iter,
+        tol=TOLERANCE,
         regParam=reg_param,
         elasticNetParam=elastic_net_param,
         family=family,
@@ -87,7 +111,7 @@ def fit_logistic(
     features_col: str,
     label: str,
     slots: Sequence[str],
-    max_iter: int = 10,
+    max_iter: int = MAX_ITER,
     reg_param: float = 0.3,
     elastic_net_param: float = 0.8,
 ) -> LogisticFit:
@@ -102,7 +126,7 @@ def fit_multinomial(
     features_col: str,
     label: str,
     slots: Sequence[str],
-    max_iter: int = 10,
+    max_iter: int = MAX_ITER,
     reg_param: float = 0.3,
     elastic_net_param: float = 0.8,
 ) -> MultinomialFit:

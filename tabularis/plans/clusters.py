@@ -17,7 +17,7 @@ from tabularis.operators.clustering import (
     fit_kmeans,
     silhouette as silhouette_of,
 )
-from tabularis.operators.persist import SideOutputs
+from tabularis.operators.persist import SideOutputs, reused
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL
 
@@ -81,8 +81,8 @@ def silhouette_by_k(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(rows, "k int, silhouette double, wssse double")
 
 
-def _cluster_sizes(spark: SparkSession, model, table: DataFrame) -> DataFrame:
-    sizes = assign(model, table).groupBy("cluster_id").agg(F.count("*").alias("rows"))
+def _cluster_sizes(spark: SparkSession, model, assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("rows"))
     cents = spark.createDataFrame(
         [(i, c) for i, c in enumerate(centers(model))], "cluster_id int, center array<double>"
     )
@@ -93,14 +93,13 @@ def _cluster_job(spark, folder, output_dir, fit, name):
     out = SideOutputs(spark, output_dir, name)
     with modelling_points(spark, folder) as pts:
         model = fit(pts.table)
-        assigned = assign(model, pts.table)
-        sizes = spark.createDataFrame(_cluster_sizes(spark, model, pts.table).collect(),
-                                      "cluster_id int, rows bigint, center array<double>")
-        out.write(assigned.select(KEY, "cluster_id"), "assignments")
-        out.write(spark.createDataFrame([(name, silhouette_of(assigned, "features_vec"))],
-                                        "model string, silhouette double"), "silhouette")
         out.write(centers_table(spark, [(name, model)]), "centers")
-        return sizes
+        with reused(assign(model, pts.table)) as assigned:
+            out.write(assigned.select(KEY, "cluster_id"), "assignments")
+            out.write(spark.createDataFrame([(name, silhouette_of(assigned, "features_vec"))],
+                                            "model string, silhouette double"), "silhouette")
+            return spark.createDataFrame(_cluster_sizes(spark, model, assigned).collect(),
+                                         "cluster_id int, rows bigint, center array<double>")
 
 
 def kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tabularis.operators.persist import SideOutputs, reused
 from tabularis.operators.split import test_part, train_part
 from tabularis.operators.trees import fit_classification_tree, fit_regression_tree, fit_slot_indexer
 from tabularis.plans import glm, linear
-from tabularis.plans.logistic import CONVERGED_ITER, fit_binomial
+from tabularis.plans.logistic import fit_binomial
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, SPLIT_SEED, TREE_CLASSIFICATION_TRAIN_SHARE
 from tabularis.plans.trees import MAX_CATEGORIES
@@ -71,7 +71,7 @@ def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
         shares = vector_to_array("probability")
         scores = {
             "linear": linear.fit_rows(train).prediction(),
-            "logistic": fit_binomial(train, CONVERGED_ITER).score(),
+            "logistic": fit_binomial(train).score(),
             "glm": glm.fit_rows(train).mean(),
             "classification_tree": F.coalesce(F.get(shares, F.lit(1)), F.lit(0.0)),
             "regression_tree": F.col("leaf_mean"),
@@ -94,17 +94,17 @@ def tune_logistic_job(spark: SparkSession, folder: str, output_dir: str | None =
     """
     out = SideOutputs(spark, output_dir, "tuned-logistic")
     with modelling_points(spark, folder) as pts:
-        fold = keyed_bucket(KEY, SPLIT_SEED) % FOLDS
-        result, chosen = _cross_validated(pts.table.withColumn("fold", fold))
-        out.write(fit_binomial(pts.table, CONVERGED_ITER, chosen).coefficients(spark), "coefficients")
+        result, chosen = cross_validated(pts.table)
+        out.write(fit_binomial(pts.table, chosen).coefficients(spark), "coefficients")
         return spark.createDataFrame(result, "penalty double, log_loss double, auc double, chosen boolean")
 
 
-def _cross_validated(points: DataFrame) -> tuple[list[tuple], float]:
-    """Result rows for all penalties, and the chosen penalty."""
+def cross_validated(rows: DataFrame) -> tuple[list[tuple], float]:
+    """``(penalty, log_loss, auc, chosen)`` of all penalties over prepared points, and the chosen penalty."""
+    points = rows.withColumn("fold", keyed_bucket(KEY, SPLIT_SEED) % FOLDS)
     runs = [(penalty, fold) for penalty in PENALTIES for fold in range(FOLDS)]
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fits = list(pool.map(lambda r: fit_binomial(points.where(F.col("fold") != r[1]), CONVERGED_ITER, r[0]), runs))
+        fits = list(pool.map(lambda r: fit_binomial(points.where(F.col("fold") != r[1]), r[0]), runs))
     # Each row is scored by the models that did not see it, one for each penalty.
     unseen = {p: F.coalesce(*[F.when(F.col("fold") == f, fit.score()) for (q, f), fit in zip(runs, fits) if q == p])
               for p in PENALTIES}

@@ -14,13 +14,12 @@ from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
 # Settings of the generalized linear model.
-MAX_ITER = 10
 REG_PARAM = 0.3
 SIGNIFICANCE = 0.05
 
 
 def fit_rows(rows: DataFrame) -> GlmFit:
-    return fit_glm(rows, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM)
+    return fit_glm(rows, "features_vec", LABEL, SLOTS, REG_PARAM)
 
 
 def _residuals(fit: GlmFit, rows: DataFrame) -> DataFrame:

@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.operators import curves
-from tabularis.operators.logistic import LogisticFit, fit_logistic, fit_multinomial
+from tabularis.operators.logistic import LogisticFit, MultinomialFit, fit_logistic, fit_multinomial
 from tabularis.operators.persist import SideOutputs
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
-# Elastic-net settings of the logistic models.
-MAX_ITER = 10
-#: Enough for the fits whose slopes differ from zero to reach the minimum.
-CONVERGED_ITER = 200
+# Elastic-net settings of the logistic models.  Fits run until they reach the minimum.
 REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.8
 
 
-def fit_binomial(rows: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> LogisticFit:
-    return fit_logistic(rows, "features_vec", LABEL, SLOTS, max_iter, reg_param, ELASTIC_NET_PARAM)
+def fit_binomial(rows: DataFrame, reg_param: float = REG_PARAM) -> LogisticFit:
+    return fit_logistic(rows, "features_vec", LABEL, SLOTS, reg_param=reg_param, elastic_net_param=ELASTIC_NET_PARAM)
+
+
+def _fit_softmax(rows: DataFrame) -> MultinomialFit:
+    return fit_multinomial(rows, "features_vec", LABEL, SLOTS, reg_param=REG_PARAM, elastic_net_param=ELASTIC_NET_PARAM)
 
 
 def _scored(fit: LogisticFit, rows: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ def logit_trace(spark: SparkSession, folder: str) -> DataFrame:
 def multinomial_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient row and intercept per class of the softmax fit."""
     with modelling_points(spark, folder) as pts:
-        fit = fit_multinomial(pts.table, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM, ELASTIC_NET_PARAM)
-        return fit.coefficients(spark)
+        return _fit_softmax(pts.table).coefficients(spark)
 
 
 def _counts(spark: SparkSession, folder: str) -> curves.CumulativeCounts:
@@ -115,9 +115,7 @@ def logistic_regression_job(spark: SparkSession, folder: str, output_dir: str |
     out = SideOutputs(spark, output_dir, "logistic-regression")
     with modelling_points(spark, folder) as pts:
         with ThreadPoolExecutor(max_workers=2) as pool:
-            multi_future = pool.submit(
-                fit_multinomial, pts.table, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM, ELASTIC_NET_PARAM
-            )
+            multi_future = pool.submit(_fit_softmax, pts.table)
             fit = fit_binomial(pts.table)
             multi = multi_future.result()
         scored = _scored(fit, pts.table)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tabularis.operators import curves
 from tabularis.operators.clustering import nearest_center, centers
 from tabularis.operators.features import FittedFeatures, assemble, with_vector
-from tabularis.operators.logistic import LogisticFit
+from tabularis.operators.logistic import LogisticScore
 from tabularis.operators.models import small_table
 from tabularis.operators.persist import SideOutputs, frozen, reused, written
 from tabularis.plans.clusters import _kmeans
-from tabularis.plans.logistic import CONVERGED_ITER, ELASTIC_NET_PARAM, REG_PARAM, chosen_threshold, fit_binomial
+from tabularis.plans.logistic import ELASTIC_NET_PARAM, REG_PARAM, chosen_threshold, fit_binomial
 from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, screening_checks
 from tabularis.operators.validation import first_failure
@@ -38,16 +38,13 @@ class PendingScorer:
     """Everything fixed on the modelling set before pending rows are scored."""
 
     fitted: FittedFeatures
-    model: LogisticFit
+    model: LogisticScore
     threshold: float
     kmeans_centers: list[list[float]] | None = None
 
     def with_reason(self, pending: DataFrame) -> DataFrame:
         """Add ``reason``: the first failing check, else 'unseen:<column>'."""
-        checked = pending.withColumn("_invalid", first_failure(screening_checks(with_label=False)))
-        checked, unseen = self.fitted.unseen_category(checked)
-        reason = F.coalesce(F.col("_invalid"), F.concat(F.lit("unseen:"), unseen))
-        return checked.withColumn("reason", reason).drop("_invalid")
+        return with_pending_reason(pending, self.fitted)
 
     def score(self, scorable: DataFrame) -> DataFrame:
         """Prepared slots, ``score`` and ``flagged`` of scorable rows."""
@@ -66,6 +63,14 @@ class PendingScorer:
         return scored, quarantine
 
 
+def with_pending_reason(pending: DataFrame, fitted: FittedFeatures) -> DataFrame:
+    """Add ``reason`` why a record cannot be prepared with ``fitted``; NULL for scorable ones."""
+    checked = pending.withColumn("_invalid", first_failure(screening_checks(with_label=False)))
+    checked, unseen = fitted.unseen_category(checked)
+    reason = F.coalesce(F.col("_invalid"), F.concat(F.lit("unseen:"), unseen))
+    return checked.withColumn("reason", reason).drop("_invalid")
+
+
 def fit_pending_scorer(spark: SparkSession, folder: str, with_kmeans: bool = False) -> PendingScorer:
     """Fit preparation, logistic model and threshold on the modelling set."""
     with modelling_points(spark, folder) as pts:
@@ -207,7 +212,7 @@ def fit_each_site(prepared: DataFrame, parallelism: int = 8) -> DataFrame:
 
     def fit_site(row):
         own = prepared.where(F.col("site_id") == row.site_id)
-        fit = fit_binomial(with_vector(own.select(*SLOTS, LABEL, assemble(own, SLOTS))), CONVERGED_ITER)
+        fit = fit_binomial(with_vector(own.select(*SLOTS, LABEL, assemble(own, SLOTS))))
         return [(row.site_id, t, row.rows, v) for t, v in zip([*SLOTS, "intercept"], [*fit.weights, fit.intercept])]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

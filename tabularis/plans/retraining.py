@@ -1,18 +1,31 @@
-"""The feature table extended by pending records whose outcome has become known."""
+"""Retraining with pending records whose outcome has become known."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabularis.operators.features import fit_features
+from tabularis.functions.hashing import keyed_bucket
+from tabularis.operators.curves import auc_by_group
+from tabularis.operators.features import FittedFeatures, assemble, fit_features, with_vector
+from tabularis.operators.logistic import StoredLogistic
+from tabularis.operators.models import small_table
 from tabularis.operators.persist import SideOutputs, reused
+from tabularis.plans.evaluation import cross_validated
+from tabularis.plans.logistic import fit_binomial
 from tabularis.plans.pending import LATEST_FOLLOWUP_OUTCOMES_SQL, REPORT_COLUMNS, distinct_pending, followup_outcomes
+from tabularis.plans.points import modelling_points
 from tabularis.plans.screening import (
-    FEATURES_CTE, KEY, LABEL, MODEL_COLUMNS, MODELLING_SET_SQL, REASON_SQL, SCREENING_SPEC, modelling_set, with_screening_reason,
+    FEATURES_CTE, KEY, LABEL, MODEL_COLUMNS, MODELLING_SET_SQL, REASON_SQL, SCREENING_SPEC, SLOTS, SPLIT_SEED, modelling_set,
+    with_screening_reason,
 )
 from tabularis.sources.tables import read_table
 
+#: Percent of the records with a later outcome that the retrained model learns from; the others test both models.
+LEARNED_SHARE = 40
+
 
 def build_retraining_set(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Prepared features of the modelling set and of pending records with an outcome.
@@ -22,14 +35,62 @@ def build_retraining_set(spark: SparkSession, folder: str, output_dir: str | Non
     afresh over all rows.  Writes table ``features`` (see :class:`SideOutputs`)
     and returns it.
     """
-    out = SideOutputs(spark, output_dir, "retraining-set")
+    return _retraining_features(spark, folder, SideOutputs(spark, output_dir, "retraining-set"))[0]
+
+
+def _retraining_features(spark: SparkSession, folder: str, out: SideOutputs) -> tuple[DataFrame, FittedFeatures]:
     outcomes = followup_outcomes(read_table(spark, folder, "followups", REPORT_COLUMNS)).select(KEY, LABEL)
     known = with_screening_reason(distinct_pending(spark, folder).join(outcomes, KEY)).where("reason IS NULL")
     rows = modelling_set(spark, folder).select(F.lit("screening").alias("source"), *MODEL_COLUMNS).unionByName(
         known.select(F.lit("followup").alias("source"), *MODEL_COLUMNS))
     with reused(rows) as kept:
-        prepared = fit_features(kept, SCREENING_SPEC).transform(kept, keep=["source"])
-        return out.write(prepared.select("source", *[c for c in prepared.columns if c != "source"]), "features")
+        fitted = fit_features(kept, SCREENING_SPEC)
+        prepared = fitted.transform(kept, keep=["source"])
+        return out.write(prepared.select("source", *[c for c in prepared.columns if c != "source"]), "features"), fitted
+
+
+def retrain_risk_model_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The current risk model against one that also learned from later outcomes, on outcomes neither has seen.
+
+    The one with the lower log-loss is ``chosen``, the current one if equal.
+    Writes it (see :func:`stored_risk_model`) and the features to the output
+    folder, see :class:`SideOutputs`.
+    """
+    out = SideOutputs(spark, output_dir, "retrained-model")
+    with modelling_points(spark, folder) as pts:
+        penalty = cross_validated(pts.table)[1]
+    features, fitted = _retraining_features(spark, folder, out)
+    with reused(with_vector(features.select("*", assemble(features, SLOTS)))) as rows:
+        result, fits = compared_models(rows, penalty)
+    best = next(r[0] for r in result if r[-1])
+    out.write(fits[best].coefficients(spark), "coefficients")
+    out.write(fitted.codes, "codes")
+    out.write(small_table(spark, list(fitted.fills.items()), "slot string, fill int"), "fills")
+    return spark.createDataFrame(result, "model string, train_rows bigint, test_rows bigint, positives bigint, "
+                                         "log_loss double, auc double, chosen boolean")
+
+
+def compared_models(rows: DataFrame, penalty: float) -> tuple[list[tuple], dict]:
+    """Result rows and fits of the current and the retrained model over prepared points with their ``source``."""
+    test = (F.col("source") == "followup") & (keyed_bucket(KEY, SPLIT_SEED) >= LEARNED_SHARE)
+    parts = {"current": rows.where("source = 'screening'"), "retrained": rows.where(~test)}
+    with ThreadPoolExecutor(len(parts)) as pool:
+        fits = dict(zip(parts, pool.map(lambda part: fit_binomial(part, penalty), parts.values())))
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), f.score().alias("score")) for m, f in fits.items()]))
+    scored = rows.where(test).select(LABEL, each.alias("s")).select(LABEL, "s.model", "s.score")
+    loss = -F.log(F.when(F.col(LABEL) == 1, F.col("score")).otherwise(1 - F.col("score")))
+    losses = {r.model: r.loss for r in scored.groupBy("model").agg(F.avg(loss).alias("loss")).collect()}
+    found = {r.model: r for r in auc_by_group(scored, ["model"], "score", LABEL).collect()}
+    best = "retrained" if losses and losses["retrained"] < losses["current"] else "current"
+    tested = {m: (found[m].rows, found[m].positives, losses[m], found[m].auc) if found else (0, 0, None, None) for m in parts}
+    return [(m, part.count(), *tested[m], m == best) for m, part in parts.items()], fits
+
+
+def stored_risk_model(spark: SparkSession, folder: str) -> tuple[FittedFeatures, StoredLogistic]:
+    """Preparation and model that :func:`retrain_risk_model_job` wrote to ``folder``, to score later records with."""
+    fills = {r.slot: r.fill for r in spark.read.parquet(f"{folder}/fills").collect()}
+    fitted = FittedFeatures(SCREENING_SPEC, spark.read.parquet(f"{folder}/codes"), fills)
+    return fitted, StoredLogistic.read(spark.read.parquet(f"{folder}/coefficients"), SLOTS)
 
 
 # The same table in DuckDB SQL over the raw tables; odd keys stand for follow-ups.

@@ -31,6 +31,7 @@ from tabularis.operators.split import split_assignments
 from tabularis.operators.validation import first_failure, is_flag, is_number, is_present
 from tabularis.operators.persist import SideOutputs, reused
 from tabularis.operators.versions import latest_rows, upsert_versions
+from tabularis.sources.delimited import read_csv_infer, write_csv
 from tabularis.sources.tables import read_table
 
 KEY = "record_id"
@@ -66,6 +67,10 @@ MODEL_COLUMNS = [
     "Residence_type", "avg_glucose_level", "bmi", "smoking_status", LABEL,
 ]
 
+# Columns of the modelling set that are exported for other tools.
+EXPORTED = [KEY, "gender", "ever_married", "bmi", "work_type", "Residence_type", "smoking_status", "avg_glucose_level",
+            "hypertension", "heart_disease", LABEL]
+
 # Training share of the keyed split for each workflow, and the split seed.
 LINEAR_TRAIN_SHARE = 20
 TREE_REGRESSION_TRAIN_SHARE = 20
@@ -215,6 +220,15 @@ def prepare_stroke_features(spark: SparkSession, folder: str, output_dir: str |
     return SideOutputs(spark, output_dir, "prepared-features").write(prepare(spark, folder).prepared, "features")
 
 
+def reload_csv_export(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The modelling set written as header CSV files (folder ``csv``, see :class:`SideOutputs`) and read back by path."""
+    rows = modelling_set(spark, folder).select(*EXPORTED)
+    path = f"{SideOutputs(spark, output_dir, 'csv-export').folder}/csv"
+    with reused(rows) as kept:
+        marker = write_csv(kept, path)
+    return read_csv_infer(spark, path, marker, declared=rows.schema)
+
+
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The nine slots packed into one ``array<double>`` per row."""
     prepared = prepare(spark, folder).prepared
@@ -341,4 +355,6 @@ TRAIN_TEST_SPLIT_SQL = (
     " CASE WHEN bucket < train_share THEN 'train' ELSE 'test' END AS part FROM b, shares"
 )
 
+RELOAD_CSV_EXPORT_SQL = "WITH " + _MODELLING_CTE + "\nSELECT " + ", ".join(EXPORTED) + " FROM ms"
+
 MODELLING_SET_SQL = "WITH " + _MODELLING_CTE + "\nSELECT * FROM ms"

@@ -7,11 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabularis.functions.hashing import keyed_bucket
 from tabularis.operators.curves import auc_by_group
 from tabularis.operators.features import assemble, with_vector
 from tabularis.operators.quantiles import group_quantiles
-from tabularis.plans.evaluation import _backtest, _cross_validated
+from tabularis.plans.evaluation import _backtest, cross_validated
 from tabularis.plans.pending import fit_each_site
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 
@@ -79,7 +78,7 @@ def test_backtest_uses_earlier_years_only(spark, prepared):
 
 def test_penalty_with_slopes_is_chosen(prepared):
     rows = prepared.where("site_id = 1").select(KEY, *SLOTS, LABEL, assemble(prepared, SLOTS))
-    result, chosen = _cross_validated(with_vector(rows).withColumn("fold", keyed_bucket(KEY) % 5))
+    result, chosen = cross_validated(with_vector(rows))
     losses = {penalty: loss for penalty, loss, _, _ in result}
     assert chosen == max(p for p in losses if losses[p] <= 1.0001 * min(losses.values())) < 0.3
     assert sum(r[3] for r in result) == 1 and all(r[2] > 0.85 for r in result)

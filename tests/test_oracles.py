@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabularis.plans import drift, history, pending, quality, retraining, screening, trees
+from tabularis.plans import drift, feeds, history, patients, pending, profiles, quality, retraining, screening, trees
 from tests.conftest import assert_same_rows, folder
 
 CASES = [
@@ -28,6 +28,11 @@ CASES = [
     (history.screening_corrections, history.SCREENING_CORRECTIONS_SQL),
     (drift.feature_drift_report, drift.FEATURE_DRIFT_REPORT_SQL),
     (retraining.build_retraining_set, retraining.BUILD_RETRAINING_SET_SQL),
+    (patients.stroke_free_survival, patients.STROKE_FREE_SURVIVAL_SQL),
+    (patients.fill_bmi_from_history, patients.FILL_BMI_FROM_HISTORY_SQL),
+    (feeds.site_feed_outages, feeds.SITE_FEED_OUTAGES_SQL),
+    (profiles.frequent_risk_profiles, profiles.FREQUENT_RISK_PROFILES_SQL),
+    (screening.reload_csv_export, screening.RELOAD_CSV_EXPORT_SQL),
 ]
 
 
