@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before it kept and returns them in
 the same columns; the last returns the packed sequences.  Between stages the
 documents are written as Parquet, so a lost executor repeats one stage at most.
+What a stage finds is written before it is joined to the documents: Spark then
+knows its size and leaves the texts where they are if it is small.
+
+Documents with a null or empty text pass the first two stages and the fourth.
+They count as near duplicates of each other, so that one of them is packed.
 """
 
 from __future__ import annotations
@@ -35,14 +40,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     groups = near_duplicates(docs)
-    others = groups.where("id <> component").select(F.col("id").alias("doc_id"))
+    others = written(groups.where("id <> component").select(F.col("id").alias("doc_id")), "near-duplicate-ids")
     return docs.join(others, "doc_id", "left_anti")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(written(leaks.select("doc_id").distinct(), "leak-ids"), "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.llm.textbytes import text_bytes, words8
+from tabularis.operators.persist import written
 from tabularis.sources import read_table
 
 #: Bytes of a q-gram.
 Q = 16
 #: Edits allowed for each byte of an item.
 EDIT_RATE = 0.05
-#: Items of fewer bytes are too common to count as a leak.
-LEAST_BYTES = 48
 #: Bytes of benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 8 << 20
 _TABLE_BITS = 22
@@ -60,18 +59,24 @@ class ItemIndex:
     grams: np.ndarray
     items: np.ndarray
     positions: np.ndarray
+    #: Items too short for a q-gram, by their bytes.
+    short: dict[bytes, list[int]]
 
     @staticmethod
     def of(ids: list[int], texts: list[bytes]) -> ItemIndex:
         """The edit budget of an item is what its length allows and what shared q-grams can still prove."""
         folded = [_FOLD[np.frombuffer(t, np.uint8)] for t in texts]
-        budgets = np.array([min(int(EDIT_RATE * len(t)), (len(t) - Q) // Q) for t in texts], np.int64)
+        budgets = np.array([max(0, min(int(EDIT_RATE * len(t)), (len(t) - Q) // Q)) for t in texts], np.int64)
         parts = [_grams(t) for t in folded]
         grams = np.concatenate([np.empty(0, "<u8"), *parts])
         order = np.argsort(grams, kind="stable")
         items = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
         positions = np.concatenate([np.empty(0, np.int64), *(np.arange(len(p)) for p in parts)])
-        return ItemIndex(np.array(ids, np.int64), folded, budgets, grams[order], items[order], positions[order])
+        short: dict[bytes, list[int]] = {}
+        for item, text in zip(ids, folded):
+            if len(text) < Q and (key := text.tobytes().strip()):
+                short.setdefault(key, []).append(item)
+        return ItemIndex(np.array(ids, np.int64), folded, budgets, grams[order], items[order], positions[order], short)
 
     def table(self) -> np.ndarray:
         """Which leading bits of a hash occur, to pass over most of a text quickly."""
@@ -105,6 +110,11 @@ def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, in
 def _search(data: np.ndarray, starts: np.ndarray, index: ItemIndex, table: np.ndarray) -> Iterator[tuple]:
     """(row, item, start, end, edits) of every item found in texts laid end to end."""
     data = _FOLD[data]
+    for row in range(len(starts) - 1) if index.short else ():
+        text = data[starts[row] : starts[row + 1]].tobytes()
+        for item in index.short.get(text.strip(), ()):
+            begin = len(text) - len(text.lstrip())
+            yield int(row), item, begin, begin + len(text.strip()), 0
     grams = _grams(data)
     at = np.flatnonzero(table[grams >> np.uint64(64 - _TABLE_BITS)])
     low, high = np.searchsorted(index.grams, grams[at], "left"), np.searchsorted(index.grams, grams[at], "right")
@@ -151,7 +161,7 @@ def _search(data: np.ndarray, starts: np.ndarray, index: ItemIndex, table: np.nd
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[ItemIndex]:
     """The benchmark in indexes of bounded size, read one partition at a time."""
     ids, texts, size = [], [], 0
-    rows = benchmark.select(F.col(id_col).cast("bigint"), text_col).where(F.octet_length(text_col) >= LEAST_BYTES)
+    rows = benchmark.select(F.col(id_col).cast("bigint"), text_col).where(F.octet_length(text_col) > 0)
     for item, text in rows.toLocalIterator():
         ids.append(-1 if item is None else item)
         texts.append(text.encode("utf-8", "replace"))
@@ -168,10 +178,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (bytes of the
     document's UTF-8 text) and ``edits``.  Letter case of ASCII and the kind of
-    white space don't count as edits.  Null and empty texts and items under
-    ``LEAST_BYTES`` match nothing, equal rows are each reported, and an item
-    without an id is reported as -1.  The benchmark is searched for in blocks of
-    ``BLOCK_BYTES``, one pass over the documents each.
+    white space don't count as edits.  Short items allow no edits, and one of
+    fewer than ``Q`` bytes has to be the whole document, since such words stand
+    in many texts.  Null and empty texts match nothing, equal rows are each
+    reported, and an item without an id is reported as -1.  The benchmark is
+    searched for in blocks of ``BLOCK_BYTES``, one pass over the documents each;
+    the Spark driver holds one block at a time.
     """
     schema = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
     names = ["doc_id", "item_id", "start", "end", "edits"]
@@ -192,9 +204,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
         return texts.mapInArrow(run, schema)
 
-    found = None
-    for index in _blocks(benchmark, item_col, item_text_col):
-        found = search(index) if found is None else found.unionByName(search(index))
+    blocks = _blocks(benchmark, item_col, item_text_col)
+    found = search(next(blocks))
+    for index in blocks:
+        found = written(found, "leaks").unionByName(search(index))
     return found
 
 

@@ -1,9 +1,10 @@
 """Main text of web pages by wrappers inferred from the pages of a site.
 
-The tag streams of a site's pages are aligned one after the other into one
-union-free regular expression: elements that only some pages have become
-optional groups, elements that follow each other become repeated groups, and
-text that differs becomes a slot.  The slots of the article are its main text.
+The pages of a site are aligned one after the other into one union-free regular
+expression over their tags and texts, in which siblings keep their order.  What
+only some pages have becomes an optional group, what comes again a repeated one,
+and text that differs becomes a slot.  Slots hold what a page says; text that
+stays the same on different pages belongs to the template.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from tabularis.operators.persist import written
 from tabularis.sources import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>|[^<]+|<""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -35,18 +39,20 @@ CLOSED_BY_NEXT = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr"
 #: Elements and names in class, id or role attributes that never hold main text.
 BOILERPLATE = frozenset("nav footer aside form head button select dialog script style textarea title noscript template "
                         "iframe svg object".split())
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navigation menu navbar "
-    "breadcrumb breadcrumbs sidebar aside header footer cookie cookies consent notice notices alert popup modal "
-    "newsletter subscribe comment comments respond replies disqus share sharing social related form login search "
-    "complementary contentinfo".split())
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
+COMMENTS = frozenset("comment comments respond replies disqus".split())
+BOILERPLATE_NAMES = ADVERTS | COMMENTS | frozenset(
+    "banner nav navigation menu navbar breadcrumb breadcrumbs sidebar aside header footer cookie cookies consent notice "
+    "notices alert popup modal newsletter subscribe share sharing social related form login search complementary "
+    "contentinfo".split())
+#: Words that say nothing about what an element is for; with them a listed word still names it.
+STRUCTURE = frozenset("list area section box container wrapper wrap block slot unit inner outer left right top bottom thread "
+                      "widget bar links buttons item items group".split())
 ARTICLE = frozenset(["article", "main"])
 #: Their ids are anchors made from what they say.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Partial wrappers of one site that are merged in one task before the last merge.
 MERGE_GROUPS = 64
-#: Different pages from which on text that never changes counts as part of the template.
-TEMPLATE_PAGES = 5
 
 
 @lru_cache(maxsize=4096)
@@ -64,51 +70,95 @@ def _key(tag: str, attributes: str) -> str:
     if tag in ("html", "body") or tag in HEADINGS:
         return tag
     names = {w for found in NAMES.findall(attributes) for w in "".join(found).lower().split()}
-    if whole := names & BOILERPLATE_NAMES:
+    words = [[w for w in re.split(r"[^a-z]+", name) if w] for name in names]
+    if whole := {w[0] for w in words if w and w[0] in BOILERPLATE_NAMES and STRUCTURE.issuperset(w[1:])}:
         return f"{tag} -{min(whole)}"
-    if part := {w for name in names for w in re.split(r"[^a-z]+", name)} & BOILERPLATE_NAMES:
+    if part := {w for name in words for w in name} & BOILERPLATE_NAMES:
         return f"{tag} ?{min(part)}"
     return tag
 
 
-def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Each block of text: the elements around it, its text, and how many characters of it are links.
+class Node:
+    """An element (or text, named ``#``) of a page or wrapper, with its parts in order.
+
+    ``text`` is a checksum of all text inside, or ``*`` once pages differ.
+    ``different`` has checksums of pages that hold it, two at most, so that
+    copies of one page do not count as several.
+    """
+
+    __slots__ = ("name", "parts", "pages", "repeated", "text", "chars", "linked", "different", "level")
+
+    def __init__(self, name, pages=1, repeated=False, text="", chars=0, linked=0, different=()):
+        self.name, self.pages, self.repeated, self.text = name, pages, repeated, text
+        self.chars, self.linked, self.different = chars, linked, different
+        self.parts: list[Node] = []
+        self.level = 0
+
+    def all(self) -> list[Node]:
+        """This node and all below it, in page order."""
+        found, todo = [], [self]
+        while todo:
+            node = todo.pop()
+            found.append(node)
+            todo.extend(reversed(node.parts))
+        return found
+
+
+def _crc(text: str) -> str:
+    return f"{zlib.crc32(text.encode('utf-8', 'replace')):08x}"
+
+
+def page_tree(page: str) -> tuple[Node, list[tuple[Node, str]]]:
+    """The elements of a page that hold text, and its blocks of text with their nodes.
 
     Missing end tags are implied as browsers do for paragraphs, list items and
-    table cells.  Comments, scripts and the like are passed over.
+    table cells.  Comments, scripts and the like are passed over, and so are
+    adverts within a line.
     """
-    stack: list[tuple[str, str]] = []
-    path: tuple[str, ...] = ()
+    root = Node("")
+    stack: list[tuple[str, Node]] = [("", root)]
+    joined = 1  # elements of the stack that are parts of the one above
+    blocks: list[tuple[Node, str]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    advert, inside = "", 0
 
-    def block():
-        nonlocal linked
+    def end_block() -> None:
+        nonlocal linked, joined
         text = " ".join(html.unescape("".join(parts)).split())
-        found = (path, text, linked)
+        if text:
+            for k in range(joined, len(stack)):
+                stack[k - 1][1].parts.append(stack[k][1])
+            joined = len(stack)
+            leaf = Node("#", text=_crc(text), chars=len(text), linked=linked)
+            stack[-1][1].parts.append(leaf)
+            blocks.append((leaf, text))
         parts.clear()
         linked = 0
-        return found
 
     while match := TOKEN.match(page, at):
         at = match.end()
         tag = match[2]
         if tag is None:
-            if not match[0].startswith(("<!", "<?")):
+            if not advert and not match[0].startswith(("<!", "<?")):
                 parts.append(match[0])
                 linked += in_link * len(match[0])
             continue
         tag = tag.lower()
         if tag in INLINE:
-            if tag == "a":
-                in_link = not match[1]
+            if advert:
+                inside += (tag == advert) * (-1 if match[1] else 1)
+                advert = advert if inside else ""
             elif tag == "br":
                 parts.append(" ")
+            elif not match[1] and tag not in VOID and match[3] and _key(tag, match[3]).partition(" -")[2] in ADVERTS:
+                advert, inside = tag, 1
+            elif tag == "a":
+                in_link = not match[1]
             continue
+        advert = ""
         if parts:
-            found = block()
-            if found[1]:
-                yield found
+            end_block()
         if match[1]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
@@ -120,7 +170,7 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 continue
             if tag in VOID:
                 continue
-            if stack and stack[-1][0] == "p":
+            if stack[-1][0] == "p":
                 stack.pop()
             if tag in CLOSED_BY_NEXT:
                 for k in range(len(stack) - 1, -1, -1):
@@ -129,133 +179,187 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                     if stack[k][0] == tag or {stack[k][0], tag} in ({"dt", "dd"}, {"td", "th"}):
                         del stack[k:]
                         break
-            stack.append((tag, _key(tag, match[3])))
-        path = tuple(k for _, k in stack)
-    found = block()
-    if found[1]:
-        yield found
-
-
-# A node of a wrapper: [pages, repeated, text, characters, linked characters, {name: node}, different].
-# `text` is None without text, a checksum of text that never changes, or "*" for a slot.
-# `different` has checksums of pages with text in this very node, copies of a page once, `TEMPLATE_PAGES` at most.
-PAGES, REPEATED, TEXT, CHARS, LINKED, PARTS, DIFFERENT = range(7)
-
-
-def _node() -> list:
-    return [1, False, None, 0, 0, {}, []]
-
-
-def page_wrapper(page: str) -> list:
-    """The expression that one page alone gives: elements that follow each other are one repeated group."""
-    root = _node()
-    blocks = list(page_blocks(page))
-    whole = zlib.crc32("\n".join(text for _, text, _ in blocks).encode("utf-8", "replace"))
-    for path, text, linked in blocks:
-        node = root
-        for name in path:
-            node = node[PARTS].setdefault(name, _node())
-        mark = f"{zlib.crc32(text.encode('utf-8', 'replace')):08x}"
-        node[REPEATED] |= node[TEXT] is not None
-        node[TEXT] = mark if node[TEXT] in (None, mark) else "*"
-        node[CHARS] += len(text)
-        node[LINKED] += linked
-        node[DIFFERENT] = [whole]
-    return root
-
-
-def align(left: list, right: list) -> list:
-    """The least expression that covers both: common elements in order, others optional, changed text a slot."""
-    parts: dict[str, list] = {}
-    waiting = list(left[PARTS])
-    for name, node in right[PARTS].items():
-        if name in left[PARTS]:
-            while waiting and name not in parts:
-                first = waiting.pop(0)
-                parts[first] = align(left[PARTS][first], node) if first == name else left[PARTS][first]
-            if parts[name] is left[PARTS][name]:  # passed earlier, as the order differs
-                parts[name] = align(left[PARTS][name], node)
-        else:
-            parts[name] = node
-    parts |= {name: left[PARTS][name] for name in waiting}
-    texts = {left[TEXT], right[TEXT]} - {None}
-    return [left[PAGES] + right[PAGES], left[REPEATED] or right[REPEATED],
-            texts.pop() if len(texts) == 1 else "*" if texts else None,
-            left[CHARS] + right[CHARS], left[LINKED] + right[LINKED], parts,
-            sorted({*left[DIFFERENT], *right[DIFFERENT]})[:TEMPLATE_PAGES]]
+            joined = min(joined, len(stack))
+            stack.append((tag, Node(_key(tag, match[3]))))
+        joined = min(joined, len(stack))
+    end_block()
+    whole = _crc("\n".join(text for _, text in blocks))
+    for node in reversed(root.all()):
+        node.different = (whole,)
+        if node.parts:
+            node.text = _crc(" ".join(p.text for p in node.parts))
+            node.chars, node.linked = sum(p.chars for p in node.parts), sum(p.linked for p in node.parts)
+    return root, blocks
+
+
+def _anchors(left: Sequence[Node], right: Sequence[Node]) -> list[tuple[int, int]]:
+    """Places of the same unique text in both, as many as keep their order."""
+    def unique(nodes: Sequence[Node]) -> dict[tuple[str, str], int]:
+        found: dict[tuple[str, str], int] = {}
+        for k, node in enumerate(nodes):
+            key = node.name, node.text
+            found[key] = -1 if key in found or node.text == "*" else k
+        return found
 
+    known = unique(left)
+    pairs = [(known.get(key, -1), j) for key, j in unique(right).items() if j >= 0]
+    tails: list[int] = []
+    ends: list[tuple] = []  # the best rising row of pairs of each length, as linked pairs
+    for i, j in sorted((p for p in pairs if p[0] >= 0), key=lambda p: p[1]):
+        k = bisect_left(tails, i)
+        entry = (i, j, ends[k - 1] if k else None)
+        tails[k:k + 1], ends[k:k + 1] = [i], [entry]
+    out, entry = [], ends[-1] if ends else None
+    while entry:
+        out.append(entry[:2])
+        entry = entry[2]
+    return out[::-1]
 
-def expression(node: list) -> str:
-    """The wrapper as text: ``#`` is a text slot, ``=`` text of the template, ``?`` optional and ``+`` repeated."""
-    out = {None: "", "*": "#"}.get(node[TEXT], "=")
-    for name, part in node[PARTS].items():
-        out += f"<{name.partition(' ')[0]}>{expression(part)}</>" + "+" * part[REPEATED] + "?" * (part[PAGES] < node[PAGES])
-    return out
 
+def _runs(nodes: Sequence[Node], first: int, end: int) -> list[tuple[str, list[int]]]:
+    return [(name, list(run)) for name, run in groupby(range(first, end), lambda k: nodes[k].name)]
 
-@lru_cache(maxsize=256)
-def _slots(wrapper: str) -> dict[tuple[str, ...], int]:
-    """How good each text slot of a wrapper is.
 
-    3 in an article, 2 in an article within an element named like boilerplate,
-    1 elsewhere, 0 for boilerplate.
-    """
-    slots: dict[tuple[str, ...], int] = {}
-
-    def visit(node: list, path: tuple[str, ...], level: int) -> None:
-        slots[path] = int(not _fixed(node) and 2 * node[LINKED] <= node[CHARS]) if level == 1 else level
-        for name, part in node[PARTS].items():
-            tag, _, mark = name.partition(" ")
-            inner = level
-            if mark == "+":
-                inner = max(level, 3 if level == 1 else 2)
-            elif mark == "-" and not (level > 1 and tag == "header"):
-                if tag != "form" or level > 1:
-                    continue
-                inner = 0  # some sites put the whole page into a form
-            elif (mark[:1] == "-" or (mark and level > 1)) and _is_boilerplate(part, mark, many):
-                if level > 1:
-                    continue
-                inner = 0
-            visit(part, (*path, name), inner)
+def places(left: Sequence[Node], right: Sequence[Node]) -> list[int | None]:
+    """For each node of ``right`` the node of ``left`` that it continues; None for new ones.
 
-    root = json.loads(wrapper)
-    many = len(_different(_inside(root))) >= TEMPLATE_PAGES
-    visit(root, (), 1)
-    return slots
+    Equal texts hold both sides together.  Between them, runs of elements of the
+    same name are aligned in order.  What is left over repeats an element of its
+    name there, if that one's text changes, and is new otherwise.
+    """
+    out: list[int | None] = [None] * len(right)
+    i = j = 0
+    for to_i, to_j in [*_anchors(left, right), (len(left), len(right))]:
+        if i < to_i and j < to_j:
+            ours, theirs = _runs(left, i, to_i), _runs(right, j, to_j)
+            names = [n for n, _ in ours], [n for n, _ in theirs]
+            same = [(0, 0, len(ours))] if names[0] == names[1] else SequenceMatcher(None, *names, autojunk=False).get_matching_blocks()
+            for a, b, size in same:
+                for k in range(size):
+                    for x, y in zip(ours[a + k][1], theirs[b + k][1]):
+                        out[y] = x
+            changing = {left[x].name: x for x in range(i, to_i) if left[x].text == "*"}
+            changing |= {left[x].name: x for y, x in enumerate(out[j:to_j], j) if x is not None and left[x].text != right[y].text}
+            for y in range(j, to_j):
+                if out[y] is None:
+                    out[y] = changing.get(right[y].name)
+        if to_j < len(right):
+            out[to_j] = to_i
+        i, j = to_i + 1, to_j + 1
+    return out
 
 
-def _fixed(node: list) -> bool:
-    """Whether a node's text is part of the template: the same on enough different pages that have it."""
-    return node[TEXT] not in (None, "*") and len(node[DIFFERENT]) >= TEMPLATE_PAGES
+def align(wrapper: Node, page: Node) -> Node:
+    """Widen ``wrapper`` to the least expression that also covers ``page``, a page or another wrapper."""
+    todo = [(wrapper, page, False)]
+    while todo:
+        ours, theirs, again = todo.pop()
+        added: dict[int, list[Node]] = {}
+        used: set[int] = set()
+        last = 0
+        for k, part in zip(places(ours.parts, theirs.parts), theirs.parts):
+            if k is None:
+                added.setdefault(last, []).append(part)
+            else:
+                todo.append((ours.parts[k], part, k in used))
+                used.add(k)
+                last = max(last, k + 1)
+        if added:
+            ours.parts = [n for k in range(len(ours.parts) + 1) for n in (*added.get(k, ()), *ours.parts[k:k + 1])]
+        ours.pages = max(ours.pages, theirs.pages) if again else ours.pages + theirs.pages
+        ours.repeated |= theirs.repeated or again
+        ours.text = ours.text if ours.text == theirs.text else "*"
+        ours.chars += theirs.chars
+        ours.linked += theirs.linked
+        ours.different = tuple(sorted({*ours.different, *theirs.different})[:2])
+    return wrapper
+
+
+def expression(wrapper: Node) -> str:
+    """The wrapper as text: ``#`` is a text slot, ``=`` text of the template, ``?`` optional and ``+`` repeated."""
+    out: list[str] = []
+    todo: list = [(part, wrapper.pages) for part in reversed(wrapper.parts)]
+    while todo:
+        entry = todo.pop()
+        if isinstance(entry, str):
+            out.append(entry)
+            continue
+        node, pages = entry
+        end = "+" * node.repeated + "?" * (node.pages < pages)
+        if node.name == "#":
+            out.append(("#" if node.text == "*" else "=") + end)
+        else:
+            out.append(f"<{node.name.partition(' ')[0]}>")
+            todo += [f"</>{end}", *((part, node.pages) for part in reversed(node.parts))]
+    return "".join(out)
 
 
-def _inside(node: list) -> list[list]:
-    """A node and all below it."""
-    nodes = [node]
-    for part in nodes:
-        nodes.extend(part[PARTS].values())
-    return nodes
+def to_json(wrapper: Node) -> str:
+    """All nodes in page order, each with its number of parts, so that depth has no limit."""
+    return json.dumps([[n.name, n.pages, n.repeated, n.text, n.chars, n.linked, n.different, len(n.parts)] for n in wrapper.all()],
+                      separators=(",", ":"))
 
 
-def _different(nodes: list[list]) -> set[int]:
-    """Different pages with text in any of the nodes; exact below ``TEMPLATE_PAGES``."""
-    return {page for n in nodes for page in n[DIFFERENT]}
+def from_json(text: str) -> Node:
+    top = Node("")
+    waiting = [[top, 1]]
+    for name, pages, repeated, mark, chars, linked, different, size in json.loads(text):
+        node = Node(name, pages, repeated, mark, chars, linked, tuple(different))
+        waiting[-1][0].parts.append(node)
+        waiting[-1][1] -= 1
+        while waiting and not waiting[-1][1]:
+            waiting.pop()
+        if size:
+            waiting.append([node, size])
+    return top.parts[0]
 
 
-def _is_boilerplate(node: list, mark: str, many: bool) -> bool:
-    """Whether an element is what its name says.
+def _judge(wrapper: Node) -> Node:
+    """Set the ``level`` of each node: how likely its text is main text.
 
-    A name that only contains a listed word needs proof: mostly links, or text
-    that never changes.  A listed name holds unless a single page of ``many``
-    has the element, as then it is no part of the template.
+    3 in an article, 2 in an article within an element named like boilerplate,
+    1 elsewhere, 0 for boilerplate and -1 for all that it holds.  Text is part of the
+    template if it is the same on different pages and on half of those that
+    have the element around it.  Where pages hardly differ they are copies of
+    each other, which show nothing about a template.
     """
-    inside = _inside(node)
-    if 2 * sum(n[LINKED] for n in inside) > sum(n[CHARS] for n in inside):
-        return True
-    if all(n[TEXT] is None or _fixed(n) for n in inside):
-        return True
-    return mark[0] == "-" and not (many and len(_different(inside)) == 1)
+    nodes = wrapper.all()
+    changed = sum(n.chars for n in nodes if n.name == "#" and n.text == "*")
+    telling = 4 * changed >= wrapper.chars
+
+    def fixed(node: Node, around: int) -> bool:
+        return telling and node.text != "*" and len(node.different) > 1 and 2 * node.pages >= around
+
+    def boilerplate(node: Node, mark: str, around: int) -> bool:
+        """Whether an element is what its name says; a name that only contains a listed word needs proof."""
+        if 2 * node.linked > node.chars or fixed(node, around) or mark[1:] in COMMENTS and mark[0] == "-":
+            return True
+        # What a single page has is no part of the template, whatever its name.
+        return mark[0] == "-" and not (len(node.different) == 1 and 5 * node.pages <= wrapper.pages)
+
+    wrapper.level = 1
+    for node in nodes:
+        for part in node.parts:
+            tag, _, mark = part.name.partition(" ")
+            level = node.level
+            if level < 0:
+                pass
+            elif tag == "#":
+                if level == 1 and (fixed(part, node.pages) or 2 * part.linked > part.chars):
+                    level = 0
+            elif mark == "+":
+                level = max(level, 3 if level == 1 else 2)
+            elif mark == "-" and not (level > 1 and tag == "header"):
+                level = 0 if tag == "form" and level < 2 else -1  # some sites put the whole page into a form
+            elif (mark[:1] == "-" or (mark and level > 1)) and boilerplate(part, mark, node.pages):
+                level = -1 if level > 1 else 0
+            part.level = level
+    return wrapper
+
+
+@lru_cache(maxsize=256)
+def _judged(wrapper: str) -> Node:
+    return _judge(from_json(wrapper))
 
 
 def main_text(page: str, wrapper: str) -> str:
@@ -264,23 +368,32 @@ def main_text(page: str, wrapper: str) -> str:
     Without an article outside of elements named like boilerplate, the longer
     of the other texts counts: the article inside one, or the text elsewhere.
     """
-    slots = _slots(wrapper)
-    blocks = [(slots.get(path, 0), text) for path, text, _ in page_blocks(page)]
-    chars = [sum(len(text) for level, text in blocks if level == k) for k in range(4)]
+    root, blocks = page_tree(page)
+    todo = [(_judged(wrapper), root)]
+    while todo:
+        ours, theirs = todo.pop()
+        theirs.level = ours.level
+        for k, part in zip(places(ours.parts, theirs.parts), theirs.parts):
+            if k is None:
+                for node in part.all():
+                    node.level = ours.level
+            else:
+                todo.append((ours.parts[k], part))
+    chars = [sum(leaf.chars for leaf, _ in blocks if leaf.level == k) for k in range(4)]
     best = 3 if chars[3] else 2 if chars[2] > chars[1] else 1
-    return "\n".join(text for level, text in blocks if level == best)
+    return "\n".join(text for leaf, text in blocks if leaf.level == best)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each key; the last column holds wrappers."""
-    found: dict[tuple, list] = {}
+    found: dict[tuple, Node] = {}
     for batch in batches:
         for *key, wrapper in zip(*(c.to_pylist() for c in batch.columns)):
-            node = json.loads(wrapper)
+            node = from_json(wrapper)
             found[tuple(key)] = align(found[tuple(key)], node) if tuple(key) in found else node
     columns = [*zip(*found)] if found else [()] * (len(names) - 1)
     types = [pa.string(), *[pa.int64()] * (len(names) - 2), pa.string()]
-    values = [*columns, [json.dumps(w, separators=(",", ":")) for w in found.values()]]
+    values = [*columns, [to_json(w) for w in found.values()]]
     yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
 
 
@@ -297,11 +410,11 @@ def infer_wrappers(pages: DataFrame, site_col: str, html_col: str) -> DataFrame:
         for batch in batches:
             found: dict = {}
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                node = page_wrapper(page.as_py() or "")
+                node = page_tree(page.as_py() or "")[0]
                 found[site] = align(found[site], node) if site in found else node
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.string()), pa.array([part] * len(found), pa.int64()),
-                 pa.array([json.dumps(w, separators=(",", ":")) for w in found.values()], pa.string())], names)
+                 pa.array([to_json(w) for w in found.values()], pa.string())], names)
 
     schema = "site string, part bigint, wrapper string"
     partial = pages.select(site_col, html_col).mapInArrow(fold, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabularis.operators.persist import written
 from tabularis.sources import read_table
 
 #: A line on more than this share of a site's distinct pages is boilerplate.
@@ -82,9 +83,12 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     of lines taken out.  A text of nothing but boilerplate becomes empty, a null
     text stays null, blank lines stay, and rows without a site form a site of
     their own.  Lines are compared without leading and trailing spaces, by a
-    64-bit hash.
+    64-bit hash.  A column that is already named ``removed_col`` is replaced.
     """
-    bad = site_boilerplate(docs, site_col, text_col, ratio, least_pages)
+    if removed_col:
+        docs = docs.drop(removed_col)
+    # As a table of known size, so that Spark need not move the texts when it is small.
+    bad = written(site_boilerplate(docs, site_col, text_col, ratio, least_pages), "boilerplate")
     site, marks = "__site_of_lines", "__boilerplate_lines"
     joined = docs.join(bad.select(F.col("site").alias(site), F.col("boilerplate").alias(marks)),
                        docs[site_col].eqNullSafe(F.col(site)), "left")

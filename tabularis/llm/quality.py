@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabularis.operators.persist import frozen, written
+from tabularis.operators.persist import written
 from tabularis.sources import read_table
 
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -39,6 +39,10 @@ FEATURES = {
 }
 
 
+#: Columns that the verdict adds.
+ADDED = ["word_chars", "n_symbols", "n_words", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
+
+
 def text_statistics(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with word, symbol, line and repetition counts in place of the text.
 
@@ -120,8 +124,7 @@ def _factored(moments: DataFrame, names: list[str]) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame, features: dict[str, float], core: float = CORE, steps: int = STEPS,
-                     least_group: int = LEAST_GROUP, median_distance: float = MEDIAN_DISTANCE,
-                     few_groups: bool = False) -> DataFrame:
+                     least_group: int = LEAST_GROUP, median_distance: float = MEDIAN_DISTANCE) -> DataFrame:
     """Minimum-covariance-determinant estimate of each ``group`` of ``rows``.
 
     Starts from medians and median deviations.  Each step takes the ``core``
@@ -131,32 +134,31 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
     the same for nearly all rows stays usable.  ``scale`` brings the median
     distance to that of a normal distribution, if it is above it.  All sums are
     partial before they are shuffled, so a group may hold any share of the rows.
-    With ``few_groups`` the estimates are sent to every task instead of moving
-    the rows.
+    Estimates are tables of known size: Spark sends them to every task, if they
+    are few, instead of moving the rows.
     """
-    sent = F.broadcast if few_groups else lambda table: table
     names, floors = list(features), list(features.values())
     middle = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in names))
-    middle = middle.where(F.col("n") >= least_group).drop("n")
-    spread = rows.join(sent(middle), "group").groupBy("group").agg(
+    middle = written(middle.where(F.col("n") >= least_group).drop("n"), "medians")
+    spread = rows.join(middle, "group").groupBy("group").agg(
         *(F.first(f"m_{n}").alias(f"m_{n}") for n in names),
         *(F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{n}")), 0.5).alias(f"d_{n}") for n in names))
     start = spread.select("group", *(f"m_{n}" for n in names), *(
         ((1.4826 * F.col(f"d_{names[i]}")) ** 2 + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
         for i in range(len(names)) for j in range(i + 1)))
-    state = frozen(_factored(start, names))
+    state = written(_factored(start, names), "estimates")
     for _ in range(steps):
-        near = _distance(rows, sent(state), names)
-        edge = near.groupBy("group").agg(F.percentile_approx("distance", core).alias("edge"))
-        inner = near.join(sent(edge), "group").where("distance <= edge")
+        near = _distance(rows, state, names)
+        edge = written(near.groupBy("group").agg(F.percentile_approx("distance", core).alias("edge")), "edges")
+        inner = near.join(edge, "group").where("distance <= edge")
         moments = inner.groupBy("group").agg(
             *(F.avg(n).alias(f"m_{n}") for n in names),
             *((F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i in range(len(names)) for j in range(i + 1)))
-        state = frozen(_factored(moments, names))
-    scale = _distance(rows, sent(state), names).groupBy("group").agg(
+        state = written(_factored(moments, names), "estimates")
+    scale = _distance(rows, state, names).groupBy("group").agg(
         F.greatest(F.percentile_approx("distance", 0.5) / median_distance, F.lit(1.0)).alias("scale"))
-    return frozen(state.join(scale, "group"))
+    return written(state.join(scale, "group"), "estimates")
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -166,24 +168,28 @@ def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str
     group columns form groups of their own.  Texts of groups with fewer than
     ``LEAST_GROUP`` such texts are judged by the estimate of the first group
     column, then of all texts.  Only a table with fewer such texts in all gives
-    no distances.  Every row stays, repeated rows too.
+    no distances.  Every row stays, repeated rows too, and columns that already
+    have one of the ``ADDED`` names are replaced.
     """
     # From the group itself to all texts.
-    groups = [F.to_json(F.array(*(F.col(c).cast("string") for c in group_cols[:k]))) for k in range(len(group_cols), 0, -1)]
+    groups = [F.to_json(F.array(*(F.col("__row")[c].cast("string") for c in group_cols[:k]))) for k in range(len(group_cols), 0, -1)]
     groups.append(F.lit("[]"))
-    known = written(text_statistics(docs, text_col).withColumn("base_failed", base_failed()), "statistics")
+    kept = [c for c in docs.columns if c not in (text_col, *ADDED)]
+    # The caller's columns travel as one, so that their names cannot clash with those used here.
+    apart = docs.select(F.struct(*kept).alias("__row"), F.col(text_col).alias("text"))
+    known = written(text_statistics(apart, "text").withColumn("base_failed", base_failed()), "statistics")
     rows = known.withColumns({n: F.when(~F.col("base_failed"), make()) for n, (make, _) in FEATURES.items()})
     features = {n: floor for n, (_, floor) in FEATURES.items()}
     usable = rows.where("NOT base_failed")
     own = robust_estimates(usable.select(groups[0].alias("group"), *features), features)
-    wider = robust_estimates(usable.select(F.explode(F.array(*groups[1:])).alias("group"), *features), features, few_groups=True)
+    wider = robust_estimates(usable.select(F.explode(F.array(*groups[1:])).alias("group"), *features), features)
     judged = _distance(rows.withColumn("group", groups[0]), own, list(features), "scale")
     for group in groups[1:]:
         nearer = judged.withColumnRenamed("distance", "__nearer").withColumn("group", group)
-        judged = _distance(nearer, F.broadcast(wider), list(features), "scale").withColumn(
+        judged = _distance(nearer, wider, list(features), "scale").withColumn(
             "distance", F.coalesce("__nearer", "distance")).drop("__nearer")
     far = F.coalesce(F.col("distance") > MOST_DISTANCE, F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("group", *features)
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).select(*(F.col("__row")[c].alias(c) for c in kept), *ADDED)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,6 @@ from tabularis.sources import read_table
 
 #: Labelled rows that the model is fitted on, at most; those of the lowest hash.
 MAX_TRAINING_ROWS = 8000
-#: Insult stems that the lexicon holds, at most; the best supported.
-MAX_STEMS = 500
 STEM_LENGTHS = range(3, 9)
 #: A document with this score or more is toxic.
 THRESHOLD = 0.3
@@ -38,8 +36,11 @@ NEGATIONS = frozenset("not no never nobody isn aren don nicht kein keine nie nie
                       "jamás ningún tampoco".split())
 REPORTS = frozenset("said says called calls wrote told claimed sagte sagt nannte schrieb dit disait appelé écrit "
                     "dijo dice llamó escribió".split())
-THREATS = frozenset("kill murder hurt shoot stab strangle töten umbringen erschießen verprügeln tuer frapper égorger "
-                    "matar golpear apuñalar".split())
+THREATS = frozenset("kill kills killed killing murder murders murdered murdering hurt hurts hurting shoot shoots shot shooting "
+                    "stab stabs stabbed stabbing strangle strangles strangled strangling beat beats beating "
+                    "töten töte tötet tötete getötet umbringen umbringe umbringt umgebracht erschießen erschieße erschießt erschossen "
+                    "verprügeln verprügle verprügelt tuer tue tues tuerai tué tuée frapper frappe frapperai frappé égorger égorge égorgé "
+                    "matar mato mata mataré matado golpear golpeo golpea golpearé apuñalar apuñalo apuñala apuñalaré".split())
 
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”«»]")
 CLAUSE_END = re.compile(r"[.!?;:,\n]")
@@ -185,7 +186,8 @@ def _insult_stems(sample: DataFrame, toxic_rate: float) -> dict[str, float]:
     Support is the lesser of the number of different toxic texts and that of
     different preceding words, so that neither a word that one long text
     repeats nor one in many copies of a toxic text passes for an insult.  Of
-    stems with about the same support, the longest stays.
+    stems with about the same support, the longest stays.  The labelled sample
+    bounds their number.
     """
     counts = sample.mapInArrow(_stem_counts, "stem string, context bigint, row bigint, clean bigint").groupBy("stem").agg(
         F.least(F.count_distinct("context"), F.count_distinct("row")).alias("toxic"), F.sum("clean").alias("clean"))
@@ -194,13 +196,13 @@ def _insult_stems(sample: DataFrame, toxic_rate: float) -> dict[str, float]:
         counts.where(precision >= 0.8)
         .withColumn("gain", F.col("toxic") * F.log(precision / toxic_rate))
         .where("gain >= 12")
-        .orderBy(F.desc("gain"), "stem").limit(MAX_STEMS * len(STEM_LENGTHS)).collect()
+        .collect()
     )
     support = {r.stem: r.toxic for r in strong}
     longer = {s[:n] for s in support for n in STEM_LENGTHS if n < len(s) and support.get(s[:n], 0) <= 1.1 * support[s]}
     stems: dict[str, float] = {}
-    for row in sorted(strong, key=lambda r: len(r.stem)):
-        if row.stem not in longer and not any(row.stem[:n] in stems for n in STEM_LENGTHS) and len(stems) < MAX_STEMS:
+    for row in sorted(strong, key=lambda r: (len(r.stem), r.stem)):
+        if row.stem not in longer and not any(row.stem[:n] in stems for n in STEM_LENGTHS):
             stems[row.stem] = (row.toxic + toxic_rate) / (row.toxic + row.clean + 1)
     return stems
 
@@ -247,7 +249,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with a score from 0 to 1 for each row; empty and null texts get the unmatched score."""
+    """``docs`` with a score from 0 to 1 for each row; empty and null texts get the unmatched score.
+
+    A column that is already named ``score_col`` is replaced.
+    """
+    docs = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

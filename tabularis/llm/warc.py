@@ -13,6 +13,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -31,7 +32,7 @@ DICTIONARY_BYTES = 16 << 10
 #: Bytes of the archive's first records that its dictionary is trained on, at most.
 TRAINING_BYTES = 1 << 20
 ID_PREFIX = "urn:record:"
-RECORD = ("record_id string, url string, record_type string, refers_to string, "
+RECORD = ("record_id string, url string, date string, record_type string, refers_to string, "
           "payload_digest string, payload_bytes bigint, payload binary")
 
 
@@ -55,6 +56,7 @@ def _record(row: dict) -> bytes:
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
         ("WARC-Record-ID", f"<{ID_PREFIX}{row['record_id']}>"),
+        ("WARC-Date", row["date"]),
         ("WARC-Target-URI", url),
         ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
         ("Content-Type", "application/http; msgtype=response"),
@@ -90,26 +92,40 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _parse(record: bytes) -> dict:
-    """The row of a decoded record, after its headers, lengths and digest have been checked."""
+    """The row of a decoded record, after its headers, lengths and digest have been checked.
+
+    The payload is what follows the HTTP header, or the whole block of records
+    that hold no HTTP message, such as ``warcinfo``.
+    """
     head, blank, rest = record.partition(b"\r\n\r\n")
     if not blank or not head.startswith(b"WARC/1."):
         raise WarcError("a record does not start with a WARC header")
     fields = _fields(head)
-    missing = {"warc-type", "warc-record-id", "content-length", "warc-payload-digest"} - fields.keys()
+    missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
     if missing:
         raise WarcError(f"a record has no {', '.join(sorted(missing))}")
-    length = int(fields["content-length"])
-    if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise WarcError(f"{fields['warc-record-id']}: the block does not have the {length} bytes it names")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size, digest = int(_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
-    revisit = fields["warc-type"] == "revisit"
-    if not revisit and (len(payload) != size or payload_digest(payload) != digest):
-        raise WarcError(f"{fields['warc-record-id']}: the payload does not match its length and digest")
+    name, length = fields["warc-record-id"], _length(fields["content-length"])
+    if length is None or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
+        raise WarcError(f"{name}: the block does not have the {length} bytes it names")
+    payload, size = rest[:length], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = _length(_fields(http).get("content-length"))
+    revisit, digest = fields["warc-type"] == "revisit", fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if not revisit:
+        own = payload_digest(payload)
+        # Digests by other algorithms carry their own prefix and are passed on.
+        if size not in (None, len(payload)) or (digest and ":" not in digest and digest != own):
+            raise WarcError(f"{name}: the payload does not match its length and digest")
+        size, digest = len(payload), digest or own
     plain = lambda v: v and v.strip("<>").removeprefix(ID_PREFIX)
-    return {"record_id": plain(fields["warc-record-id"]), "url": fields.get("warc-target-uri"),
+    return {"record_id": plain(name), "url": fields.get("warc-target-uri"), "date": fields["warc-date"],
             "record_type": fields["warc-type"], "refers_to": plain(fields.get("warc-refers-to")),
-            "payload_digest": digest, "payload_bytes": size, "payload": None if revisit else payload}
+            "payload_digest": digest or None, "payload_bytes": size, "payload": None if revisit else payload}
+
+
+def _length(text: str | None) -> int | None:
+    return int(text) if text and text.isdecimal() else None
 
 
 def read_archive(content: bytes) -> Iterator[dict]:
@@ -155,7 +171,13 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes:
 
 
 def to_archives(records: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Pack ``record_id``, ``url``, ``refers_to`` and binary ``payload`` into archives (``content``)."""
+    """Pack ``record_id``, ``url``, ``refers_to`` and binary ``payload`` into archives (``content``).
+
+    ``date`` says when a payload was fetched (a UTC time as text, such as
+    2024-05-01T12:00:00Z); without such a column it is the time of this call.
+    """
+    if "date" not in records.columns:
+        records = records.withColumn("date", F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -169,12 +191,12 @@ def to_archives(records: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataF
         if held:
             yield pa.RecordBatch.from_arrays([pa.array([write_archive(held)], pa.binary())], ["content"])
 
-    return records.select("record_id", "url", "refers_to", "payload").mapInArrow(run, "content binary")
+    return records.select("record_id", "url", "date", "refers_to", "payload").mapInArrow(run, "content binary")
 
 
 def from_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives in column ``content``; raises WarcError on a broken one."""
-    names = ["record_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
+    names = ["record_id", "url", "date", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
     schema = pa.schema([(n, {"payload_bytes": pa.int64(), "payload": pa.binary()}.get(n, pa.string())) for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,18 @@
 """Archives, page text, near duplicates, quotations and packing."""
 
+import base64
+import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tabularis.llm.html_text import align, expression, extract_text, page_wrapper
+from tabularis.llm.html_text import align, expression, extract_text, from_json, page_tree, to_json
 from tabularis.llm.packing import VOCABULARY, pack_documents, plan_sequences, solve_patterns
-from tabularis.llm.quotations import build_conversations
+from tabularis.llm.quotations import build_conversations, mail_conversations
 from tabularis.llm.simhash import fingerprint, near_duplicates
 from tabularis.llm.warc import WarcError, archived_pages, read_archive, write_archive, _record
 from tests.conftest import folder
@@ -17,8 +20,9 @@ from tests.llm.conftest import prose
 
 
 def test_archive_round_trip_and_checks():
-    rows = [{"record_id": str(k), "url": f"http://a/\r\nX: {k}", "refers_to": None, "payload": prose(60, k).encode()}
-            for k in range(300)] + [{"record_id": "r", "url": None, "refers_to": "5", "payload": b""}]
+    date = "2024-05-01T12:00:00Z"
+    rows = [{"record_id": str(k), "url": f"http://a/\r\nX: {k}", "date": date, "refers_to": None, "payload": prose(60, k).encode()}
+            for k in range(300)] + [{"record_id": "r", "url": None, "date": date, "refers_to": "5", "payload": b""}]
     content = write_archive([_record(r) for r in rows])
     assert content.startswith(b"\x5d\x2a\x4d\x18")
     back = list(read_archive(content))
@@ -32,6 +36,20 @@ def test_archive_round_trip_and_checks():
     assert list(read_archive(b"")) == []
 
 
+def test_records_of_other_writers_are_read():
+    """An archive as crawlers write it, made up for the test: warcinfo, request, and a response without a length."""
+    def record(kind, content_type, block):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{kind}>\r\nWARC-Date: 2024-05-01T12:00:00Z\r\n"
+                f"Content-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+    records = [record("warcinfo", "application/warc-fields", b"software: test\r\n"),
+               record("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+               record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>page</p>")]
+    got = [(r["record_type"], r["payload"], r["payload_bytes"]) for r in read_archive(write_archive(records))]
+    assert got == [("warcinfo", b"software: test\r\n", 16), ("request", b"", 0), ("response", b"<p>page</p>", 11)]
+    with pytest.raises(WarcError):
+        list(read_archive(write_archive([records[0].replace(b"WARC-Date", b"Date")])))
+
+
 def test_archived_pages_point_to_the_largest_equal_page(spark):
     pages = {r.page_id: r.html or "" for r in spark.read.parquet(folder("odd") + "/pages.parquet").collect()}
     largest = {}
@@ -40,13 +58,49 @@ def test_archived_pages_point_to_the_largest_equal_page(spark):
     for r in archived_pages(spark, folder("odd")).collect():
         other = largest[pages[r.page_id]]
         assert r.refers_to == (None if other == r.page_id else other)
-        assert r.payload_bytes == len(pages[r.page_id].encode())
-
-
-def test_wrapper_of_two_pages():
-    left = page_wrapper("<body><nav><a href=x>Home</a></nav><article><p>one<p>two</article></body>")
-    right = page_wrapper("<body><nav><a href=x>Home</a></nav><article><h2>t</h2><p>one</article></body>")
-    assert expression(align(left, right)) == "<body><nav>=</><article><h2>=</>?<p>#</>+</></>"
+        assert r.record_type == ("response" if r.refers_to is None else "revisit")
+        page = pages[r.page_id].encode()
+        assert (r.payload_bytes, r.payload_digest) == (len(page), base64.b32encode(hashlib.sha1(page).digest()).decode())
+
+
+def wrapper(*pages):
+    first, *rest = (page_tree(p)[0] for p in pages)
+    for page in rest:
+        align(first, page)
+    assert to_json(from_json(to_json(first))) == to_json(first)
+    return expression(first)
+
+
+def test_wrappers_keep_the_order_of_siblings():
+    nav = "<nav><a href=x>Home</a></nav>"
+    assert wrapper(f"<body>{nav}<article><p>one<p>two</article></body>", f"<body>{nav}<article><h2>t</h2><p>one</article></body>") == (
+        "<body><nav>=</><article><h2>=</>?<p>=</><p>=</>?</></>")
+    assert wrapper("<div>Site</div><div>a</div><div>(c)</div>", "<div>Site</div><div>b</div><div>c</div><div>(c)</div>") == (
+        "<div>=</><div>#</>+<div>=</>")
+
+
+def test_changing_text_without_any_names(spark):
+    """What a page says is found by comparison alone: random pages made up for the test between template texts."""
+    rng, rows, want = random.Random(5), [], {}
+    for site in range(6):
+        top, end = [f"Site {site}", "Read the news every day"], [f"Imprint of {site}", "All rights reserved"]
+        for k in range(8):
+            story = [f"Story {site} {k} {n} " + prose(12, rng.randrange(99)) for n in range(rng.randrange(1, 6))]
+            tags = [rng.choice(["div", "p"]) if n else "div" for n in range(len(story))]
+            body = [*((t, "div") for t in top), *zip(story, tags), *((t, "div") for t in end)]
+            rows.append((site * 10 + k, f"http://s{site}/", "".join(f"<{tag}>{text}</{tag}>" for text, tag in body)))
+            want[site * 10 + k] = "\n".join(story)
+    got = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5)).collect()
+    assert {r.page_id: r.main_text for r in got} == want
+
+
+def test_deep_pages_quoted_brackets_comments_and_adverts(spark):
+    deep = "<div>" * 5000 + "deep" + "</div>" * 5000
+    pages = ["<p title='a > b'>next", "<article><p>Text</p><ol class='comment-list'><li>nice</li></ol></article>",
+             "<article><p>Text <span class=\"advert\">Buy <span>now</span></span> goes on</p></article>", deep, f'{deep}<p title="open>x']
+    rows = [(k, f"http://h{min(k, 3)}/", page) for k, page in enumerate(pages)]
+    got = {r.page_id: r.main_text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {0: "next", 1: "Text", 2: "Text goes on", 3: "deep", 4: 'deep\nx'}
 
 
 def test_main_text(spark):
@@ -116,6 +170,32 @@ def test_deeper_quotations_tell_writers_of_the_same_text_apart(spark):
         1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2), 7: (3, 5), 8: (3, 7)}
 
 
+def test_quotations_without_marks(spark):
+    """Below a divider, with new line breaks, or repeated in other case; footers are no quotations.  Made up for the test."""
+    footer = "\n\nPlease delete this note if it reached you by mistake."
+    long = "The blue boat leaves the harbour early on Monday. Nobody has checked its engine since last spring."
+    rows = [(1, long + footer), (2, "Then somebody has to look at it." + footer + f"\n-----Original message-----\n{long}"),
+            (3, "So be it.\n> The blue boat leaves the harbour early\n> on Monday. Nobody has checked its\n> engine since last spring." + footer),
+            (4, "Well then. the blue boat  LEAVES the harbour early on monday. I will be there." + footer)]
+    rows += [(k, f"Unrelated note number {k} about something." + footer) for k in range(5, 15)]
+    got = {r.message_id: r for r in build_conversations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    assert {k: r.parent_id for k, r in got.items()} == {1: None, 2: 1, 3: 1, 4: 1, **dict.fromkeys(range(5, 15))}
+    assert got[2].text == "Then somebody has to look at it." + footer
+    assert got[4].text.split() == ("Well then. I will be there." + footer).split()
+
+
+def test_mail_threads_are_found_again(spark):
+    """Links stay within threads, and most messages that quote something are linked."""
+    truth = {r.message_id: r for r in spark.read.parquet(folder("sf0.1") + "/site_messages.parquet").collect()}
+    got = mail_conversations(spark, folder("sf0.1")).collect()
+    assert sorted(r.message_id for r in got) == sorted(truth)
+    linked = [r for r in got if r.parent_id is not None]
+    right = sum(truth[r.message_id].thread_id == truth[r.parent_id].thread_id for r in linked)
+    marked = [r for r in got if "\n> " in "\n" + (truth[r.message_id].text or "")]
+    assert right >= 0.99 * len(linked)
+    assert sum(r.parent_id is not None for r in marked) >= 0.95 * len(marked)
+
+
 def test_plan_uses_every_piece_once():
     histogram = {k: 1 + k * k % 40 for k in range(1, 129)}
     used = dict.fromkeys(histogram, 0)

@@ -89,13 +89,14 @@ def test_quality_judges_small_groups_by_their_language_or_all_texts(spark):
 
 
 def test_leaks_with_edits(spark, empty_docs):
-    items = [(1, prose(30)), (2, prose(25, 50)), (3, "short"), (4, None)]
+    items = [(1, prose(30)), (2, prose(25, 50)), (3, "short"), (4, None), (5, "twenty byte question")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     edited = items[0][1].upper().replace("RIVER", "RVER").replace(" ", "\n", 3)
     docs = spark.createDataFrame([(1, "intro " + items[0][1]), (2, f"x {edited} y"), (3, prose(300, 20)), (4, None), (5, ""),
-                                  (6, items[1][1]), (6, items[1][1]), (7, items[0][1][:90])], "doc_id bigint, text string")
+                                  (6, items[1][1]), (6, items[1][1]), (7, items[0][1][:90]), (8, "a short text"), (9, " Short\n"),
+                                  (10, "so: Twenty byte question?"), (11, "twenty byte questoin")], "doc_id bigint, text string")
     found = sorted((r.doc_id, r.item_id, r.start) for r in find_leaks(docs, benchmark).collect())
-    assert [f for f in found if f[0] != 3] == [(1, 1, 6), (2, 1, 2), (6, 2, 0), (6, 2, 0)]
+    assert [f for f in found if f[0] != 3] == [(1, 1, 6), (2, 1, 2), (6, 2, 0), (6, 2, 0), (9, 3, 1), (10, 5, 4)]
     assert find_leaks(empty_docs, benchmark).collect() == []
 
 
@@ -109,3 +110,45 @@ def test_leaks_cut_short_at_the_edges_of_a_document(spark):
     assert sorted((r.doc_id, r.start, r.end, r.edits) for r in found) == [
         (0, 0, len(early), 1), (1, 0, len(early), 1), (2, 0, len(item) - 3, 3),
         (3, at, len(texts[3]), 1), (4, at, len(texts[4]), 3)]
+
+
+def test_leaks_match_brute_force(spark):
+    """Every item with few edits is found; the least edits come from a plain alignment over the whole text."""
+    rng = random.Random(4)
+    items = [prose(20 + k, 7 * k) for k in range(12)]
+    texts = []
+    for k in range(40):
+        item = list(items[k % 12])
+        for _ in range(k % 9):
+            at = rng.randrange(len(item))
+            item[at:at + 1] = rng.choice([[], ["x"], [item[at], "y"]])
+        texts.append(f"{rng.random()} {''.join(item)} {rng.random()}")
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                       spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    edits = {(r.doc_id, r.item_id): r.edits for r in found}
+
+    def least(item, text):
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            before, row = row, [i]
+            for j, b in enumerate(text, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+        return min(row)
+
+    for k, text in enumerate(texts):
+        item = items[k % 12]
+        assert edits.get((k, k % 12)) == (n if (n := least(item.lower(), text.lower())) <= min(len(item) // 20, (len(item) - 16) // 16) else None)
+
+
+def test_threats_count_in_any_form(spark, empty_docs):
+    model = fit_toxicity(empty_docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert model.score("He was killing you.") >= 0.3 > model.score("He was not killing you.")  # made up for the test
+
+
+def test_added_columns_replace_those_of_the_same_name(spark, empty_docs):
+    docs = spark.createDataFrame([(k, f"menu\n{prose(60, k)}", "en", "s", 1, 2, "mine") for k in range(4)],
+                                 "doc_id bigint, text string, lang string, source string, score int, removed int, `group` string")
+    model = fit_toxicity(empty_docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert {r.score for r in score_toxicity(docs, model).collect()} == {model.unmatched}
+    assert {r.removed for r in drop_boilerplate_lines(docs, removed_col="removed").collect()} == {1}
+    assert {(r.group, r.removed) for r in judge_quality(docs).collect()} == {("mine", 2)}
