@@ -62,9 +62,9 @@ def _passages(lines: Column) -> Column:
     sentences = F.flatten(F.transform(F.concat(texts, whole), lambda x: F.split(x, SENTENCE_END)))
 
     def hashed(passages: Column, least: int) -> Column:
-        return F.filter(F.transform(passages, lambda x: F.struct(
-            F.xxhash64(_normal(x)).alias("hash"), F.length(_normal(x)).alias("chars"), F.trim(x).alias("text"))),
-            lambda x: x["chars"] >= least)
+        normal = F.transform(passages, lambda x: F.struct(_normal(x).alias("normal"), F.trim(x).alias("text")))
+        return F.transform(F.filter(normal, lambda x: F.length(x["normal"]) >= least), lambda x: F.struct(
+            F.xxhash64(x["normal"]).alias("hash"), F.length(x["normal"]).alias("chars"), x["text"].alias("text")))
 
     return F.array_distinct(F.concat(hashed(whole, 1), hashed(sentences, LEAST_CHARS)))
 
