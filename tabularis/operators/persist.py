@@ -6,10 +6,14 @@ import re
 import tempfile
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders to remove at the end of the running ``temporary_tables`` block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the session names for intermediate tables.
@@ -36,6 +40,34 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for an intermediate table, removed by the ``temporary_tables`` block around it."""
+    path = new_folder(spark, name)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove the intermediate tables of the jobs in this block when it ends.
+
+    Results are lazy and read those tables, so write or collect them inside
+    the block.  Tables that jobs write as their output stay, and so does all
+    that was there before.  Without a block, intermediate tables are kept.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def written(df: DataFrame, name: str, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet and return the written table.
 
@@ -44,7 +76,7 @@ def written(df: DataFrame, name: str, folder: str | None = None, partition_by: s
     session's shared folder; a given folder is overwritten.
     """
     spark = df.sparkSession
-    path = folder or new_folder(spark, name)
+    path = folder or scratch_folder(spark, name)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)

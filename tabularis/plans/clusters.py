@@ -89,9 +89,9 @@ def _cluster_sizes(spark: SparkSession, model, assigned: DataFrame) -> DataFrame
     return sizes.join(F.broadcast(cents), "cluster_id").select("cluster_id", "rows", "center")
 
 
-def _cluster_job(spark, folder, output_dir, fit, name):
+def _cluster_job(spark, folder, output_dir, features, fit, name):
     out = SideOutputs(spark, output_dir, name)
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         model = fit(pts.table)
         out.write(centers_table(spark, [(name, model)]), "centers")
         with reused(assign(model, pts.table)) as assigned:
@@ -102,21 +102,25 @@ def _cluster_job(spark, folder, output_dir, fit, name):
                                          "cluster_id int, rows bigint, center array<double>")
 
 
-def kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+               features: str | None = None) -> DataFrame:
     """The k-means run: ``cluster_id, rows, center`` for the 3 clusters.
 
     Also writes each row's cluster, the silhouette and the centres (see
     :class:`SideOutputs`).
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
-    return _cluster_job(spark, folder, output_dir, _kmeans, "kmeans")
+    return _cluster_job(spark, folder, output_dir, features, _kmeans, "kmeans")
 
 
-def bisecting_kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def bisecting_kmeans_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+                         features: str | None = None) -> DataFrame:
     """The bisecting k-means run: ``cluster_id, rows, center`` per leaf.
 
     Also writes each row's cluster, the silhouette and the centres.
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
-    return _cluster_job(spark, folder, output_dir, _bisecting, "bisecting")
+    return _cluster_job(spark, folder, output_dir, features, _bisecting, "bisecting")
 
 
 def cluster_stroke_profile(spark: SparkSession, folder: str) -> DataFrame:

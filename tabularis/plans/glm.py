@@ -51,15 +51,17 @@ def glm_residuals(spark: SparkSession, folder: str) -> DataFrame:
         return _residuals(fit_rows(pts.table), pts.table)
 
 
-def glm_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def glm_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+            features: str | None = None) -> DataFrame:
     """The GLM run: ``rows, iterations, deviance, aic, significant``.
 
     ``significant`` counts slope terms with p below 0.05.  Also writes
     coefficients, inference, fit statistics and deviance residuals (see
     :class:`SideOutputs`).
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
     out = SideOutputs(spark, output_dir, "glm")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         fit = fit_rows(pts.table)
         inference = fit.inference(spark)
         stats = fit.fit_stats(spark)

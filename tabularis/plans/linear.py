@@ -96,15 +96,17 @@ def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
         return _predictions(fit_rows(parts["train"]), parts["test"])
 
 
-def linear_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def linear_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+                          features: str | None = None) -> DataFrame:
     """The linear regression run: one summary row per part.
 
     ``part, rows, iterations, rmse, r2``.  Also writes the coefficients per
     part, both objective traces, the train residuals and the test fit's
     (in-sample) predictions on the test part (see :class:`SideOutputs`).
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
     out = SideOutputs(spark, output_dir, "linear-regression")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         parts = _parts(pts.table)
         fits = {part: fit_rows(rows) for part, rows in parts.items()}
         summary_rows = []

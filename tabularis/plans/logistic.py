@@ -102,7 +102,8 @@ def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
         return decisions(scored, threshold).select(KEY, LABEL, "score", "predicted")
 
 
-def logistic_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def logistic_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+                            features: str | None = None) -> DataFrame:
     """The logistic regression run: one summary row.
 
     ``rows, iterations, auc, best_threshold, best_f1, predicted_positive``.
@@ -111,9 +112,10 @@ def logistic_regression_job(spark: SparkSession, folder: str, output_dir: str |
     :class:`SideOutputs`).
     The binomial and multinomial fits read the same kept rows and run
     concurrently.
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
     out = SideOutputs(spark, output_dir, "logistic-regression")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         with ThreadPoolExecutor(max_workers=2) as pool:
             multi_future = pool.submit(_fit_softmax, pts.table)
             fit = fit_binomial(pts.table)

@@ -8,28 +8,35 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabularis.operators.features import fit_features, with_vector
-from tabularis.operators.persist import written
-from tabularis.plans.screening import SCREENING_SPEC, Prepared, modelling_set
+from tabularis.operators.features import assemble, fit_features, with_vector
+from tabularis.operators.persist import reused, written
+from tabularis.plans.screening import SCREENING_SPEC, SLOTS, Prepared, modelling_set
 
 
 @dataclass
 class Points:
     """Prepared rows with the slot array and its ML vector, kept for reuse."""
 
-    prepared: Prepared
+    prepared: Prepared | None  # None when the rows were prepared earlier
     table: DataFrame  # record_id, slots, stroke, features (array), features_vec
 
 
 @contextmanager
-def modelling_points(spark: SparkSession, folder: str):
+def modelling_points(spark: SparkSession, folder: str, features: str | None = None):
     """Prepare the modelling set once and keep it while fits read it.
 
     The prepared rows are written to the session's shared folder.  Iterative
     fits read them from memory, and results that are read after the block has
     ended come from the written table, so the scan, the version merge and the
-    preparation run once.
+    preparation run once.  ``features`` is the path of a table that
+    ``prepare_stroke_features`` wrote; it is read instead, so that several
+    jobs can share one preparation.
     """
+    if features:
+        stored = spark.read.parquet(features)
+        with reused(with_vector(stored.select("*", assemble(stored, SLOTS)))) as table:
+            yield Points(None, table)
+        return
     rows = modelling_set(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     table = None
     try:

@@ -128,15 +128,17 @@ def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
         return _confusion(_classification(spark, pts).predictions)
 
 
-def tree_classification_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def tree_classification_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+                            features: str | None = None) -> DataFrame:
     """The tree classification run: one summary row.
 
     ``train_rows, test_rows, accuracy, test_error, depth, num_nodes``.  Also
     writes the test predictions and confusion counts (see
     :class:`SideOutputs`).
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
     out = SideOutputs(spark, output_dir, "tree-classification")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         run = _classification(spark, pts)
         acc = _accuracy(run.predictions).first()
         size = tree_size(run.model)
@@ -186,13 +188,15 @@ def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
         return _rmse(_regression(spark, pts).predictions)
 
 
-def tree_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def tree_regression_job(spark: SparkSession, folder: str, output_dir: str | None = None,
+                        features: str | None = None) -> DataFrame:
     """The tree regression run: ``train_rows, test_rows, rmse, depth, num_nodes``.
 
     Also writes the test predictions (see :class:`SideOutputs`).
+    ``features`` names rows that were prepared before (see :func:`modelling_points`).
     """
     out = SideOutputs(spark, output_dir, "tree-regression")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         run = _regression(spark, pts)
         r = _rmse(run.predictions).first()
         size = tree_size(run.model)

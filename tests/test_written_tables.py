@@ -1,5 +1,11 @@
 """Tables that the screening jobs write besides their result."""
 
+import os
+
+import pytest
+
+from tabularis.operators.persist import temporary_tables, written
+from tabularis.plans import clusters, glm, linear, logistic, trees
 from tabularis.plans.pending import latest_followup_outcomes
 from tabularis.plans.screening import prepare_stroke_features, quarantined_screenings, validate_screenings
 from tests.conftest import folder
@@ -26,3 +32,27 @@ def test_outcomes_are_carried_on(spark, tmp_path):
     again = latest_followup_outcomes(spark, folder("odd"), f"{tmp_path}/again", before=f"{tmp_path}/first")
     assert sorted(again.collect()) == sorted(first.collect())
     assert sorted(spark.read.parquet(f"{tmp_path}/again/outcomes").collect()) == sorted(first.collect())
+
+
+@pytest.mark.parametrize("job", [linear.linear_regression_job, logistic.logistic_regression_job, glm.glm_job,
+                                 trees.tree_classification_job, trees.tree_regression_job,
+                                 clusters.kmeans_job, clusters.bisecting_kmeans_job])
+def test_jobs_share_one_preparation(spark, tmp_path, job):
+    prepare_stroke_features(spark, folder("sf0.001"), str(tmp_path))
+    shared = job(spark, "/no/such/folder", f"{tmp_path}/job", features=f"{tmp_path}/features")
+    own = job(spark, folder("sf0.001"), f"{tmp_path}/own")
+    assert shared.columns == own.columns
+    for a, b in zip(sorted(shared.collect()), sorted(own.collect()), strict=True):
+        for x, y in zip(a, b):
+            assert x == (pytest.approx(y, rel=1e-6) if isinstance(y, (float, list)) else y)
+
+
+def test_only_own_intermediate_tables_are_removed(spark, tmp_path):
+    kept = written(spark.range(3), "before")
+    with temporary_tables(spark):
+        gone = written(spark.range(5), "inside")
+        output = written(spark.range(7), "output", f"{tmp_path}/output")
+        assert gone.count() == 5
+        paths = [f.removeprefix("file:") for f in gone.inputFiles()]
+    assert not any(os.path.exists(os.path.dirname(p)) for p in paths)
+    assert kept.count() == 3 and output.count() == 7
