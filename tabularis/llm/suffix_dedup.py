@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.llm.textbytes import text_bytes, words8
-from tabularis.operators.persist import new_folder, written
+from tabularis.operators.persist import scratch_folder, written
 from tabularis.sources import read_table
 
 LENGTH = 50
@@ -415,7 +415,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     name = f"chunks_{uuid.uuid4().hex}"
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (128 << 20))
     _chunked(docs, id_col, text_col).write.bucketBy(buckets, "chunk").options(
-        path=new_folder(spark, "chunks"), compression="zstd").saveAsTable(name)
+        path=scratch_folder(spark, "chunks"), compression="zstd").saveAsTable(name)
+    chunks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalogue's entry only; the files stay
 
     def chunk_of(row: dict) -> _Chunk:
         """The chunk with all that is known of it at this step."""
@@ -453,7 +455,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         own = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias(column))
         return known.join(own, "chunk", "left")
 
-    known = ask(spark.table(name), _Chunk.block_rows, _settle_blocks, "blocks")
+    known = ask(chunks, _Chunk.block_rows, _settle_blocks, "blocks")
     known = ask(known, _Chunk.hash_rows, _settle_hashes, "hashes")
     known = ask(known, _Chunk.suffix_rows, _settle_suffixes, "suffixes")
     return known.mapInArrow(cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
