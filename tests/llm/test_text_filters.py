@@ -100,6 +100,17 @@ def test_leaks_with_edits(spark, empty_docs):
     assert find_leaks(empty_docs, benchmark).collect() == []
 
 
+def test_leaks_count_edits_in_characters(spark):
+    item = "Où naît la rivière 🚣 près de Besançon, là-haut ?"
+    benchmark = spark.createDataFrame([(1, f" {item}\n", 0), (None, item, 0), (3, " \t ", 0)], "item_id bigint, text string, key int")
+    texts = [f"é🚣 {item}", f"é🚣 {item.replace('🚣', 'é')}", f"é {item.replace('è', 'e')}", "\t" * 20 + item]
+    docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id bigint, text string, key int")
+    found = sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in find_leaks(docs, benchmark).collect())
+    size = len(item)
+    assert found == [(k, i, at, at + size, e) for k, at, e in ((0, 3, 0), (1, 3, 1), (2, 2, 2), (3, 20, 0)) for i in (-1, 1)]
+    assert find_leaks(docs, benchmark.where("item_id = 3")).collect() == []
+
+
 def test_leaks_cut_short_at_the_edges_of_a_document(spark):
     item = prose(30)
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
