@@ -93,7 +93,8 @@ def _text_grams(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame
                 if wanted is None:
                     at = np.arange(len(grams))
                 else:
-                    at = np.flatnonzero(wanted[grams >> np.uint64(44)] >> (grams >> np.uint64(38) & np.uint64(63)) & np.uint64(1))
+                    bit = grams >> np.uint64(38) & np.uint64(63)
+                    at = np.flatnonzero(wanted[grams >> np.uint64(44)] >> bit & np.uint64(1))
                 row = np.searchsorted(starts, at, "right") - 1
                 inside = at + Q <= starts[row + 1]
                 at, row = at[inside], row[inside]
@@ -201,14 +202,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     bands = (cells.withColumn("band", F.explode(F.array("cell", F.col("cell") - 1)))
              .groupBy("key", "item", "size", "budget", "band").agg(F.sum("shared").alias("shared"))
              .where(F.col("shared") >= F.greatest(F.lit(1), F.col("size") - Q + 1 - Q * F.col("budget"))))
-    regions = written(bands.groupBy("key", "item").agg(F.sort_array(F.collect_list("band")).alias("bands")), "leak-regions")
+    regions = written(bands.groupBy("key", "item", "size", "budget")
+                      .agg(F.sort_array(F.collect_list("band")).alias("bands")), "leak-regions")
 
     first = "band * (budget + 1) - budget"
     last = "(band + 2) * (budget + 1) + budget + size"
     windows = F.expr(f"""transform(bands, band -> named_struct('first', {first}, 'last', {last}, 'text', cast(
         substring(text, int(greatest({first}, 0) + 1), int({last} - greatest({first}, 0))) as binary)))""")
-    known = items.select(F.col("key").alias("item"), "item_id", F.col("text").cast("binary").alias("item_text"), "size", "budget")
-    found = texts.join(regions.join(known, "item"), "key").select("doc_id", "item_id", "item_text", "budget", windows.alias("windows"))
+    known = items.select(F.col("key").alias("item"), "item_id", F.col("text").cast("binary").alias("item_text"))
+    found = (texts.join(regions, "key").select("doc_id", "item", "budget", windows.alias("windows"))
+             .join(known, "item").select("doc_id", "item_id", "item_text", "budget", "windows"))
     return found.mapInArrow(_confirm, "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint")
 
 
