@@ -37,27 +37,27 @@ def _bisecting(table: DataFrame):
     return fit_bisecting(table, "features_vec", k=BISECTING_K, seed=SEED, max_iter=MAX_ITER)
 
 
-def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_assign(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Cluster of every prepared row under the 3-centre k-means fit."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return assign(_kmeans(pts.table), pts.table).select(KEY, "cluster_id")
 
 
-def bisecting_assign(spark: SparkSession, folder: str) -> DataFrame:
+def bisecting_assign(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Leaf cluster of every prepared row under bisecting k-means."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return assign(_bisecting(pts.table), pts.table).select(KEY, "cluster_id")
 
 
-def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_centers(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Centre coordinates of both models, one row per slot."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return centers_table(spark, [("kmeans", _kmeans(pts.table)), ("bisecting", _bisecting(pts.table))])
 
 
-def silhouette(spark: SparkSession, folder: str) -> DataFrame:
+def silhouette(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Mean silhouette (squared Euclidean) of each clustering."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         rows = []
         for name, model in [("kmeans", _kmeans(pts.table)), ("bisecting", _bisecting(pts.table))]:
             rows.append((name, silhouette_of(assign(model, pts.table), "features_vec")))
@@ -70,9 +70,9 @@ def _squared_error(points: DataFrame, model) -> float:
     return float(points.agg(F.sum(distance * distance)).first()[0])
 
 
-def silhouette_by_k(spark: SparkSession, folder: str) -> DataFrame:
+def silhouette_by_k(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Silhouette and within-cluster squared error of k-means for k = 2..8."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         rows = []
         for k in SCAN_KS:
             model = _kmeans(pts.table, k)
@@ -123,9 +123,9 @@ def bisecting_kmeans_job(spark: SparkSession, folder: str, output_dir: str | Non
     return _cluster_job(spark, folder, output_dir, features, _bisecting, "bisecting")
 
 
-def cluster_stroke_profile(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_stroke_profile(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Size, stroke rate, mean glucose and mean bmi of each k-means cluster."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         assigned = assign(_kmeans(pts.table), pts.table)
         return assigned.groupBy("cluster_id").agg(
             F.count("*").alias("rows"),

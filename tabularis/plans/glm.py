@@ -27,27 +27,27 @@ def _residuals(fit: GlmFit, rows: DataFrame) -> DataFrame:
     return rows.select(KEY, LABEL, mu.alias("mu"), deviance_residual(LABEL, mu).alias("deviance_residual"))
 
 
-def glm_fit(spark: SparkSession, folder: str) -> DataFrame:
+def glm_fit(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Coefficients and intercept of the binomial GLM."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_rows(pts.table).coefficients(spark)
 
 
-def glm_inference(spark: SparkSession, folder: str) -> DataFrame:
+def glm_inference(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Standard error, t value and p value of every GLM term."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_rows(pts.table).inference(spark)
 
 
-def glm_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
+def glm_fit_stats(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Dispersion, deviances with degrees of freedom, and AIC."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_rows(pts.table).fit_stats(spark)
 
 
-def glm_residuals(spark: SparkSession, folder: str) -> DataFrame:
+def glm_residuals(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Fitted mean and deviance residual of every modelling row."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _residuals(fit_rows(pts.table), pts.table)
 
 

@@ -34,15 +34,15 @@ def fit_rows(rows: DataFrame) -> LinearFit:
     return fit_linear(rows, "features_vec", LABEL, SLOTS, MAX_ITER, REG_PARAM, ELASTIC_NET_PARAM)
 
 
-def linreg_fit(spark: SparkSession, folder: str) -> DataFrame:
+def linreg_fit(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Coefficients and intercept of the fit on the 20% train part."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_rows(_parts(pts.table)["train"]).coefficients(spark)
 
 
-def linreg_per_split(spark: SparkSession, folder: str) -> DataFrame:
+def linreg_per_split(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Coefficients of separate fits on the train and the test part."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         tables = [
             fit_rows(rows).coefficients(spark).select(F.lit(part).alias("part"), "term", "estimate")
             for part, rows in _parts(pts.table).items()
@@ -50,9 +50,9 @@ def linreg_per_split(spark: SparkSession, folder: str) -> DataFrame:
         return tables[0].unionByName(tables[1])
 
 
-def linreg_trace(spark: SparkSession, folder: str) -> DataFrame:
+def linreg_trace(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Objective at each iteration of the train-part fit."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_rows(_parts(pts.table)["train"]).trace(spark)
 
 
@@ -63,9 +63,9 @@ def _residuals(fit: LinearFit, rows: DataFrame) -> DataFrame:
     )
 
 
-def linreg_residuals(spark: SparkSession, folder: str) -> DataFrame:
+def linreg_residuals(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Label minus prediction for each train row of the train-part fit."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         train = _parts(pts.table)["train"]
         return _residuals(fit_rows(train), train)
 
@@ -74,9 +74,9 @@ def _metrics(fit: LinearFit, rows: DataFrame) -> DataFrame:
     return regression_metrics(rows.select(LABEL, fit.prediction().alias("prediction")), LABEL, "prediction")
 
 
-def linreg_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def linreg_metrics(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """RMSE and R-squared of each part's own fit on that part's rows."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         out = None
         for part, rows in _parts(pts.table).items():
             m = _metrics(fit_rows(rows), rows).select(F.lit(part).alias("part"), "rmse", "r2")
@@ -89,9 +89,9 @@ def _predictions(fit: LinearFit, rows: DataFrame) -> DataFrame:
     return rows.select(KEY, LABEL, fit.prediction().alias("prediction"), "features")
 
 
-def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
+def linreg_predict(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """The train-part fit scoring every test row."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         parts = _parts(pts.table)
         return _predictions(fit_rows(parts["train"]), parts["test"])
 

@@ -33,53 +33,53 @@ def _scored(fit: LogisticFit, rows: DataFrame) -> DataFrame:
     return rows.select(KEY, LABEL, fit.score().alias("score"))
 
 
-def logit_fit(spark: SparkSession, folder: str) -> DataFrame:
+def logit_fit(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Coefficients and intercept of the binomial fit."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_binomial(pts.table).coefficients(spark)
 
 
-def logit_trace(spark: SparkSession, folder: str) -> DataFrame:
+def logit_trace(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Penalised log-loss at each iteration of the binomial fit."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return fit_binomial(pts.table).trace(spark)
 
 
-def multinomial_fit(spark: SparkSession, folder: str) -> DataFrame:
+def multinomial_fit(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Coefficient row and intercept per class of the softmax fit."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _fit_softmax(pts.table).coefficients(spark)
 
 
-def _counts(spark: SparkSession, folder: str) -> curves.CumulativeCounts:
-    with modelling_points(spark, folder) as pts:
+def _counts(spark: SparkSession, folder: str, features: str | None = None) -> curves.CumulativeCounts:
+    with modelling_points(spark, folder, features) as pts:
         fit = fit_binomial(pts.table)
         return curves.cumulative_counts(_scored(fit, pts.table), "score", LABEL)
 
 
-def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+def roc_curve(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Exact ROC curve of the binomial scores, with its end points."""
-    return curves.roc_curve(_counts(spark, folder))
+    return curves.roc_curve(_counts(spark, folder, features))
 
 
-def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+def roc_auc(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Area under the exact ROC curve."""
-    return curves.roc_auc(_counts(spark, folder))
+    return curves.roc_auc(_counts(spark, folder, features))
 
 
-def f1_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+def f1_by_threshold(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """F1 at every distinct score, counting score >= threshold as positive."""
-    return curves.f1_by_threshold(_counts(spark, folder))
+    return curves.f1_by_threshold(_counts(spark, folder, features))
 
 
-def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
+def best_threshold(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """The threshold with the highest F1 (the higher threshold on ties)."""
-    return curves.best_threshold(curves.f1_by_threshold(_counts(spark, folder)))
+    return curves.best_threshold(curves.f1_by_threshold(_counts(spark, folder, features)))
 
 
-def roc_curve_binned(spark: SparkSession, folder: str) -> DataFrame:
+def roc_curve_binned(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """ROC curve thinned to at most 1,000 thresholds, points on the exact curve."""
-    return curves.binned_roc(_counts(spark, folder))
+    return curves.binned_roc(_counts(spark, folder, features))
 
 
 def chosen_threshold(cc: curves.CumulativeCounts) -> tuple[float, float]:
@@ -93,9 +93,9 @@ def decisions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= F.lit(threshold)).cast("int"))
 
 
-def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
+def apply_threshold(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Each row's score and its decision at the best threshold."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         fit = fit_binomial(pts.table)
         scored = _scored(fit, pts.table)
         threshold, _ = chosen_threshold(curves.cumulative_counts(scored, "score", LABEL))

@@ -36,18 +36,18 @@ from tabularis.plans.screening import (
 MAX_CATEGORIES = 4
 
 
-def index_label(spark: SparkSession, folder: str) -> DataFrame:
+def index_label(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Frequency code of each stroke value: 0.0 for the more frequent."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         codes = label_codes(pts.table, LABEL)
     return spark.createDataFrame(
         [(int(v), int(n), c) for v, n, c in codes], "stroke int, rows bigint, indexed_stroke double"
     )
 
 
-def index_vector(spark: SparkSession, folder: str) -> DataFrame:
+def index_vector(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Categorical slots (at most four distinct values) and their codes."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         indexer = fit_slot_indexer(pts.table, "features_vec", max_categories=MAX_CATEGORIES)
         return slot_categories(spark, indexer)
 
@@ -110,21 +110,21 @@ def _confusion(predictions: DataFrame) -> DataFrame:
     )
 
 
-def tree_classify(spark: SparkSession, folder: str) -> DataFrame:
+def tree_classify(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Held-out predictions of the Gini tree, decoded to stroke values."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _classification(spark, pts).predictions
 
 
-def classification_error(spark: SparkSession, folder: str) -> DataFrame:
+def classification_error(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Held-out accuracy and test error of the tree classifier."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _accuracy(_classification(spark, pts).predictions)
 
 
-def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+def tree_confusion_counts(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Held-out rows by true and predicted stroke, all four pairs."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _confusion(_classification(spark, pts).predictions)
 
 
@@ -176,15 +176,15 @@ def _rmse(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.count("*").alias("test_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def tree_regress(spark: SparkSession, folder: str) -> DataFrame:
+def tree_regress(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Held-out predictions (leaf means) of the regression tree."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _regression(spark, pts).predictions
 
 
-def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_rmse(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """RMSE of the regression tree on the held-out rows."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         return _rmse(_regression(spark, pts).predictions)
 
 
@@ -207,9 +207,9 @@ def tree_regression_job(spark: SparkSession, folder: str, output_dir: str | None
         )
 
 
-def tree_summary(spark: SparkSession, folder: str) -> DataFrame:
+def tree_summary(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
     """Depth, node count, feature count and classes of both fitted trees."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, features) as pts:
         c = _classification(spark, pts).model
         r = _regression(spark, pts).model
         return tree_sizes(spark, [("classification", c), ("regression", r)])

@@ -34,6 +34,13 @@ def test_outcomes_are_carried_on(spark, tmp_path):
     assert sorted(spark.read.parquet(f"{tmp_path}/again/outcomes").collect()) == sorted(first.collect())
 
 
+def assert_close(shared, own):
+    assert shared.columns == own.columns
+    for a, b in zip(sorted(shared.collect()), sorted(own.collect()), strict=True):
+        for x, y in zip(a, b):
+            assert x == (pytest.approx(y, rel=1e-6) if isinstance(y, (float, list)) else y)
+
+
 @pytest.mark.parametrize("job", [linear.linear_regression_job, logistic.logistic_regression_job, glm.glm_job,
                                  trees.tree_classification_job, trees.tree_regression_job,
                                  clusters.kmeans_job, clusters.bisecting_kmeans_job])
@@ -41,10 +48,14 @@ def test_jobs_share_one_preparation(spark, tmp_path, job):
     prepare_stroke_features(spark, folder("sf0.001"), str(tmp_path))
     shared = job(spark, "/no/such/folder", f"{tmp_path}/job", features=f"{tmp_path}/features")
     own = job(spark, folder("sf0.001"), f"{tmp_path}/own")
-    assert shared.columns == own.columns
-    for a, b in zip(sorted(shared.collect()), sorted(own.collect()), strict=True):
-        for x, y in zip(a, b):
-            assert x == (pytest.approx(y, rel=1e-6) if isinstance(y, (float, list)) else y)
+    assert_close(shared, own)
+
+
+@pytest.mark.parametrize("query", [linear.linreg_metrics, logistic.f1_by_threshold, glm.glm_inference,
+                                   trees.tree_confusion_counts, clusters.cluster_centers])
+def test_single_results_read_prepared_features(spark, tmp_path, query):
+    prepare_stroke_features(spark, folder("sf0.001"), str(tmp_path))
+    assert_close(query(spark, "/no/such/folder", features=f"{tmp_path}/features"), query(spark, folder("sf0.001")))
 
 
 def test_only_own_intermediate_tables_are_removed(spark, tmp_path):
