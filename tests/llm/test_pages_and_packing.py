@@ -4,10 +4,12 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tabularis.llm.html_text import align, expression, extract_text, from_json, page_tree, to_json
@@ -136,6 +138,15 @@ def test_text_that_one_page_or_its_copies_hold_is_no_template(spark):
         **{("http://b/", k): "Site\nText 3\nOnly here" for k in range(6)}}
 
 
+@pytest.mark.parametrize("text", ["One two\vthree  FOUR É\u00a0x five", "a b c " * 9, "Only two", "ÀB", " \t", None, prose(90)])
+def test_fingerprint_is_the_majority_of_each_bit(text):
+    lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    words = [w for w in re.split("[\x20\x09-\x0D]+", lowered) if w]
+    shingles = [words[i : i + 3] for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(" ".join(s), 42) for s in shingles]
+    assert fingerprint(text, 3) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicates_match_brute_force(spark, empty_docs):
     assert near_duplicates(empty_docs).collect() == []
     texts = [prose(200, 13 * (k % 20)) + (" extra" if k > 40 else "") for k in range(60)] + [None, "", " ", "one", "ONE"]

@@ -1,14 +1,16 @@
 """Toxicity, boilerplate lines, quality statistics and benchmark leaks."""
 
 import collections
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tabularis.llm.decontamination import find_leaks
 from tabularis.llm.line_dedup import SITE_LINE_DEDUP_SQL, drop_boilerplate_lines, site_line_dedup
-from tabularis.llm.quality import judge_quality
+from tabularis.llm.quality import CORE, STEPS, judge_quality, robust_estimates
 from tabularis.llm.toxicity import GRAMMAR, document_toxicity, fit_toxicity, score_toxicity
 from tests.conftest import duck, folder, normalised
 from tests.llm.conftest import prose
@@ -74,6 +76,28 @@ def test_quality_statistics_match_brute_force(spark, empty_docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_robust_estimates_match_plain_concentration_steps(spark):
+    """A fifth of the rows lies far off and must not move the estimate."""
+    rng = np.random.default_rng(3)
+    x = np.r_[rng.normal(size=(160, 2)) @ [[2, 1], [0, 0.5]], rng.normal(20, 1, (40, 2))]
+    rows = spark.createDataFrame([("g", *map(float, r)) for r in x], "group string, a double, b double")
+    got = robust_estimates(rows, {"a": 0.1, "b": 0.1}).first()
+
+    def quantile(values, share):
+        return np.sort(values)[math.ceil(share * len(values)) - 1]
+
+    mean = np.array([quantile(x[:, i], 0.5) for i in range(2)])
+    cov = np.diag([(1.4826 * quantile(abs(x[:, i] - mean[i]), 0.5)) ** 2 + 0.01 for i in range(2)])
+    for _ in range(STEPS):
+        distance = np.einsum("ni,ij,nj->n", x - mean, np.linalg.inv(cov), x - mean)
+        near = x[distance <= quantile(distance, CORE)]
+        mean, cov = near.mean(0), np.cov(near.T, bias=True) + 0.01 * np.eye(2)
+    factor = np.array([[got.l_0_0, 0], [got.l_1_0, got.l_1_1]])
+    assert [got.m_a, got.m_b] == pytest.approx(mean, abs=1e-9)
+    assert abs(mean).max() < 0.6
+    assert factor @ factor.T == pytest.approx(cov, abs=1e-9)
+
+
 def test_quality_rejects_outliers_of_a_group(spark):
     rows = [(k, prose(80 + k, k), "en", "s") for k in range(120)]
     rows += [(k, " ".join(f"{w}###" for w in prose(80, k).split()), "en", "s") for k in (500, 501)]
