@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tabularis.functions.hashing import keyed_bucket
 from tabularis.operators.curves import auc_by_group
-from tabularis.operators.features import assemble, with_vector
 from tabularis.operators.persist import SideOutputs, reused
 from tabularis.operators.split import test_part, train_part
 from tabularis.operators.trees import fit_classification_tree, fit_regression_tree, fit_slot_indexer
 from tabularis.plans import glm, linear
 from tabularis.plans.logistic import fit_binomial
-from tabularis.plans.points import modelling_points
+from tabularis.plans.points import WEIGHT, equal_points, modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, SPLIT_SEED, TREE_CLASSIFICATION_TRAIN_SHARE
 from tabularis.plans.trees import MAX_CATEGORIES
 
@@ -33,28 +32,33 @@ def yearly_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     ``year, train_rows, rows, positives, expected, auc``: ``expected`` is the
     sum of the scores, to compare with ``positives``.  There is one fit a year.
     """
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, keep_rows=False) as pts:
         rows = pts.prepared.fitted.transform(pts.prepared.rows, keep=["screened_at"])
-        dated = rows.select(KEY, *SLOTS, LABEL, F.year("screened_at").alias("year"), assemble(rows, SLOTS))
-        with reused(with_vector(dated)) as kept:
-            return _backtest(spark, kept)
+        return _backtest(spark, rows.withColumn("year", F.year("screened_at")))
+
+
+def _backtest(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    with reused(equal_points(rows, "year")) as points:
+        return _yearly_scores(spark, points)
 
 
-def _backtest(spark: SparkSession, points: DataFrame) -> DataFrame:
-    per_year = points.groupBy("year").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("positives")).orderBy("year").collect()
+def _yearly_scores(spark: SparkSession, points: DataFrame) -> DataFrame:
+    per_year = points.groupBy("year").agg(
+        F.sum(WEIGHT).alias("rows"), F.sum(F.col(LABEL) * F.col(WEIGHT)).alias("positives")).orderBy("year").collect()
     before, totals = {}, (0, 0)
     for r in per_year:
         before[r.year] = totals
         totals = totals[0] + r.rows, totals[1] + r.positives
     fitted = [y for y, (n, ones) in before.items() if 0 < ones < n]
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fits = dict(zip(fitted, pool.map(lambda y: glm.fit_rows(points.where(F.col("year") < y)), fitted)))
+        fits = dict(zip(fitted, pool.map(lambda y: glm.fit_rows(points.where(F.col("year") < y), WEIGHT), fitted)))
     score = F.lit(None).cast("double")
     for year, fit in fits.items():
         score = F.when(F.col("year") == year, fit.mean()).otherwise(score)
-    scored = points.select("year", LABEL, score.alias("score")).where("score IS NOT NULL")
-    expected = {r.year: r.expected for r in scored.groupBy("year").agg(F.sum("score").alias("expected")).collect()}
-    areas = {r.year: r.auc for r in auc_by_group(scored, ["year"], "score", LABEL).collect()}
+    scored = points.select("year", LABEL, WEIGHT, score.alias("score")).where("score IS NOT NULL")
+    expected = {r.year: r.expected for r in scored.groupBy("year").agg(
+        F.sum(F.col("score") * F.col(WEIGHT)).alias("expected")).collect()}
+    areas = {r.year: r.auc for r in auc_by_group(scored, ["year"], "score", LABEL, weight=WEIGHT).collect()}
     return spark.createDataFrame(
         [(r.year, before[r.year][0], r.rows, r.positives, expected.get(r.year), areas.get(r.year))
          for r in per_year if before[r.year][0]],
@@ -93,27 +97,32 @@ def tune_logistic_job(spark: SparkSession, folder: str, output_dir: str | None =
     :class:`SideOutputs`).
     """
     out = SideOutputs(spark, output_dir, "tuned-logistic")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, keep_rows=False) as pts:
         result, chosen = cross_validated(pts.table)
-        out.write(fit_binomial(pts.table, chosen).coefficients(spark), "coefficients")
+        out.write(fit_binomial(pts.distinct, chosen, WEIGHT).coefficients(spark), "coefficients")
         return spark.createDataFrame(result, "penalty double, log_loss double, auc double, chosen boolean")
 
 
 def cross_validated(rows: DataFrame) -> tuple[list[tuple], float]:
     """``(penalty, log_loss, auc, chosen)`` of all penalties over prepared points, and the chosen penalty."""
-    points = rows.withColumn("fold", keyed_bucket(KEY, SPLIT_SEED) % FOLDS)
+    with reused(equal_points(rows.withColumn("fold", keyed_bucket(KEY, SPLIT_SEED) % FOLDS), "fold")) as points:
+        return _by_penalty(points)
+
+
+def _by_penalty(points: DataFrame) -> tuple[list[tuple], float]:
     runs = [(penalty, fold) for penalty in PENALTIES for fold in range(FOLDS)]
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fits = list(pool.map(lambda r: fit_binomial(points.where(F.col("fold") != r[1]), r[0]), runs))
+        fits = list(pool.map(lambda r: fit_binomial(points.where(F.col("fold") != r[1]), r[0], WEIGHT), runs))
     # Each row is scored by the models that did not see it, one for each penalty.
     unseen = {p: F.coalesce(*[F.when(F.col("fold") == f, fit.score()) for (q, f), fit in zip(runs, fits) if q == p])
               for p in PENALTIES}
     each = F.explode(F.array(*[F.struct(F.lit(p).alias("penalty"), s.alias("score")) for p, s in unseen.items()]))
-    scored = points.select(LABEL, "fold", each.alias("s")).select(LABEL, "fold", "s.penalty", "s.score")
+    scored = points.select(LABEL, "fold", WEIGHT, each.alias("s")).select(LABEL, "fold", WEIGHT, "s.penalty", "s.score")
     with reused(scored) as kept:
         loss = -F.log(F.when(F.col(LABEL) == 1, F.col("score")).otherwise(1 - F.col("score")))
-        losses = {r.penalty: r.loss for r in kept.groupBy("penalty").agg(F.avg(loss).alias("loss")).collect()}
-        areas = {r.penalty: r.auc for r in auc_by_group(kept, ["penalty", "fold"], "score", LABEL).groupBy("penalty").agg(
+        losses = {r.penalty: r.loss for r in kept.groupBy("penalty").agg(
+            (F.sum(loss * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("loss")).collect()}
+        areas = {r.penalty: r.auc for r in auc_by_group(kept, ["penalty", "fold"], "score", LABEL, weight=WEIGHT).groupBy("penalty").agg(
             F.avg("auc").alias("auc")).collect()}
     chosen = max(p for p in PENALTIES if losses[p] <= LOSS_MARGIN * min(losses.values()))
     return [(p, losses[p], areas[p], p == chosen) for p in PENALTIES], chosen

@@ -20,7 +20,7 @@ from tabularis.operators.resampling import resampled_areas
 from tabularis.plans.evaluation import cross_validated
 from tabularis.plans.logistic import fit_binomial
 from tabularis.plans.pending import REPORT_COLUMNS, distinct_pending, followup_outcomes, with_pending_reason
-from tabularis.plans.points import modelling_points
+from tabularis.plans.points import WEIGHT, modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
 from tabularis.sources.tables import read_table
 
@@ -56,8 +56,8 @@ class RiskModel:
 
 
 def fit_risk_model(spark: SparkSession, folder: str) -> RiskModel:
-    with modelling_points(spark, folder) as pts:
-        fit = fit_binomial(pts.table, cross_validated(pts.table)[1])
+    with modelling_points(spark, folder, keep_rows=False) as pts:
+        fit = fit_binomial(pts.distinct, cross_validated(pts.table)[1], WEIGHT)
         means = pts.table.agg(*[F.avg(s).alias(s) for s in SLOTS]).first().asDict()
         return RiskModel(pts.prepared.fitted, fit, means)
 
