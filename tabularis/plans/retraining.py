@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tabularis.functions.hashing import keyed_bucket
 from tabularis.operators.curves import auc_by_group
-from tabularis.operators.features import FittedFeatures, assemble, fit_features, with_vector
+from tabularis.operators.features import FittedFeatures, fit_features
 from tabularis.operators.logistic import StoredLogistic
 from tabularis.operators.models import small_table
 from tabularis.operators.persist import SideOutputs, reused
 from tabularis.plans.evaluation import cross_validated
 from tabularis.plans.logistic import fit_binomial
 from tabularis.plans.pending import LATEST_FOLLOWUP_OUTCOMES_SQL, REPORT_COLUMNS, distinct_pending, followup_outcomes
-from tabularis.plans.points import modelling_points
+from tabularis.plans.points import WEIGHT, equal_points, modelling_points
 from tabularis.plans.screening import (
     FEATURES_CTE, KEY, LABEL, MODEL_COLUMNS, MODELLING_SET_SQL, REASON_SQL, SCREENING_SPEC, SLOTS, SPLIT_SEED, modelling_set,
     with_screening_reason,
@@ -57,11 +57,10 @@ def retrain_risk_model_job(spark: SparkSession, folder: str, output_dir: str | N
     folder, see :class:`SideOutputs`.
     """
     out = SideOutputs(spark, output_dir, "retrained-model")
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, keep_rows=False) as pts:
         penalty = cross_validated(pts.table)[1]
     features, fitted = _retraining_features(spark, folder, out)
-    with reused(with_vector(features.select("*", assemble(features, SLOTS)))) as rows:
-        result, fits = compared_models(rows, penalty)
+    result, fits = compared_models(features, penalty)
     best = next(r[0] for r in result if r[-1])
     out.write(fits[best].coefficients(spark), "coefficients")
     out.write(fitted.codes, "codes")
@@ -71,19 +70,25 @@ def retrain_risk_model_job(spark: SparkSession, folder: str, output_dir: str | N
 
 
 def compared_models(rows: DataFrame, penalty: float) -> tuple[list[tuple], dict]:
-    """Result rows and fits of the current and the retrained model over prepared points with their ``source``."""
+    """Result rows and fits of the current and the retrained model over prepared rows with their ``source``."""
     test = (F.col("source") == "followup") & (keyed_bucket(KEY, SPLIT_SEED) >= LEARNED_SHARE)
-    parts = {"current": rows.where("source = 'screening'"), "retrained": rows.where(~test)}
+    with reused(equal_points(rows.withColumn("test", test), "source", "test")) as points:
+        return _compared(points, penalty)
+
+
+def _compared(points: DataFrame, penalty: float) -> tuple[list[tuple], dict]:
+    parts = {"current": points.where("source = 'screening'"), "retrained": points.where("NOT test")}
     with ThreadPoolExecutor(len(parts)) as pool:
-        fits = dict(zip(parts, pool.map(lambda part: fit_binomial(part, penalty), parts.values())))
+        fits = dict(zip(parts, pool.map(lambda part: fit_binomial(part, penalty, WEIGHT), parts.values())))
     each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), f.score().alias("score")) for m, f in fits.items()]))
-    scored = rows.where(test).select(LABEL, each.alias("s")).select(LABEL, "s.model", "s.score")
+    scored = points.where("test").select(LABEL, WEIGHT, each.alias("s")).select(LABEL, WEIGHT, "s.model", "s.score")
     loss = -F.log(F.when(F.col(LABEL) == 1, F.col("score")).otherwise(1 - F.col("score")))
-    losses = {r.model: r.loss for r in scored.groupBy("model").agg(F.avg(loss).alias("loss")).collect()}
-    found = {r.model: r for r in auc_by_group(scored, ["model"], "score", LABEL).collect()}
+    losses = {r.model: r.loss for r in scored.groupBy("model").agg(
+        (F.sum(loss * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("loss")).collect()}
+    found = {r.model: r for r in auc_by_group(scored, ["model"], "score", LABEL, weight=WEIGHT).collect()}
     best = "retrained" if losses and losses["retrained"] < losses["current"] else "current"
     tested = {m: (found[m].rows, found[m].positives, losses[m], found[m].auc) if found else (0, 0, None, None) for m in parts}
-    return [(m, part.count(), *tested[m], m == best) for m, part in parts.items()], fits
+    return [(m, part.agg(F.coalesce(F.sum(WEIGHT), F.lit(0))).first()[0], *tested[m], m == best) for m, part in parts.items()], fits
 
 
 def stored_risk_model(spark: SparkSession, folder: str) -> tuple[FittedFeatures, StoredLogistic]:
