@@ -23,7 +23,7 @@ from tabularis.operators.models import small_table
 from tabularis.operators.persist import SideOutputs, frozen, reused, written
 from tabularis.plans.clusters import _kmeans
 from tabularis.plans.logistic import ELASTIC_NET_PARAM, REG_PARAM, chosen_threshold, fit_binomial
-from tabularis.plans.points import modelling_points
+from tabularis.plans.points import WEIGHT, modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, screening_checks
 from tabularis.operators.validation import first_failure
 from tabularis.operators.versions import one_per_key
@@ -73,10 +73,10 @@ def with_pending_reason(pending: DataFrame, fitted: FittedFeatures) -> DataFrame
 
 def fit_pending_scorer(spark: SparkSession, folder: str, with_kmeans: bool = False) -> PendingScorer:
     """Fit preparation, logistic model and threshold on the modelling set."""
-    with modelling_points(spark, folder) as pts:
+    with modelling_points(spark, folder, keep_rows=False) as pts:
         with ThreadPoolExecutor(max_workers=2) as pool:
-            km = pool.submit(_kmeans, pts.table) if with_kmeans else None
-            fit = fit_binomial(pts.table)
+            km = pool.submit(_kmeans, pts) if with_kmeans else None
+            fit = fit_binomial(pts.distinct, weight=WEIGHT)
             kmeans_model = km.result() if km else None
         scored = pts.table.select(KEY, LABEL, fit.score().alias("score"))
         threshold, _ = chosen_threshold(curves.cumulative_counts(scored, "score", LABEL))
