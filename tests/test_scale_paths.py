@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabularis.operators import curves
 from tabularis.operators.clustering import centers, fit_kmeans
@@ -10,6 +11,8 @@ from tabularis.operators.features import CATEGORY, FeatureSpec, Slot, fit_featur
 from tabularis.operators.persist import checkpoint_folder
 from tabularis.operators.versions import latest_rows
 from tabularis.plans.clusters import _squared_error
+from tabularis.plans.screening import quarantined_screenings
+from tests.conftest import folder
 
 
 def test_thinned_roc_keeps_jumps_of_heavy_scores(spark):
@@ -58,3 +61,15 @@ def test_cluster_without_a_shared_folder_is_an_error():
 
     with pytest.raises(RuntimeError):
         checkpoint_folder(Session())
+
+
+def test_failed_records_keep_their_latest_delivery(spark, tmp_path):
+    """A corrected record is not listed; one that fails again is listed once, with the columns of its last delivery."""
+    first = spark.read.parquet(f"{folder('sf0.001')}/screenings.parquet").dropDuplicates(["record_id"]).limit(1)
+    made = [(1, 1, None, "a"), (1, 2, "Male", "b"), (2, 1, "Male", "c"), (2, 3, None, "d"), (2, 3, None, "d")]
+    changes = spark.createDataFrame(made, "k bigint, day int, g string, n string")
+    rows = first.crossJoin(changes).withColumns({
+        "record_id": F.col("k"), "received_at": F.expr("make_timestamp_ntz(2025, 1, day, 0, 0, 0)"),
+        "gender": F.col("g"), "notes": F.col("n")}).select(*first.columns)
+    rows.write.parquet(f"{tmp_path}/screenings.parquet")
+    assert [(r.record_id, r.notes, r.reason) for r in quarantined_screenings(spark, str(tmp_path)).collect()] == [(2, "d", "gender")]
