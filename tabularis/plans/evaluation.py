@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.functions.hashing import keyed_bucket
 from tabularis.operators.curves import auc_by_group
+from tabularis.operators.joint_fits import Run, fit_elastic_nets, fit_ridge_glms
+from tabularis.operators.logistic import StoredLogistic
 from tabularis.operators.persist import SideOutputs, reused
 from tabularis.operators.split import test_part, train_part
 from tabularis.operators.trees import fit_classification_tree, fit_regression_tree, fit_slot_indexer
 from tabularis.plans import glm, linear
-from tabularis.plans.logistic import fit_binomial
+from tabularis.plans.logistic import ELASTIC_NET_PARAM, fit_binomial
 from tabularis.plans.points import WEIGHT, equal_points, modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS, SPLIT_SEED, TREE_CLASSIFICATION_TRAIN_SHARE
 from tabularis.plans.trees import MAX_CATEGORIES
@@ -23,7 +23,6 @@ PENALTIES = (0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 FOLDS = 5
 #: A larger penalty is preferred while its loss stays within this factor of the least.
 LOSS_MARGIN = 1.0001
-FITS_AT_ONCE = 4
 
 
 def yearly_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,9 +31,8 @@ def yearly_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     ``year, train_rows, rows, positives, expected, auc``: ``expected`` is the
     sum of the scores, to compare with ``positives``.  There is one fit a year.
     """
-    with modelling_points(spark, folder, keep_rows=False) as pts:
-        rows = pts.prepared.fitted.transform(pts.prepared.rows, keep=["screened_at"])
-        return _backtest(spark, rows.withColumn("year", F.year("screened_at")))
+    with modelling_points(spark, folder, keep_rows=False, keep=["screened_at"]) as pts:
+        return _backtest(spark, pts.table.withColumn("year", F.year("screened_at")))
 
 
 def _backtest(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -50,11 +48,11 @@ def _yearly_scores(spark: SparkSession, points: DataFrame) -> DataFrame:
         before[r.year] = totals
         totals = totals[0] + r.rows, totals[1] + r.positives
     fitted = [y for y, (n, ones) in before.items() if 0 < ones < n]
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fits = dict(zip(fitted, pool.map(lambda y: glm.fit_rows(points.where(F.col("year") < y), WEIGHT), fitted)))
+    runs = [Run(glm.REG_PARAM, frozenset(b for b in before if b < y)) for y in fitted]
+    fits = dict(zip(fitted, fit_ridge_glms(points, SLOTS, LABEL, WEIGHT, "year", runs) if runs else []))
     score = F.lit(None).cast("double")
     for year, fit in fits.items():
-        score = F.when(F.col("year") == year, fit.mean()).otherwise(score)
+        score = F.when(F.col("year") == year, fit.score()).otherwise(score)
     scored = points.select("year", LABEL, WEIGHT, score.alias("score")).where("score IS NOT NULL")
     expected = {r.year: r.expected for r in scored.groupBy("year").agg(
         F.sum(F.col("score") * F.col(WEIGHT)).alias("expected")).collect()}
@@ -99,7 +97,7 @@ def tune_logistic_job(spark: SparkSession, folder: str, output_dir: str | None =
     out = SideOutputs(spark, output_dir, "tuned-logistic")
     with modelling_points(spark, folder, keep_rows=False) as pts:
         result, chosen = cross_validated(pts.table)
-        out.write(fit_binomial(pts.distinct, chosen, WEIGHT).coefficients(spark), "coefficients")
+        out.write(refitted(pts.distinct, chosen).coefficients(spark), "coefficients")
         return spark.createDataFrame(result, "penalty double, log_loss double, auc double, chosen boolean")
 
 
@@ -109,10 +107,16 @@ def cross_validated(rows: DataFrame) -> tuple[list[tuple], float]:
         return _by_penalty(points)
 
 
+def refitted(points: DataFrame, penalty: float) -> StoredLogistic:
+    """The model with the chosen penalty over all distinct points."""
+    return fit_elastic_nets(points.withColumn("fold", F.lit(0)), SLOTS, LABEL, WEIGHT, "fold", [Run(penalty, frozenset({0}))],
+                            ELASTIC_NET_PARAM)[0]
+
+
 def _by_penalty(points: DataFrame) -> tuple[list[tuple], float]:
     runs = [(penalty, fold) for penalty in PENALTIES for fold in range(FOLDS)]
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fits = list(pool.map(lambda r: fit_binomial(points.where(F.col("fold") != r[1]), r[0], WEIGHT), runs))
+    fits = fit_elastic_nets(points, SLOTS, LABEL, WEIGHT, "fold", [Run(p, frozenset(range(FOLDS)) - {f}) for p, f in runs],
+                            ELASTIC_NET_PARAM)
     # Each row is scored by the models that did not see it, one for each penalty.
     unseen = {p: F.coalesce(*[F.when(F.col("fold") == f, fit.score()) for (q, f), fit in zip(runs, fits) if q == p])
               for p in PENALTIES}

@@ -80,7 +80,7 @@ def fit_pending_scorer(spark: SparkSession, folder: str, with_kmeans: bool = Fal
             kmeans_model = km.result() if km else None
         scored = pts.table.select(KEY, LABEL, fit.score().alias("score"))
         threshold, _ = chosen_threshold(curves.cumulative_counts(scored, "score", LABEL))
-        return PendingScorer(pts.prepared.fitted, fit, threshold,
+        return PendingScorer(pts.fitted, fit, threshold,
                              centers(kmeans_model) if kmeans_model else None)
 
 
@@ -182,9 +182,8 @@ def per_site_logit_fit(spark: SparkSession, folder: str, parallelism: int = 8) -
 
     Codes and fill are those of the whole modelling set.
     """
-    with modelling_points(spark, folder) as pts:
-        prepared = pts.prepared.fitted.transform(pts.prepared.rows, keep=["site_id"])
-        stored = written(prepared.where(F.col("site_id").isNotNull()), "per-site")
+    with modelling_points(spark, folder, keep_rows=False, keep=["site_id"]) as pts:
+        stored = written(pts.table.drop("features", "features_vec").where(F.col("site_id").isNotNull()), "per-site")
     return fit_each_site(stored, parallelism)
 
 

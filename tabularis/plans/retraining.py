@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.functions.hashing import keyed_bucket
 from tabularis.operators.curves import auc_by_group
 from tabularis.operators.features import FittedFeatures, fit_features
+from tabularis.operators.joint_fits import Run, fit_elastic_nets
 from tabularis.operators.logistic import StoredLogistic
 from tabularis.operators.models import small_table
 from tabularis.operators.persist import SideOutputs, reused
 from tabularis.plans.evaluation import cross_validated
-from tabularis.plans.logistic import fit_binomial
+from tabularis.plans.logistic import ELASTIC_NET_PARAM
 from tabularis.plans.pending import LATEST_FOLLOWUP_OUTCOMES_SQL, REPORT_COLUMNS, distinct_pending, followup_outcomes
 from tabularis.plans.points import WEIGHT, equal_points, modelling_points
 from tabularis.plans.screening import (
@@ -78,8 +77,9 @@ def compared_models(rows: DataFrame, penalty: float) -> tuple[list[tuple], dict]
 
 def _compared(points: DataFrame, penalty: float) -> tuple[list[tuple], dict]:
     parts = {"current": points.where("source = 'screening'"), "retrained": points.where("NOT test")}
-    with ThreadPoolExecutor(len(parts)) as pool:
-        fits = dict(zip(parts, pool.map(lambda part: fit_binomial(part, penalty, WEIGHT), parts.values())))
+    group = F.when(F.col("source") == "screening", 0).when(~F.col("test"), 1).otherwise(2)
+    fits = dict(zip(parts, fit_elastic_nets(points.withColumn("group", group), SLOTS, LABEL, WEIGHT, "group", [
+        Run(penalty, frozenset({0})), Run(penalty, frozenset({0, 1}))], ELASTIC_NET_PARAM)))
     each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), f.score().alias("score")) for m, f in fits.items()]))
     scored = points.where("test").select(LABEL, WEIGHT, each.alias("s")).select(LABEL, WEIGHT, "s.model", "s.score")
     loss = -F.log(F.when(F.col(LABEL) == 1, F.col("score")).otherwise(1 - F.col("score")))

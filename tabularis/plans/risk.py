@@ -17,8 +17,7 @@ from tabularis.operators.features import FittedFeatures
 from tabularis.operators.logistic import LogisticScore
 from tabularis.operators.persist import SideOutputs, reused, written
 from tabularis.operators.resampling import resampled_areas
-from tabularis.plans.evaluation import cross_validated
-from tabularis.plans.logistic import fit_binomial
+from tabularis.plans.evaluation import cross_validated, refitted
 from tabularis.plans.pending import REPORT_COLUMNS, distinct_pending, followup_outcomes, with_pending_reason
 from tabularis.plans.points import WEIGHT, modelling_points
 from tabularis.plans.screening import KEY, LABEL, SLOTS
@@ -57,9 +56,9 @@ class RiskModel:
 
 def fit_risk_model(spark: SparkSession, folder: str) -> RiskModel:
     with modelling_points(spark, folder, keep_rows=False) as pts:
-        fit = fit_binomial(pts.distinct, cross_validated(pts.table)[1], WEIGHT)
-        means = pts.table.agg(*[F.avg(s).alias(s) for s in SLOTS]).first().asDict()
-        return RiskModel(pts.prepared.fitted, fit, means)
+        fit = refitted(pts.distinct, cross_validated(pts.table)[1])
+        means = pts.distinct.agg(*[(F.sum(F.col(s).cast("double") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias(s) for s in SLOTS]).first().asDict()
+        return RiskModel(pts.fitted, fit, means)
 
 
 def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
