@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabularis.functions.casts import is_decimal_text
+from tabularis.operators.persist import enough_partitions, written
 from tabularis.plans.screening import CATEGORY_COLUMNS, KEY, LABEL, MODELLING_SET_SQL, modelling_set
 from tabularis.sources.tables import read_table
 
@@ -19,6 +20,8 @@ def screening_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     null_category``.  Counted in three aggregations that each collapse rows
     before the next shuffle: per delivery, per record, per site, so a site
     (or a record) holding a large share of rows never overloads one task.
+    The shuffles get more partitions as the table grows, so a task's counts
+    take the same memory at any size.  The report is a written table.
     """
     raw = read_table(
         spark, folder, "screenings",
@@ -51,11 +54,13 @@ def screening_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     sites = read_table(spark, folder, "sites", ["site_id"]).distinct().withColumn("_known", F.lit(True))
     joined = per_site.join(sites, "site_id", "left")
-    return joined.select(
+    report = joined.select(
         "site_id",
         F.coalesce(F.col("_known"), F.lit(False)).alias("known_site"),
         "rows", "records", "repeats", "resubmitted", "late", "bmi_gap", "null_category",
     )
+    with enough_partitions(raw):
+        return written(report, "quality-report")
 
 
 def stroke_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:

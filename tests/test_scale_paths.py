@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tabularis.operators import curves
 from tabularis.operators.clustering import centers, fit_kmeans
 from tabularis.operators.features import CATEGORY, FeatureSpec, Slot, fit_features, with_vector
+from tabularis.operators import persist
 from tabularis.operators.persist import checkpoint_folder
 from tabularis.operators.versions import latest_rows
 from tabularis.plans.clusters import _squared_error
-from tabularis.plans.screening import quarantined_screenings
+from tabularis.plans.points import modelling_points
+from tabularis.plans.quality import screening_quality_report
+from tabularis.plans.screening import prepare, quarantined_screenings
 from tests.conftest import folder
 
 
@@ -73,3 +76,30 @@ def test_failed_records_keep_their_latest_delivery(spark, tmp_path):
         "gender": F.col("g"), "notes": F.col("n")}).select(*first.columns)
     rows.write.parquet(f"{tmp_path}/screenings.parquet")
     assert [(r.record_id, r.notes, r.reason) for r in quarantined_screenings(spark, str(tmp_path)).collect()] == [(2, "d", "gender")]
+
+
+@pytest.mark.parametrize("job", ["report", "points"])
+def test_partitions_grow_with_the_table(spark, monkeypatch, job):
+    """A large table is dealt out to more tasks than the session asks for, and the setting is as before afterwards."""
+    name, seen = "spark.sql.shuffle.partitions", []
+    before, write = spark.conf.get(name), persist.written
+    monkeypatch.setattr(persist, "ROWS_PER_TASK", 50)
+    for module in ("quality", "points"):
+        monkeypatch.setattr(f"tabularis.plans.{module}.written", lambda *a: seen.append(int(spark.conf.get(name))) or write(*a))
+    if job == "report":
+        screening_quality_report(spark, folder("sf0.001")).collect()
+    else:
+        with modelling_points(spark, folder("sf0.001")):
+            pass
+    rows = spark.read.parquet(f"{folder('sf0.001')}/screenings.parquet").count()
+    assert seen and min(seen) >= rows // 50 and spark.conf.get(name) == before
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_points_are_the_prepared_rows(spark, size):
+    """The merge over columns of fixed width gives the same rows and codes as the one over whole deliveries."""
+    whole = prepare(spark, folder(size))
+    with modelling_points(spark, folder(size), keep_rows=False) as pts:
+        rows = pts.table.select(*whole.prepared.columns)
+        assert rows.exceptAll(whole.prepared).isEmpty() and whole.prepared.exceptAll(rows).isEmpty()
+        assert pts.fitted.codes.exceptAll(whole.fitted.codes).isEmpty() and pts.fitted.fills == whole.fitted.fills
