@@ -42,6 +42,8 @@ _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 # What is known of a block or suffix: no earlier document has it, one has it whole, or its suffixes must be compared.
 FRESH, REPEATED, MIXED = 0, 1, 2
+#: Stands for a part in rows that stay with their chunk.
+SETTLED = -1
 
 
 def hashes(data: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:
@@ -295,36 +297,60 @@ def _settle_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 class _Chunk:
-    """The texts of a chunk, their blocks, and the suffixes that must be compared."""
+    """The texts of a chunk, and the suffixes that must be compared."""
 
     def __init__(self, ids: bytes, ends: bytes, text: bytes, parts: int):
         self.ids, self.parts = np.frombuffer(ids, "<i8"), parts
         self.starts = np.r_[0, np.frombuffer(ends, "<i8")]
         self.data = np.frombuffer(text, np.uint8)
+
+    def find_blocks(self) -> None:
         self.first, self.last, self.least, self.content, row = blocks(self.data, self.starts)
         self.doc = self.ids[row]
-        self.part = _split(self.least, parts)
+        self.part = _split(self.least, self.parts)
         self.asked, self.number = _local_first((self.part, self.least, self.content), self.doc)
 
     def block_rows(self, chunk: int) -> list[tuple[int, int, bytes]]:
         """One row for each part: the hashes and smallest document of its distinct blocks."""
+        self.find_blocks()
         return [(int(self.part[rows[0]]), chunk, len(rows).to_bytes(8, "little")
                  + _pack(self.content[rows], self.least[rows].astype("<u4")) + _pack_ids(self.doc[rows]))
                 for rows in _by_part(self.asked, self.part)]
 
-    def settle(self, answers: list[dict]) -> None:
-        """Take in the state of the blocks, and hash the suffixes of the mixed ones."""
-        self.state = _told(answers, self.doc, self.asked, self.number)
-        held = self.state == MIXED
+    def settle(self, answers: list[dict]) -> bytes:
+        """What the state of the blocks leaves to do, for :meth:`resume`: blocks are found no more after this.
+
+        Where bytes that are repeated with their whole block begin and end, and
+        the first suffix and size of each mixed block.
+        """
+        self.find_blocks()
+        state = _told(answers, self.doc, self.asked, self.number)
+        whole, held = state == REPEATED, state == MIXED
+        edges = np.flatnonzero(np.diff(_covered(len(self.data), self.first[whole], self.last[whole] + LENGTH), prepend=False))
         size = (self.last - self.first + 1)[held]
-        self.at = np.repeat(self.first[held] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        self.at_doc = np.repeat(self.doc[held], size)
+        return len(edges).to_bytes(8, "little") + _pack(edges.astype("<i8"), self.first[held].astype("<i8"), size.astype(np.uint8))
+
+    def resume(self, settled: bytes) -> None:
+        """Take in what :meth:`settle` gave, and hash the suffixes of the mixed blocks."""
+        n = int.from_bytes(settled[:8], "little")
+        held = (len(settled) - 8 - 8 * n) // 9
+        self.edges = np.frombuffer(settled, "<i8", n, 8)
+        first = np.frombuffer(settled, "<i8", held, 8 + 8 * n)
+        size = np.frombuffer(settled, np.uint8, held, 8 + 8 * (n + held)).astype(np.int64)
+        self.at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        self.at_doc = np.repeat(self.ids[np.searchsorted(self.starts, first, "right") - 1], size)
         self.at_hash = hashes(self.data, LENGTH, self.at)
         order = np.argsort(self.at_hash % np.uint64(self.parts) << np.uint64(48) | self.at_hash >> np.uint64(16), kind="stable")
         self.at, self.at_doc, self.at_hash = self.at[order], self.at_doc[order], self.at_hash[order]
         self.at_part = self.at_hash % np.uint64(self.parts)
         self.new = np.flatnonzero(np.r_[True, self.at_hash[1:] != self.at_hash[:-1]]) if len(order) else order
 
+    def settled_rows(self, chunk: int, answers: list[dict]) -> list[tuple[int, int, bytes]]:
+        """What :meth:`settle` gives as part ``SETTLED``, and the rows of :meth:`hash_rows`."""
+        settled = self.settle(answers)
+        self.resume(settled)
+        return [(SETTLED, chunk, settled), *self.hash_rows(chunk)]
+
     def hash_rows(self, chunk: int) -> list[tuple[int, int, bytes]]:
         """One row for each part: 31 bits of each distinct hash, and whether several documents here have it."""
         if not len(self.new):
@@ -356,11 +382,14 @@ class _Chunk:
     def removed(self, answers: list[dict]) -> np.ndarray:
         """Which bytes an earlier document holds."""
         again = self.at[_told(answers, self.at_doc, self.sorted, self.at_number) == REPEATED]
-        whole = self.state == REPEATED
-        change = np.zeros(len(self.data) + 1, np.int32)
-        np.add.at(change, np.r_[self.first[whole], again], 1)
-        np.add.at(change, np.r_[self.last[whole], again] + LENGTH, -1)
-        return np.cumsum(change[:-1]) > 0
+        ends = np.r_[self.edges[1::2], len(self.data)][: len(self.edges[::2])]
+        return _covered(len(self.data), np.r_[self.edges[::2], again], np.r_[ends, again + LENGTH])
+
+
+def _covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``length`` bytes lie between a start and its end."""
+    change = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def _by_part(rows: np.ndarray, part: np.ndarray) -> list[np.ndarray]:
@@ -422,8 +451,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def chunk_of(row: dict) -> _Chunk:
         """The chunk with all that is known of it at this step."""
         chunk = _Chunk(row["ids"], row["ends"], row["text"], parts)
-        if "blocks" in row:
-            chunk.settle(row["blocks"])
+        if "settled" in row:
+            chunk.resume(row["settled"])
         if "hashes" in row:
             chunk.pick(row["hashes"])
         return chunk
@@ -431,7 +460,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def asking(rows) -> object:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _each(batches):
-                yield _rows(rows(chunk_of(row), row["chunk"]))
+                yield _rows(rows(chunk_of(row), row))
         return run
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -448,16 +477,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                              ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    def ask(known: DataFrame, rows, settle, column: str) -> DataFrame:
-        """Exchange what ``rows`` gives of each chunk, and add the answers as ``column``."""
-        sent = known.mapInArrow(asking(rows), EXCHANGE).repartition("part").sortWithinPartitions("part")
+    def answered(known: DataFrame, questions: DataFrame, settle, column: str) -> DataFrame:
+        """Bring the questions of all chunks about a part together, and add the answers as ``column``."""
+        sent = questions.repartition("part").sortWithinPartitions("part")
         answers = written(sent.mapInArrow(settle, EXCHANGE), column)
         own = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias(column))
         return known.join(own, "chunk", "left")
 
-    known = ask(chunks, _Chunk.block_rows, _settle_blocks, "blocks")
-    known = ask(known, _Chunk.hash_rows, _settle_hashes, "hashes")
-    known = ask(known, _Chunk.suffix_rows, _settle_suffixes, "suffixes")
+    asked = chunks.mapInArrow(asking(lambda c, row: c.block_rows(row["chunk"])), EXCHANGE)
+    known = answered(chunks, asked, _settle_blocks, "blocks")
+    # Written, since finding the blocks is most of the work and all later steps need what came of it.
+    asked = written(known.mapInArrow(asking(lambda c, row: c.settled_rows(row["chunk"], row["blocks"])), EXCHANGE), "settled")
+    settled = asked.where(F.col("part") == SETTLED).select("chunk", F.col("data").alias("settled"))
+    known = answered(chunks.join(settled, "chunk"), asked.where(F.col("part") != SETTLED), _settle_hashes, "hashes")
+    asked = known.mapInArrow(asking(lambda c, row: c.suffix_rows(row["chunk"])), EXCHANGE)
+    known = answered(known, asked, _settle_suffixes, "suffixes")
     return known.mapInArrow(cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from tabularis.llm.suffix_dedup import LENGTH, front_code, merge_runs, remove_repeats
+from tabularis.llm.suffix_dedup import FRESH, LENGTH, MIXED, _Chunk, front_code, merge_runs, remove_repeats
 
 
 def brute(docs):
@@ -59,3 +59,24 @@ def test_merge_keeps_order():
         assert equal == (merged[-1] == last)
         last = merged[-1]
     assert merged == sorted(s for r in runs for s in r)
+
+
+def test_later_steps_take_up_a_settled_chunk_without_its_blocks(monkeypatch):
+    import numpy as np
+
+    passage = bytes(random.Random(5).choices(range(97, 123), k=400))  # made-up letters
+    text, ends = passage + passage, np.array([400, 800], "<i8").tobytes()
+    first = _Chunk(np.array([1, 2], "<i8").tobytes(), ends, text, 1)
+    first.find_blocks()
+    state = np.full(len(first.asked), FRESH, np.uint8)
+    state[::3] = MIXED
+    settled = first.settle([{"part": 0, "data": state.tobytes()}])
+    mixed = {(int(first.doc[b]), at) for b in np.flatnonzero((state[first.number] == MIXED) & (first.doc == 1))
+             for at in range(first.first[b], first.last[b] + 1)}
+
+    monkeypatch.setattr(_Chunk, "find_blocks", None)
+    again = _Chunk(np.array([1, 2], "<i8").tobytes(), ends, text, 1)
+    again.resume(settled)
+    assert mixed and set(zip(again.at_doc.tolist(), again.at.tolist())) == mixed
+    again.pick([{"part": 0, "data": bytes(len(again.new))}])
+    assert again.removed([]).tolist() == [False] * 400 + [True] * 400
