@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tabularis.functions.casts import text_to_int
 from tabularis.operators import curves
 from tabularis.operators.clustering import centers, fit_kmeans
 from tabularis.operators.features import CATEGORY, FeatureSpec, Slot, fit_features, with_vector
@@ -103,3 +104,18 @@ def test_points_are_the_prepared_rows(spark, size):
         rows = pts.table.select(*whole.prepared.columns)
         assert rows.exceptAll(whole.prepared).isEmpty() and whole.prepared.exceptAll(rows).isEmpty()
         assert pts.fitted.codes.exceptAll(whole.fitted.codes).isEmpty() and pts.fitted.fills == whole.fitted.fills
+
+
+def test_round_of_a_fit_reads_small_parts(spark, monkeypatch):
+    """Many rows in few partitions are dealt to more tasks; a small table stays as it is."""
+    rows = spark.range(0, 1000, 1, 2)
+    assert persist.in_small_parts(rows) is rows
+    monkeypatch.setattr(persist, "ROWS_PER_ROUND", 100)
+    sizes = [r["count"] for r in persist.in_small_parts(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+
+
+def test_text_is_matched_once(spark):
+    """The plan names the pattern once, so a long text is not searched again for each bound of the integer range."""
+    plan = spark.range(1).select(text_to_int(F.col("id").cast("string")).alias("n"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("RLIKE") == 1
