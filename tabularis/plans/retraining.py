build_retraining_set: merge only the columns that become features

Symptom: the merge of screening versions and of repeated pending records moved columns that no feature is made of.
Evidence: site, screening time and delivery time were part of the rows kept for the fit, so Spark could not prune them from the scans and shuffles.
Fix: select the key, the label and the sources of the slots before the rows are kept; the features are the same.
Effect: at 1 GB of input CPU 862 -> 761 s, shuffle 2.20 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 3496 -> 3081 s, shuffle 13.17 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 26.79 -> 15.22 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 762 -> 715 s, shuffle 2.19 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -42,7 +42,8 @@ def _retraining_features(spark: SparkSession, folder: str, out: SideOutputs) ->
     known = with_screening_reason(distinct_pending(spark, folder).join(outcomes, KEY)).where("reason IS NULL")
     rows = modelling_set(spark, folder).select(F.lit("screening").alias("source"), *MODEL_COLUMNS).unionByName(
         known.select(F.lit("followup").alias("source"), *MODEL_COLUMNS))
-    with reused(rows) as kept:
+    # Only what the features are made of is kept, so that no other column goes through the merges.
+    with reused(rows.select("source", KEY, *[s.source for s in SCREENING_SPEC.slots], LABEL)) as kept:
         fitted = fit_features(kept, SCREENING_SPEC)
         prepared = fitted.transform(kept, keep=["source"])
         return out.write(prepared.select("source", *[c for c in prepared.columns if c != "source"]), "features"), fitted
