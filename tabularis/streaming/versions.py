@@ -59,7 +59,8 @@ def _merged(spark: SparkSession, output_dir: str, key: str, order: str, first: i
     rows = changes.drop("batch_id")
     if first:
         rows = rows.unionByName(spark.read.parquet(batch_path(output_dir, SNAPSHOT, first)))
-    return latest_rows(rows, key, order)
+    # Each batch and the snapshot hold a key once, so sorting them before the shuffle would drop next to nothing.
+    return latest_rows(rows.repartition(key), key, order)
 
 
 def current_versions(spark: SparkSession, output_dir: str, key: str = "record_id", order: str = "received_at",
